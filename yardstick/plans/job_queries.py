@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yardstick.operators import job_patterns as jp
+from yardstick.operators import job_quality as jq
 from yardstick.operators import job_reports as jr
+from yardstick.operators import run_prep as rp
 from yardstick.sources.tables import read_table
 
 
@@ -68,3 +71,69 @@ def runs_in_time_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jr.status_value_counts(_runs(spark, tables_dir))
+
+
+def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "job_catalog")
+
+
+def daily_trend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jp.daily_trend_by_category(_runs(spark, tables_dir))
+
+
+def hourly_failures_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jp.hourly_failures_by_category(_runs(spark, tables_dir))
+
+
+def catalog_category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jp.catalog_category_performance(_runs(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def job_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jp.job_reliability(_runs(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def retry_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jp.retry_distribution(_runs(spark, tables_dir))
+
+
+def mean_time_between_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jp.mean_time_between_failures(_runs(spark, tables_dir))
+
+
+def duration_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jp.duration_outliers(_runs(spark, tables_dir))
+
+
+def weekly_failure_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jp.weekly_failure_change(_runs(spark, tables_dir))
+
+
+def rolling_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jp.rolling_failure_rate(_runs(spark, tables_dir))
+
+
+def top_error_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jp.top_error_messages(_runs(spark, tables_dir))
+
+
+def job_catalog_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jq.job_catalog_drift(_runs(spark, tables_dir), _catalog(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jq.late_arrivals(_runs(spark, tables_dir))
+
+
+def run_timestamp_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jq.run_timestamp_mismatch(_runs(spark, tables_dir))
+
+
+def split_run_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.split_run_timestamp(_runs(spark, tables_dir)).select("run_id", "run_datetime", "run_date", "run_time")
+
+
+def label_run_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Canonical labels from a success flag read off each run's exact status."""
+    flagged = rp.success_flag_from_status(_runs(spark, tables_dir), "_succeeded")
+    return rp.label_outcome(flagged, "_succeeded").select("run_id", "status", "message", "retries")
