@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardstick.operators import deals
 from yardstick.operators import lots as lot_ops
 from yardstick.operators import pricing
+from yardstick.operators import sketches
 from yardstick.sources.tables import read_table
 
 # Vehicle type studied by the segment reports unless another is given.
@@ -120,3 +121,7 @@ def profit_share_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 def auction_results_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog, factors = _dims(spark, tables_dir)
     return deals.auction_results_validation(_results(spark, tables_dir), catalog, factors)
+
+
+def roi_median_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.roi_median_by_type(_results(spark, tables_dir))

@@ -1,11 +1,15 @@
 """Job-run queries as runnable jobs: each reads its tables from ``tables_dir`` and returns a DataFrame."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yardstick.operators import job_patterns as jp
 from yardstick.operators import job_quality as jq
 from yardstick.operators import job_reports as jr
 from yardstick.operators import run_prep as rp
+from yardstick.operators import schedule as sched
+from yardstick.operators import sketches as sk
 from yardstick.sources.tables import read_table
 
 
@@ -137,3 +141,33 @@ def label_run_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical labels from a success flag read off each run's exact status."""
     flagged = rp.success_flag_from_status(_runs(spark, tables_dir), "_succeeded")
     return rp.label_outcome(flagged, "_succeeded").select("run_id", "status", "message", "retries")
+
+
+# Window of the schedule reports: the quarter the run history covers.
+SCHEDULE_START = date(2026, 10, 1)
+SCHEDULE_END = date(2026, 12, 31)
+
+
+def schedule_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sched.expand_schedule(
+        _catalog(spark, tables_dir), read_table(spark, tables_dir, "job_schedule"), SCHEDULE_END, lookback_days=30
+    )
+
+
+def schedule_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sched.schedule_adherence(
+        _runs(spark, tables_dir), _catalog(spark, tables_dir), read_table(spark, tables_dir, "job_schedule"),
+        SCHEDULE_START, SCHEDULE_END,
+    )
+
+
+def approx_daily_distinct_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sk.approx_daily_distinct_jobs(_runs(spark, tables_dir))
+
+
+def duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sk.duration_quantiles(_runs(spark, tables_dir))
+
+
+def heavy_failing_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sk.heavy_failing_jobs(_runs(spark, tables_dir))
