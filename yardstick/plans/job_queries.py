@@ -9,6 +9,7 @@ from yardstick.operators import job_quality as jq
 from yardstick.operators import job_reports as jr
 from yardstick.operators import run_prep as rp
 from yardstick.operators import schedule as sched
+from yardstick.operators import sequences as seq
 from yardstick.operators import sketches as sk
 from yardstick.sources.tables import read_table
 
@@ -171,3 +172,11 @@ def duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heavy_failing_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sk.heavy_failing_jobs(_runs(spark, tables_dir))
+
+
+def failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seq.failure_streaks(_runs(spark, tables_dir))
+
+
+def concurrent_runs_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seq.concurrent_runs_peak(_runs(spark, tables_dir))
