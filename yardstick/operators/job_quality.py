@@ -143,7 +143,7 @@ WITH r AS (SELECT run_id, ingested_at,
   list_sort(list_filter([CASE WHEN job_name IS NULL THEN 'null_job_name' END,
                          CASE WHEN status IS NULL THEN 'null_status' END,
                          CASE WHEN status IS NOT NULL AND status NOT IN ('Succeeded', 'Failed') THEN 'invalid_status' END,
-                         CASE WHEN duration_seconds < 0 THEN 'negative_duration' END], x -> x IS NOT NULL)) AS reasons
+                         CASE WHEN duration_seconds < 0 THEN 'negative_duration' END], lambda x: x IS NOT NULL)) AS reasons
   FROM job_runs)
 SELECT run_id, ingested_at, reasons FROM r WHERE len(reasons) > 0
 """
