@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardstick.operators import lots as lot_ops
 from yardstick.operators import pricing
-from yardstick.plans import storage
+from yardstick.plans import reports, storage
+from yardstick.plans.auction_queries import DEFAULT_SEGMENT
 from yardstick.plans.workspace import new_output_dir
 from yardstick.sources.history import history_file_summary as summarize_files
 from yardstick.sources.tables import read_table
@@ -64,3 +65,14 @@ def job_runs_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lot_revision_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "lot_revision_upsert")
     return storage.merge_lot_batches(read_table(spark, tables_dir, "lots"), f"{out}/current_lots").select(*lot_ops.LOT_COLUMNS)
+
+
+def job_monitoring_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "job_monitoring_report")
+    return reports.job_monitoring_report(read_table(spark, tables_dir, "job_runs"), out).written
+
+
+def auction_profitability_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "auction_profitability_report")
+    lots = read_table(spark, tables_dir, "auction_results")
+    return reports.auction_profitability_report(lots, out, DEFAULT_SEGMENT).written
