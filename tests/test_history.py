@@ -120,3 +120,12 @@ def test_file_summary_matches_direct_reading(spark, tables_dir):
         assert (r.lines, r.header_ok, r.blank_lines, r.data_lines, r.malformed_lines) == (
             s["lines"], s["header_ok"], s["blank"], len(s["data"]), s["malformed"])
         assert r.repeated_lines == len(s["data"]) - len(set(s["data"]))
+
+
+def test_summary_and_ingest_match_sql(spark, tables_dir):
+    from oracle import assert_same, duck
+
+    lines = read_table(spark, tables_dir, "history_lines")
+    assert_same(history.history_file_summary(lines), duck(tables_dir), history.HISTORY_FILE_SUMMARY_SQL)
+    typed, _ = history.parse_history(lines)
+    assert_same(typed, duck(tables_dir), history.JOB_HISTORY_INGEST_SQL)

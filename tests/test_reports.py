@@ -37,3 +37,12 @@ def test_auction_report_writes_four_reports(spark, tables_dir):
         "vehicle_type,Count,Avg ROI %,Max ROI %,Min ROI %,Total Profit", len(con.execute(deals.ROI_BY_TYPE_SQL).fetchall()))
     assert got["04_summary_by_condition"][1] == len(con.execute(deals.ROI_BY_CONDITION_SQL).fetchall())
     assert set(reports.report_first_lines(spark, f"{out}/01_best_deals")) == {twelve}
+
+
+def test_report_listings_match_sql(spark, tables_dir):
+    from oracle import assert_same
+    from yardstick.plans import table_jobs
+
+    assert_same(table_jobs.job_monitoring_report(spark, tables_dir), duck(tables_dir), reports.JOB_MONITORING_REPORT_SQL)
+    assert_same(table_jobs.auction_profitability_report(spark, tables_dir), duck(tables_dir),
+                reports.AUCTION_PROFITABILITY_REPORT_SQL)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardstick.operators import job_patterns as jp
 from yardstick.operators import job_quality as jq
 from yardstick.operators import job_reports as jr
+from yardstick.operators import modeling
 from yardstick.operators import run_prep as rp
 from yardstick.operators import schedule as sched
 from yardstick.operators import sequences as seq
@@ -180,3 +181,11 @@ def failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def concurrent_runs_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seq.concurrent_runs_peak(_runs(spark, tables_dir))
+
+
+def job_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modeling.job_profile_clusters(_runs(spark, tables_dir))
+
+
+def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modeling.failure_risk_model(_runs(spark, tables_dir))

@@ -101,3 +101,28 @@ def report_first_lines(spark: SparkSession, path: str) -> list[str]:
     """The first line of every part file of a written report (each is its header)."""
     text = spark.read.text(path).withColumn("_file", F.input_file_name())
     return [r[0] for r in text.groupBy("_file").agg(F.first("value").alias("h")).select("h").collect()]
+
+
+def _report_rows_sql(parts: list[tuple[str, str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, '{header}' AS header, (SELECT count(*) FROM ({sql})) AS rows" for name, header, sql in parts
+    )
+
+
+JOB_MONITORING_REPORT_SQL = _report_rows_sql(
+    [
+        ("01_job_summary", ",".join(JOB_REPORT_HEADERS["01_job_summary"]), jr.TOP_FAILING_JOBS_SQL),
+        ("02_category_performance", ",".join(JOB_REPORT_HEADERS["02_category_performance"]), jr.CATEGORY_PERFORMANCE_SQL),
+        ("03_hourly_failures", ",".join(JOB_REPORT_HEADERS["03_hourly_failures"]), jr.HOURLY_FAILURES_SQL),
+        ("04_daily_trend", ",".join(JOB_REPORT_HEADERS["04_daily_trend"]), jr.DAILY_TREND_SQL),
+    ]
+)
+
+AUCTION_PROFITABILITY_REPORT_SQL = _report_rows_sql(
+    [
+        ("01_best_deals", ",".join(AUCTION_COLUMNS), deals.BEST_DEALS_SQL),
+        ("02_all_vehicles_by_roi", ",".join(AUCTION_COLUMNS), deals.LOTS_BY_ROI_SQL),
+        ("03_summary_by_vehicle_type", ",".join(AUCTION_SUMMARY_HEADERS["03_summary_by_vehicle_type"]), deals.ROI_BY_TYPE_SQL),
+        ("04_summary_by_condition", ",".join(AUCTION_SUMMARY_HEADERS["04_summary_by_condition"]), deals.ROI_BY_CONDITION_SQL),
+    ]
+)

@@ -137,3 +137,9 @@ def merge_lot_batches(lots: DataFrame, snapshot_root: str, batch_months: list[st
         arriving = lots.select(*lot_ops.LOT_COLUMNS).filter(month == F.lit(m))
         current = write_table(lot_ops.merge_latest(current, arriving), f"{snapshot_root}/snapshot={i:05d}")
     return current
+
+
+EXPORT_RUNS_CSV_SQL = f"SELECT {', '.join(JOB_COLUMNS)} FROM job_runs"
+JOB_RUNS_PARTITIONED_WRITE_SQL = """
+SELECT run_date, count(*) AS rows, count(*) FILTER (WHERE status = 'Failed') AS failures FROM job_runs GROUP BY run_date
+"""

@@ -85,3 +85,53 @@ def parse_history(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     quarantined = kinds.filter(F.col("kind") == "malformed").select("file_name", "line_no", F.col("line").alias("text"))
     return typed, quarantined
+
+
+# The same rules in DuckDB, whose RE2 engine is linear without possessive quantifiers.
+_F = '[^,"]*(?:"[^"]*"[^,"]*)*'
+_F_LAST = _F + '(?:"[^"]*)?'
+_KIND_SQL = f"""CASE WHEN line_no = 1 THEN 'header' WHEN line = '' THEN 'blank'
+       WHEN regexp_full_match(line, '(?:{_F},){{9}}{_F_LAST}') THEN 'data' ELSE 'malformed' END"""
+
+HISTORY_FILE_SUMMARY_SQL = f"""
+WITH k AS (SELECT file_name, line_no, line, {_KIND_SQL} AS kind FROM history_lines)
+SELECT file_name, count(*) AS lines,
+       coalesce(bool_or(CASE WHEN kind = 'header' THEN
+         (CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END) = '{HISTORY_HEADER}' END), false) AS header_ok,
+       count(*) FILTER (WHERE kind = 'blank') AS blank_lines,
+       count(*) FILTER (WHERE kind = 'data') AS data_lines,
+       count(*) FILTER (WHERE kind = 'malformed') AS malformed_lines,
+       count(*) FILTER (WHERE kind = 'data') - count(DISTINCT line) FILTER (WHERE kind = 'data') AS repeated_lines
+FROM k GROUP BY file_name
+"""
+
+
+def _field_sql(i: int) -> str:
+    pattern = f"^(?:{_F},){{{i}}}({_F_LAST if i == 9 else _F})"
+    raw = f"regexp_extract(line, '{pattern}', 1)"
+    value = f"replace(regexp_replace({raw}, '\"((?:[^\"]|\"\")*)(?:\"|$)', '\\1', 'g'), '\"\"', '\"')"
+    return f"nullif({value}, '')"
+
+
+def _typed_sql() -> str:
+    v = {name: _field_sql(i) for i, name in enumerate(HISTORY_COLUMNS)}
+
+    def number(x):
+        return (f"CASE WHEN regexp_full_match(trim({x}), '[+-]?(\\d+\\.?\\d*|\\.\\d+)') "
+                f"THEN TRY_CAST(trunc(TRY_CAST(trim({x}) AS DECIMAL(38,18))) AS INTEGER) END")
+
+    return f"""
+SELECT file_name, line_no,
+  CASE WHEN regexp_full_match(trim({v['run_date']}), '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(trim({v['run_date']}) AS DATE) END AS run_date,
+  {v['run_time']} AS run_time,
+  CASE WHEN regexp_full_match(trim({v['run_datetime']}), '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?')
+       THEN TRY_CAST(replace(trim({v['run_datetime']}), 'T', ' ') AS TIMESTAMP) END AS run_datetime,
+  CASE WHEN regexp_full_match(trim({v['job_id']}), '[+-]?\\d+') THEN TRY_CAST(trim({v['job_id']}) AS BIGINT) END AS job_id,
+  {v['job_name']} AS job_name, {v['category']} AS category, {v['status']} AS status,
+  {number(v['duration_seconds'])} AS duration_seconds, {number(v['retries'])} AS retries,
+  {v['message']} AS message
+FROM (SELECT *, {_KIND_SQL} AS kind FROM history_lines) WHERE kind = 'data'
+"""
+
+
+JOB_HISTORY_INGEST_SQL = _typed_sql()
