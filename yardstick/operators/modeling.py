@@ -80,19 +80,29 @@ def risk_features(runs: DataFrame) -> DataFrame:
     )
 
 
-def failure_risk_model(runs: DataFrame, cutoff: datetime = RISK_CUTOFF, reg: float = 0.01) -> DataFrame:
+def _outcome_weights(features: DataFrame, keys: list[str]) -> DataFrame:
+    """Collapse labelled runs to one row per (feature values, label) weighted by its run count.
+
+    The logistic likelihood of the weighted rows equals that of the runs themselves, and their
+    number is bounded by the distinct feature combinations, not by the length of the history.
+    """
+    return features.groupBy(*keys, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def failure_risk_model(runs: DataFrame, cutoff: datetime = RISK_CUTOFF, reg: float = 0.001) -> DataFrame:
     """Train a logistic model of failure on labelled runs before ``cutoff``; score those from it on.
 
     Keys seen only after the cutoff fall into an unseen-key bucket, so every scored run gets a
-    probability.
+    probability. The session needs a checkpoint folder (``spark.checkpoint.dir``).
     """
     data = risk_features(runs)
-    train = data.filter(F.col("run_datetime") < F.lit(cutoff))
-    score = data.filter(F.col("run_datetime") >= F.lit(cutoff))
     keys = ["job_key", "category_key", "hour_key", "weekday_key"]
+    # The weighted table is small; checkpointing it once keeps every fitting pass from re-reading the runs.
+    train = _outcome_weights(data.filter(F.col("run_datetime") < F.lit(cutoff)), keys).checkpoint()
+    score = data.filter(F.col("run_datetime") >= F.lit(cutoff))
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in keys]
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in keys], outputCols=[f"{c}_v" for c in keys], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in keys], outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg, maxIter=20, tol=1e-6))
     model = Pipeline(stages=stages).fit(train)
     return model.transform(score).select("run_id", vector_to_array("probability")[1].alias("p_fail"))

@@ -143,17 +143,21 @@ def concurrent_runs_peak(runs: DataFrame, bucket_micros: int = MICROS_PER_MINUTE
         .filter(F.col("duration_seconds") > 0)
         .select(F.col("run_datetime").alias("_start"), plus_seconds("run_datetime", "duration_seconds").alias("_end"))
     )
-    starts = spans.select(F.col("_start").alias("t"), F.lit(1).alias("delta"), F.lit(True).alias("candidate"))
-    ends = spans.select(F.col("_end").alias("t"), F.lit(-1).alias("delta"), F.lit(False).alias("candidate"))
-    midnights = (
-        spans.select(calendar_day("_start").alias("_day"))
-        .distinct()
-        .select(F.col("_day").cast("timestamp_ntz").alias("t"), F.lit(0).alias("delta"), F.lit(True).alias("candidate"))
-    )
+    # Each span yields its start (+1, a candidate instant), its end (-1) and the midnight of its
+    # start day (0, a candidate); equal instants are merged below.
+    events = spans.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("_start").alias("t"), F.lit(1).alias("delta"), F.lit(True).alias("candidate")),
+                F.struct(F.col("_end").alias("t"), F.lit(-1).alias("delta"), F.lit(False).alias("candidate")),
+                F.struct(
+                    calendar_day("_start").cast("timestamp_ntz").alias("t"), F.lit(0).alias("delta"), F.lit(True).alias("candidate")
+                ),
+            )
+        ).alias("e")
+    ).select("e.*")
     instants = (
-        starts.unionByName(ends)
-        .unionByName(midnights)
-        .withColumn("_bucket", floor_to("t", bucket_micros))
+        events.withColumn("_bucket", floor_to("t", bucket_micros))
         .groupBy("_bucket", "t")
         .agg(F.sum("delta").alias("net"), F.max("candidate").alias("candidate"))
     )

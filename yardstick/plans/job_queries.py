@@ -12,6 +12,7 @@ from yardstick.operators import run_prep as rp
 from yardstick.operators import schedule as sched
 from yardstick.operators import sequences as seq
 from yardstick.operators import sketches as sk
+from yardstick.plans.workspace import shared_dir
 from yardstick.sources.tables import read_table
 
 
@@ -188,4 +189,5 @@ def job_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
     return modeling.failure_risk_model(_runs(spark, tables_dir))
