@@ -1,8 +1,9 @@
 """Reliability patterns over job runs: by category and hour, per job, per week, rolling, error texts.
 
-Operators that speak of *distinct runs* first drop re-delivered copies by ``run_id``. That is one
+Operators that speak of *distinct runs* drop re-delivered copies by ``run_id``. That is one
 hash aggregation whose partial step removes copies on each partition before the shuffle, so a
-record delivered many times costs no more than one. Per-job statistics are aggregations, never
+record delivered many times costs no more than one. Copies are identical, so row filters are
+applied before it, where they reach the Parquet scan. Per-job statistics are aggregations, never
 windows over a whole job, so a job holding a third of the runs is still split across tasks.
 """
 
@@ -125,8 +126,7 @@ def retry_distribution(runs: DataFrame) -> DataFrame:
     The share window runs over the aggregated pairs, a handful of rows per category.
     """
     pairs = (
-        distinct_runs(runs, ["status", "category", "retries"])
-        .filter(is_failed())
+        distinct_runs(runs.filter(is_failed()), ["category", "retries"])
         .groupBy("category", "retries")
         .agg(F.count(F.lit(1)).alias("failed_runs"))
     )
@@ -144,8 +144,7 @@ FROM {DISTINCT_RUNS_SQL} WHERE status = 'Failed' GROUP BY category, retries
 def mean_time_between_failures(runs: DataFrame) -> DataFrame:
     """Per job with at least two distinct failed runs: count, first and last failure, mean hours between."""
     per_job = (
-        distinct_runs(runs, ["job_id", "status", "run_datetime"])
-        .filter(is_failed())
+        distinct_runs(runs.filter(is_failed()), ["job_id", "run_datetime"])
         .groupBy("job_id")
         .agg(
             F.count(F.lit(1)).alias("failures"),
@@ -170,8 +169,8 @@ def duration_outliers(runs: DataFrame, z: float = 3.0, min_runs: int = 10) -> Da
 
     Per-job statistics are one aggregation; they are joined back to the runs, one row per job.
     """
-    ok = distinct_runs(runs, ["job_id", "status", "run_datetime", "duration_seconds"]).filter(
-        is_succeeded() & F.col("duration_seconds").isNotNull()
+    ok = distinct_runs(
+        runs.filter(is_succeeded() & F.col("duration_seconds").isNotNull()), ["job_id", "run_datetime", "duration_seconds"]
     )
     stats = (
         ok.groupBy("job_id")
@@ -286,8 +285,7 @@ def error_text(message: str = "message"):
 def top_error_messages(runs: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent errors of distinct failed runs, with jobs hit and first and last seen."""
     errors = (
-        distinct_runs(runs, ["status", "message", "job_id", "run_datetime"])
-        .filter(is_failed() & F.col("message").isNotNull())
+        distinct_runs(runs.filter(is_failed() & F.col("message").isNotNull()), ["message", "job_id", "run_datetime"])
         .withColumn("error", error_text())
         .filter(F.col("error") != "")
     )

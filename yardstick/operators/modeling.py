@@ -22,7 +22,7 @@ from yardstick.operators.job_patterns import distinct_runs
 def job_behaviour(runs: DataFrame, min_runs: int = 20) -> DataFrame:
     """Per job with at least ``min_runs`` labelled runs and one timed success: mean log duration of
     successes and failure rate among labelled runs."""
-    labelled = distinct_runs(runs, ["job_id", "status", "duration_seconds"]).filter(F.col("status").isin(SUCCEEDED, FAILED))
+    labelled = distinct_runs(runs.filter(F.col("status").isin(SUCCEEDED, FAILED)), ["job_id", "status", "duration_seconds"])
     timed_success = is_succeeded() & (F.col("duration_seconds") >= 0)
     return (
         labelled.groupBy("job_id")
@@ -66,9 +66,7 @@ RISK_CUTOFF = datetime(2026, 12, 15)
 
 def risk_features(runs: DataFrame) -> DataFrame:
     """Labelled distinct runs with the facts known before each starts: job, category, hour, weekday."""
-    labelled = distinct_runs(runs, ["job_id", "category", "status", "run_datetime"]).filter(
-        F.col("status").isin(SUCCEEDED, FAILED)
-    )
+    labelled = distinct_runs(runs.filter(F.col("status").isin(SUCCEEDED, FAILED)), ["job_id", "category", "status", "run_datetime"])
     return labelled.select(
         "run_id",
         "run_datetime",

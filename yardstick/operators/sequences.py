@@ -20,7 +20,12 @@ def _pos(ts: str = "run_datetime", rid: str = "run_id") -> Column:
 
 
 def _bucket_summaries(runs: DataFrame, bucket_micros: int) -> DataFrame:
-    """Per (job, bucket): runs, leading and trailing failure streaks, and the longest streak inside."""
+    """Per (job, bucket): runs, leading and trailing failure streaks, and the longest streak inside.
+
+    One window pass numbers the runs of each bucket; failed runs are grouped into their streaks
+    and the other runs of a bucket into one row, so buckets without failures are kept (they break
+    streaks). Both aggregations reuse the window's partitioning, with no further shuffle.
+    """
     marked = (
         distinct_runs(runs, ["job_id", "run_datetime", "status"])
         .withColumn("_failed", F.coalesce(is_failed(), F.lit(False)))
@@ -28,40 +33,36 @@ def _bucket_summaries(runs: DataFrame, bucket_micros: int) -> DataFrame:
     )
     in_bucket = Window.partitionBy("job_id", "_bucket").orderBy("run_datetime", "run_id")
     in_state = Window.partitionBy("job_id", "_bucket", "_failed").orderBy("run_datetime", "run_id")
+    whole_bucket = Window.partitionBy("job_id", "_bucket")
     numbered = marked.withColumns(
-        {"_rn": F.row_number().over(in_bucket), "_island": F.row_number().over(in_bucket) - F.row_number().over(in_state)}
+        {
+            "_rn": F.row_number().over(in_bucket),
+            "_island": F.when(
+                F.col("_failed"), F.row_number().over(in_bucket) - F.row_number().over(in_state)
+            ).otherwise(F.lit(-1)),
+            "_n": F.count(F.lit(1)).over(whole_bucket),
+        }
     )
-    sizes = numbered.groupBy("job_id", "_bucket").agg(F.count(F.lit(1)).alias("n"))
-    streaks = (
-        numbered.filter("_failed")
-        .groupBy("job_id", "_bucket", "_island")
-        .agg(
-            F.count(F.lit(1)).alias("len"),
-            F.min(_pos()).alias("start"),
-            F.max(_pos()).alias("end"),
-            F.min("_rn").alias("first_rn"),
-            F.max("_rn").alias("last_rn"),
-        )
-        .join(sizes, ["job_id", "_bucket"])
+    groups = numbered.groupBy("job_id", "_bucket", "_island").agg(
+        F.first("_n").alias("n"),
+        F.count(F.lit(1)).alias("len"),
+        F.min(_pos()).alias("start"),
+        F.max(_pos()).alias("end"),
+        F.min("_rn").alias("first_rn"),
+        F.max("_rn").alias("last_rn"),
     )
-    per_bucket = streaks.groupBy("job_id", "_bucket").agg(
-        F.max(F.when(F.col("first_rn") == 1, F.col("len"))).alias("lead"),
-        F.max(F.when(F.col("first_rn") == 1, F.col("end"))).alias("lead_end"),
-        F.max(F.when(F.col("last_rn") == F.col("n"), F.col("len"))).alias("trail"),
-        F.max(F.when(F.col("last_rn") == F.col("n"), F.col("start"))).alias("trail_start"),
-        F.min_by(F.struct("len", "start", "end"), F.struct(-F.col("len"), F.col("start"))).alias("best"),
-    )
-    return sizes.join(per_bucket, ["job_id", "_bucket"], "left").select(
-        "job_id",
-        "_bucket",
-        "n",
-        F.coalesce("lead", F.lit(0).cast("long")).alias("lead"),
-        "lead_end",
-        F.coalesce("trail", F.lit(0).cast("long")).alias("trail"),
-        "trail_start",
-        F.coalesce(F.col("best.len"), F.lit(0).cast("long")).alias("best_len"),
-        F.col("best.start").alias("best_start"),
-        F.col("best.end").alias("best_end"),
+    streak = F.col("_island") >= 0
+    return groups.groupBy("job_id", "_bucket").agg(
+        F.first("n").alias("n"),
+        F.coalesce(F.max(F.when(streak & (F.col("first_rn") == 1), F.col("len"))), F.lit(0).cast("long")).alias("lead"),
+        F.max(F.when(streak & (F.col("first_rn") == 1), F.col("end"))).alias("lead_end"),
+        F.coalesce(F.max(F.when(streak & (F.col("last_rn") == F.col("n")), F.col("len"))), F.lit(0).cast("long")).alias("trail"),
+        F.max(F.when(streak & (F.col("last_rn") == F.col("n")), F.col("start"))).alias("trail_start"),
+        F.coalesce(F.max(F.when(streak, F.col("len"))), F.lit(0).cast("long")).alias("best_len"),
+        F.min_by(F.when(streak, F.struct("start", "end")), F.when(streak, F.struct(-F.col("len"), F.col("start")))).alias("_best"),
+    ).select(
+        "job_id", "_bucket", "n", "lead", "lead_end", "trail", "trail_start", "best_len",
+        F.col("_best.start").alias("best_start"), F.col("_best.end").alias("best_end"),
     )
 
 

@@ -24,9 +24,7 @@ def approx_daily_distinct_jobs(runs: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def duration_quantiles(runs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per job: count and approximate 50th, 90th and 99th percentile of successful distinct-run durations."""
-    ok = distinct_runs(runs, ["job_id", "status", "duration_seconds"]).filter(
-        is_succeeded() & F.col("duration_seconds").isNotNull()
-    )
+    ok = distinct_runs(runs.filter(is_succeeded() & F.col("duration_seconds").isNotNull()), ["job_id", "duration_seconds"])
     q = F.percentile_approx("duration_seconds", [0.5, 0.9, 0.99], accuracy)
     return ok.groupBy("job_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "job_id",
