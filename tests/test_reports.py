@@ -46,3 +46,15 @@ def test_report_listings_match_sql(spark, tables_dir):
     assert_same(table_jobs.job_monitoring_report(spark, tables_dir), duck(tables_dir), reports.JOB_MONITORING_REPORT_SQL)
     assert_same(table_jobs.auction_profitability_report(spark, tables_dir), duck(tables_dir),
                 reports.AUCTION_PROFITABILITY_REPORT_SQL)
+
+
+def test_overall_figures_equal_the_separate_summaries(spark, tables_dir):
+    runs = read_table(spark, tables_dir, "job_runs")
+    combined = jr.overall_figures(runs).first()
+    assert combined["job_profile"] == jr.job_profile(runs).first()
+    assert combined["job_summary"] == jr.job_summary(runs).first()
+    assert combined["job_quality"] == jr.job_quality(runs).first()
+    lots = read_table(spark, tables_dir, "auction_results")
+    figures = deals.portfolio_figures(lots).first()
+    assert figures["portfolio_summary"] == deals.portfolio_summary(lots).first()
+    assert figures["deal_counts"] == deals.deal_counts(lots).first()

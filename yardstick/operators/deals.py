@@ -36,9 +36,8 @@ def select_segment(lots: DataFrame, vehicle_type: str) -> DataFrame:
 SELECT_SEGMENT_SQL = f"SELECT {_COLS} FROM auction_results WHERE vehicle_type = 'Arden Vista'"
 
 
-def portfolio_summary(lots: DataFrame) -> DataFrame:
-    """One row: lots, total bid, value, cost and profit, and mean (unweighted), best and worst ROI."""
-    return lots.agg(
+def _portfolio_parts():
+    aggs = [
         F.count(F.lit(1)).alias("vehicles"),
         money_sum("bid_amount").alias("total_bid"),
         money_sum("market_value").alias("total_market_value"),
@@ -47,7 +46,15 @@ def portfolio_summary(lots: DataFrame) -> DataFrame:
         exact_mean("roi_percent").alias("avg_roi_pct"),
         F.max("roi_percent").alias("max_roi_pct"),
         F.min("roi_percent").alias("min_roi_pct"),
-    )
+    ]
+    names = ["vehicles", "total_bid", "total_market_value", "total_cost", "total_profit", "avg_roi_pct", "max_roi_pct", "min_roi_pct"]
+    return aggs, [F.col(n) for n in names]
+
+
+def portfolio_summary(lots: DataFrame) -> DataFrame:
+    """One row: lots, total bid, value, cost and profit, and mean (unweighted), best and worst ROI."""
+    aggs, post = _portfolio_parts()
+    return lots.agg(*aggs).select(*post)
 
 
 PORTFOLIO_SUMMARY_SQL = f"""
@@ -58,13 +65,26 @@ FROM auction_results
 """
 
 
-def deal_counts(lots: DataFrame, min_roi=15, loss_roi=0) -> DataFrame:
-    """One row: lots with ROI strictly above ``min_roi`` and strictly below ``loss_roi``."""
+def _deal_count_parts(min_roi=15, loss_roi=0):
     roi = F.col("roi_percent")
-    return lots.agg(
+    aggs = [
         count_where(roi > _threshold(min_roi)).alias("high_roi_deals"),
         count_where(roi < _threshold(loss_roi)).alias("losing_deals"),
-    )
+    ]
+    return aggs, [F.col("high_roi_deals"), F.col("losing_deals")]
+
+
+def deal_counts(lots: DataFrame, min_roi=15, loss_roi=0) -> DataFrame:
+    """One row: lots with ROI strictly above ``min_roi`` and strictly below ``loss_roi``."""
+    aggs, post = _deal_count_parts(min_roi, loss_roi)
+    return lots.agg(*aggs).select(*post)
+
+
+def portfolio_figures(lots: DataFrame, min_roi=15, loss_roi=0) -> DataFrame:
+    """Portfolio summary and deal counts as one aggregation: one row with a struct per figure set."""
+    parts = {"portfolio_summary": _portfolio_parts(), "deal_counts": _deal_count_parts(min_roi, loss_roi)}
+    aggs = [a for agg_list, _ in parts.values() for a in agg_list]
+    return lots.agg(*aggs).select(*[F.struct(*post).alias(name) for name, (_, post) in parts.items()])
 
 
 DEAL_COUNTS_SQL = """

@@ -25,15 +25,27 @@ def _rate(part, whole):
     return F.try_divide(part, whole) * 100
 
 
+def _profile_parts(runs: DataFrame):
+    aggs = [
+        F.count(F.lit(1)).alias("p_rows"),
+        F.min("run_date").alias("p_first"),
+        F.max("run_date").alias("p_last"),
+        F.count_distinct(F.struct("job_name")).alias("p_jobs"),
+    ]
+    post = [
+        F.col("p_rows").alias("row_count"),
+        F.col("p_first").alias("first_date"),
+        F.col("p_last").alias("last_date"),
+        F.col("p_jobs").alias("unique_jobs"),
+        F.lit(", ".join(runs.columns)).alias("column_names"),
+    ]
+    return aggs, post
+
+
 def job_profile(runs: DataFrame) -> DataFrame:
     """One row: row count, first and last stored run date, distinct job names (null counts once), column names."""
-    return runs.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.min("run_date").alias("first_date"),
-        F.max("run_date").alias("last_date"),
-        F.count_distinct(F.struct("job_name")).alias("unique_jobs"),
-        F.lit(", ".join(runs.columns)).alias("column_names"),
-    )
+    aggs, post = _profile_parts(runs)
+    return runs.agg(*aggs).select(*post)
 
 
 JOB_PROFILE_SQL = f"""
@@ -44,22 +56,34 @@ FROM job_runs
 """
 
 
-def job_quality(runs: DataFrame) -> DataFrame:
-    """One row of defect counts and a verdict that passes only when there are none."""
-    counted = runs.agg(
-        count_where(F.col("job_name").isNull()).alias("null_job_names"),
-        count_where(F.col("status").isNull()).alias("null_statuses"),
-        count_where(F.col("duration_seconds") < 0).alias("negative_durations"),
-        count_where(is_valid_status()).alias("valid_statuses"),
-        F.count(F.lit(1)).alias("_rows"),
-    )
+def _quality_parts(runs: DataFrame):
+    aggs = [
+        count_where(F.col("job_name").isNull()).alias("q_null_names"),
+        count_where(F.col("status").isNull()).alias("q_null_statuses"),
+        count_where(F.col("duration_seconds") < 0).alias("q_negative"),
+        count_where(is_valid_status()).alias("q_valid"),
+        F.count(F.lit(1)).alias("q_rows"),
+    ]
     passed = (
-        (F.col("null_job_names") == 0)
-        & (F.col("null_statuses") == 0)
-        & (F.col("negative_durations") == 0)
-        & (F.col("valid_statuses") == F.col("_rows"))
+        (F.col("q_null_names") == 0)
+        & (F.col("q_null_statuses") == 0)
+        & (F.col("q_negative") == 0)
+        & (F.col("q_valid") == F.col("q_rows"))
     )
-    return counted.withColumn("passed", passed).drop("_rows")
+    post = [
+        F.col("q_null_names").alias("null_job_names"),
+        F.col("q_null_statuses").alias("null_statuses"),
+        F.col("q_negative").alias("negative_durations"),
+        F.col("q_valid").alias("valid_statuses"),
+        passed.alias("passed"),
+    ]
+    return aggs, post
+
+
+def job_quality(runs: DataFrame) -> DataFrame:
+    """One row of defect counts and a verdict that passes only when there are none."""
+    aggs, post = _quality_parts(runs)
+    return runs.agg(*aggs).select(*post)
 
 
 JOB_QUALITY_SQL = """
@@ -74,23 +98,33 @@ FROM job_runs
 """
 
 
+def _summary_parts(runs: DataFrame):
+    aggs = [
+        F.count(F.lit(1)).alias("s_rows"),
+        count_where(is_succeeded()).alias("s_ok"),
+        count_where(is_failed()).alias("s_failed"),
+        F.avg("duration_seconds").alias("s_avg_duration"),
+        F.max("duration_seconds").alias("s_max_duration"),
+        F.avg("retries").alias("s_avg_retries"),
+    ]
+    success = _rate(F.col("s_ok"), F.col("s_rows"))
+    post = [
+        F.col("s_rows").alias("total_runs"),
+        F.col("s_ok").alias("successful_runs"),
+        F.col("s_failed").alias("failed_runs"),
+        half_up(F.col("s_avg_duration"), 2).alias("avg_duration_sec"),
+        F.col("s_max_duration").alias("max_duration_sec"),
+        half_up(F.col("s_avg_retries"), 2).alias("avg_retries"),
+        half_up(success, 1).alias("success_rate_pct"),
+        half_up(F.lit(100.0) - success, 1).alias("failure_rate_pct"),
+    ]
+    return aggs, post
+
+
 def job_summary(runs: DataFrame) -> DataFrame:
     """One row of overall counts, means and rates; the failure rate is 100 minus the success rate."""
-    agg = runs.agg(
-        F.count(F.lit(1)).alias("total_runs"),
-        count_where(is_succeeded()).alias("successful_runs"),
-        count_where(is_failed()).alias("failed_runs"),
-        half_up(F.avg("duration_seconds"), 2).alias("avg_duration_sec"),
-        F.max("duration_seconds").alias("max_duration_sec"),
-        half_up(F.avg("retries"), 2).alias("avg_retries"),
-    )
-    success = _rate(F.col("successful_runs"), F.col("total_runs"))
-    return agg.withColumns(
-        {
-            "success_rate_pct": half_up(success, 1),
-            "failure_rate_pct": half_up(F.lit(100.0) - success, 1),
-        }
-    )
+    aggs, post = _summary_parts(runs)
+    return runs.agg(*aggs).select(*post)
 
 
 JOB_SUMMARY_SQL = f"""
@@ -114,9 +148,27 @@ def failed_runs(runs: DataFrame, status: str = FAILED) -> DataFrame:
 FAILED_RUNS_SQL = f"SELECT {_COLS} FROM job_runs WHERE status = 'Failed'"
 
 
+def _failure_total_parts(runs: DataFrame):
+    return [count_where(is_failed()).alias("f_failed")], [F.col("f_failed").alias("total_failures")]
+
+
 def failure_total(runs: DataFrame) -> DataFrame:
     """One row: the number of runs whose status is exactly 'Failed' (0 over no rows)."""
-    return runs.agg(count_where(is_failed()).alias("total_failures"))
+    aggs, post = _failure_total_parts(runs)
+    return runs.agg(*aggs).select(*post)
+
+
+def overall_figures(runs: DataFrame) -> DataFrame:
+    """Profile, quality, summary and failure total as one aggregation over one scan: one row with
+    a struct column per figure set."""
+    parts = {
+        "job_profile": _profile_parts(runs),
+        "job_quality": _quality_parts(runs),
+        "job_summary": _summary_parts(runs),
+        "failure_total": _failure_total_parts(runs),
+    }
+    aggs = [a for agg_list, _ in parts.values() for a in agg_list]
+    return runs.agg(*aggs).select(*[F.struct(*post).alias(name) for name, (_, post) in parts.items()])
 
 
 FAILURE_TOTAL_SQL = "SELECT count(*) FILTER (WHERE status = 'Failed') AS total_failures FROM job_runs"

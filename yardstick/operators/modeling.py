@@ -98,7 +98,7 @@ def failure_risk_model(runs: DataFrame, cutoff: datetime = RISK_CUTOFF, reg: flo
     # The weighted table is small; checkpointing it once keeps every fitting pass from re-reading the runs.
     train = _outcome_weights(data.filter(F.col("run_datetime") < F.lit(cutoff)), keys).checkpoint()
     score = data.filter(F.col("run_datetime") >= F.lit(cutoff))
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in keys]
+    stages = [StringIndexer(inputCols=keys, outputCols=[f"{c}_i" for c in keys], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in keys], outputCols=[f"{c}_v" for c in keys], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in keys], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg, maxIter=20, tol=1e-6))

@@ -50,16 +50,16 @@ def _written(spark: SparkSession, rows: list[tuple[str, str, int]]) -> DataFrame
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def _figure_rows(figures: DataFrame) -> dict[str, list[Row]]:
+    row = figures.first()
+    return {name: [row[name]] for name in figures.columns}
+
+
 def job_monitoring_report(runs: DataFrame, out_dir: str, top_k: int = 5) -> ReportRun:
     """Profile, quality, summary, failures, patterns and volatility of the runs; four CSV reports."""
-    display = {
-        "job_profile": jr.job_profile(runs).collect(),
-        "job_quality": jr.job_quality(runs).collect(),
-        "job_summary": jr.job_summary(runs).collect(),
-        "failure_total": jr.failure_total(runs).collect(),
-        "sample_daily_trend": jr.sample_daily_trend(runs).collect(),
-        "volatile_jobs": jr.volatile_jobs(runs).collect(),
-    }
+    display = _figure_rows(jr.overall_figures(runs))
+    display["sample_daily_trend"] = jr.sample_daily_trend(runs).collect()
+    display["volatile_jobs"] = jr.volatile_jobs(runs).collect()
     reports = {
         "01_job_summary": jr.top_failing_jobs(runs, top_k),
         "02_category_performance": jr.category_performance(runs),
@@ -75,14 +75,13 @@ def job_monitoring_report(runs: DataFrame, out_dir: str, top_k: int = 5) -> Repo
 
 def auction_profitability_report(lots: DataFrame, out_dir: str, segment: str) -> ReportRun:
     """Portfolio figures, deal lists and segment views of priced lots; four CSV reports."""
-    display = {
-        "portfolio_summary": deals.portfolio_summary(lots).collect(),
-        "deal_counts": deals.deal_counts(lots).collect(),
+    display = _figure_rows(deals.portfolio_figures(lots))
+    display.update({
         "top_deals": deals.top_deals(lots).collect(),
         "worst_deals": deals.worst_deals(lots).collect(),
         "segment_summary": deals.segment_summary(lots, segment).collect(),
         "segment_by_condition": deals.segment_by_condition(lots, segment).collect(),
-    }
+    })
     twelve = list(AUCTION_COLUMNS)
     exports = [
         ("01_best_deals", deals.best_deals(lots).select(*twelve), twelve, False),
