@@ -4,7 +4,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from yardstick import schemas
 from yardstick.operators import deals, job_reports as jr, pricing, run_prep

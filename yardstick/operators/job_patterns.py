@@ -167,7 +167,9 @@ FROM {DISTINCT_RUNS_SQL} WHERE status = 'Failed' GROUP BY job_id HAVING count(*)
 def duration_outliers(runs: DataFrame, z: float = 3.0, min_runs: int = 10) -> DataFrame:
     """Successful runs longer than their job's mean plus ``z`` sample deviations (outliers included in the stats).
 
-    Per-job statistics are one aggregation; they are joined back to the runs, one row per job.
+    Per-job statistics are one aggregation, one row per job, joined back to the runs; adaptive
+    execution broadcasts them when their measured size allows and splits a hot job's partition
+    otherwise.
     """
     ok = distinct_runs(
         runs.filter(is_succeeded() & F.col("duration_seconds").isNotNull()), ["job_id", "run_datetime", "duration_seconds"]
@@ -183,7 +185,7 @@ def duration_outliers(runs: DataFrame, z: float = 3.0, min_runs: int = 10) -> Da
         .drop("_n")
     )
     return (
-        join_dimension(ok, stats, "job_id", how="inner")
+        ok.join(stats, "job_id")
         .filter(F.col("duration_seconds") > F.col("job_mean") + F.lit(float(z)) * F.col("job_stddev"))
         .select("run_id", "job_id", "run_datetime", "duration_seconds", "job_mean", "job_stddev")
     )

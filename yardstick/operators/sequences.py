@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardstick.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, calendar_day, floor_to, plus_seconds
-from yardstick.functions.joins import join_dimension
 from yardstick.functions.status import is_failed
 from yardstick.operators.job_patterns import DISTINCT_RUNS_SQL, distinct_runs
 
@@ -137,7 +136,8 @@ def concurrent_runs_peak(runs: DataFrame, bucket_micros: int = MICROS_PER_MINUTE
 
     A run with a positive duration occupies [start, start + duration). The running count is a
     prefix sum over instants: within a ``bucket_micros`` bucket it is a window over that bucket's
-    instants, and each bucket adds the total of all earlier buckets, a table of one row per bucket.
+    instants, and each bucket adds the total of all earlier buckets, a table of one row per bucket
+    that adaptive execution broadcasts once its measured size allows.
     """
     spans = (
         distinct_runs(runs, ["run_datetime", "duration_seconds"])
@@ -167,7 +167,7 @@ def concurrent_runs_peak(runs: DataFrame, bucket_micros: int = MICROS_PER_MINUTE
     offsets = bucket_totals.select("_bucket", F.coalesce(F.sum("_bucket_net").over(earlier), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = (
-        join_dimension(instants, offsets, "_bucket", how="inner")
+        instants.join(offsets, "_bucket")
         .withColumn("concurrent", F.col("_offset") + F.sum("net").over(within))
         .filter("candidate")
     )
