@@ -1,7 +1,6 @@
 from datetime import datetime
 
 from oracle import assert_same, duck
-from yardstick.functions.clock import MICROS_PER_SECOND
 from yardstick.operators import sequences as seq
 from yardstick.plans import job_queries as q
 from yardstick.schemas import JOB_RUNS
@@ -33,8 +32,8 @@ def test_streak_crossing_buckets_and_ties(spark):
         (1, t(6, 0), None, 5),
         (2, t(2, 0), "Succeeded", 5),
     ]
-    # small buckets force streaks to cross bucket boundaries
-    got = {r.job_id: r for r in seq.failure_streaks(_runs(spark, rows), bucket_micros=60 * MICROS_PER_SECOND).collect()}
+    # several ranges force streaks to cross task boundaries
+    got = {r.job_id: r for r in seq.failure_streaks(_runs(spark, rows), partitions=5).collect()}
     assert (got[1].runs, got[1].longest_streak, got[1].streak_start, got[1].streak_end) == (10, 4, t(0, 10), t(1, 6))
     assert (got[2].longest_streak, got[2].streak_start) == (0, None)
 
@@ -49,6 +48,16 @@ def test_concurrency_half_open_and_carry_in(spark):
         (3, t(2, 1, 10), "Succeeded", 60),         # starts when the second ends: no overlap with it
         (4, t(2, 5, 0), "Succeeded", 0),           # ignored
     ]
-    got = {r.run_day.day: (r.peak_concurrent, r.peak_at) for r in seq.concurrent_runs_peak(_runs(spark, rows)).collect()}
+    got = {r.run_day.day: (r.peak_concurrent, r.peak_at) for r in seq.concurrent_runs_peak(_runs(spark, rows), partitions=3).collect()}
     assert got[1] == (1, t(1, 23, 0))
     assert got[2] == (2, t(2, 1, 0))
+
+
+def test_results_do_not_depend_on_range_count(spark, tables_dir):
+    from yardstick.sources.tables import read_table
+
+    runs = read_table(spark, tables_dir, "job_runs")
+    base = sorted(seq.failure_streaks(runs, partitions=1).collect())
+    assert sorted(seq.failure_streaks(runs, partitions=13).collect()) == base
+    peak = sorted(seq.concurrent_runs_peak(runs, partitions=1).collect())
+    assert sorted(seq.concurrent_runs_peak(runs, partitions=11).collect()) == peak

@@ -1,72 +1,113 @@
 """Order-dependent job analytics: failure streaks and the peak number of concurrent runs.
 
-Both need runs in time order, but never the whole history of a job (or of a day) in one task.
-Runs are cut into short wall-clock buckets; each bucket is ordered and summarised on its own,
-and the small per-bucket summaries are then combined in bucket order. A job that owns a third
-of all runs is therefore spread over as many tasks as it has busy hours.
+Both need runs in time order, but never a whole job (or a whole day) in one task. The rows are
+range-partitioned on their sort key, which Spark balances by sampling, so a job or an hour
+holding a third of all runs is split across many tasks like any other range. Each task sorts
+its range and summarises its contiguous segments with vectorised numpy; the small summaries
+are then combined in key order with Spark expressions.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yardstick.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, calendar_day, floor_to, plus_seconds
+from yardstick.functions.clock import calendar_day, plus_seconds
 from yardstick.functions.status import is_failed
 from yardstick.operators.job_patterns import DISTINCT_RUNS_SQL, distinct_runs
 
+_SEGMENT_SCHEMA = (
+    "job_id long, first_ts timestamp_ntz, first_id long, n long, lead long, lead_end_ts timestamp_ntz, lead_end_id long, "
+    "trail long, trail_start_ts timestamp_ntz, trail_start_id long, best_len long, best_start_ts timestamp_ntz, "
+    "best_start_id long, best_end_ts timestamp_ntz, best_end_id long"
+)
 
-def _pos(ts: str = "run_datetime", rid: str = "run_id") -> Column:
-    return F.struct(F.col(ts).alias("ts"), F.col(rid).alias("id"))
 
+def _summarize(job_id, ts: np.ndarray, ids: np.ndarray, failed: np.ndarray) -> dict:
+    """Streak summary of one contiguous, ordered run of a job's rows."""
+    n = len(failed)
+    ok = ~failed
+    if ok.any():
+        lead = int(np.argmax(ok))
+        trail = int(np.argmax(ok[::-1]))
+    else:
+        lead = trail = n
+    edges = np.diff(np.concatenate(([0], failed.astype(np.int8), [0])))
+    starts = np.flatnonzero(edges == 1)
+    ends = np.flatnonzero(edges == -1) - 1
+    s = {"job_id": job_id, "first": (ts[0], ids[0]), "n": n, "lead": lead, "trail": trail,
+         "lead_end": (ts[lead - 1], ids[lead - 1]) if lead else None,
+         "trail_start": (ts[n - trail], ids[n - trail]) if trail else None,
+         "best_len": 0, "best_start": None, "best_end": None}
+    if len(starts):
+        k = int(np.argmax(ends - starts))
+        s.update(best_len=int(ends[k] - starts[k] + 1), best_start=(ts[starts[k]], ids[starts[k]]),
+                 best_end=(ts[ends[k]], ids[ends[k]]))
+    return s
 
-def _bucket_summaries(runs: DataFrame, bucket_micros: int) -> DataFrame:
-    """Per (job, bucket): runs, leading and trailing failure streaks, and the longest streak inside.
 
-    One window pass numbers the runs of each bucket; failed runs are grouped into their streaks
-    and the other runs of a bucket into one row, so buckets without failures are kept (they break
-    streaks). Both aggregations reuse the window's partitioning, with no further shuffle.
-    """
-    marked = (
-        distinct_runs(runs, ["job_id", "run_datetime", "status"])
-        .withColumn("_failed", F.coalesce(is_failed(), F.lit(False)))
-        .withColumn("_bucket", floor_to("run_datetime", bucket_micros))
-    )
-    in_bucket = Window.partitionBy("job_id", "_bucket").orderBy("run_datetime", "run_id")
-    in_state = Window.partitionBy("job_id", "_bucket", "_failed").orderBy("run_datetime", "run_id")
-    whole_bucket = Window.partitionBy("job_id", "_bucket")
-    numbered = marked.withColumns(
-        {
-            "_rn": F.row_number().over(in_bucket),
-            "_island": F.when(
-                F.col("_failed"), F.row_number().over(in_bucket) - F.row_number().over(in_state)
-            ).otherwise(F.lit(-1)),
-            "_n": F.count(F.lit(1)).over(whole_bucket),
-        }
-    )
-    groups = numbered.groupBy("job_id", "_bucket", "_island").agg(
-        F.first("_n").alias("n"),
-        F.count(F.lit(1)).alias("len"),
-        F.min(_pos()).alias("start"),
-        F.max(_pos()).alias("end"),
-        F.min("_rn").alias("first_rn"),
-        F.max("_rn").alias("last_rn"),
-    )
-    streak = F.col("_island") >= 0
-    return groups.groupBy("job_id", "_bucket").agg(
-        F.first("n").alias("n"),
-        F.coalesce(F.max(F.when(streak & (F.col("first_rn") == 1), F.col("len"))), F.lit(0).cast("long")).alias("lead"),
-        F.max(F.when(streak & (F.col("first_rn") == 1), F.col("end"))).alias("lead_end"),
-        F.coalesce(F.max(F.when(streak & (F.col("last_rn") == F.col("n")), F.col("len"))), F.lit(0).cast("long")).alias("trail"),
-        F.max(F.when(streak & (F.col("last_rn") == F.col("n")), F.col("start"))).alias("trail_start"),
-        F.coalesce(F.max(F.when(streak, F.col("len"))), F.lit(0).cast("long")).alias("best_len"),
-        F.min_by(F.when(streak, F.struct("start", "end")), F.when(streak, F.struct(-F.col("len"), F.col("start")))).alias("_best"),
-    ).select(
-        "job_id", "_bucket", "n", "lead", "lead_end", "trail", "trail_start", "best_len",
-        F.col("_best.start").alias("best_start"), F.col("_best.end").alias("best_end"),
-    )
+def _append(a: dict, b: dict) -> dict:
+    """Summary of segment ``a`` followed directly by segment ``b`` of the same job."""
+    best = (a["best_len"], a["best_start"], a["best_end"])
+    if a["trail"] and b["lead"] and a["trail"] + b["lead"] > best[0]:
+        best = (a["trail"] + b["lead"], a["trail_start"], b["lead_end"])
+    if b["best_len"] > best[0]:
+        best = (b["best_len"], b["best_start"], b["best_end"])
+    a_all, b_all = a["lead"] == a["n"], b["lead"] == b["n"]
+    return {
+        "job_id": a["job_id"], "first": a["first"], "n": a["n"] + b["n"],
+        "lead": a["n"] + b["lead"] if a_all else a["lead"],
+        "lead_end": (b["lead_end"] if b["lead"] else a["lead_end"]) if a_all else a["lead_end"],
+        "trail": a["trail"] + b["n"] if b_all else b["trail"],
+        "trail_start": (a["trail_start"] if a["trail"] else b["trail_start"]) if b_all else b["trail_start"],
+        "best_len": best[0], "best_start": best[1], "best_end": best[2],
+    }
+
+
+def _flat(s: dict) -> dict:
+    out = {"job_id": s["job_id"], "n": s["n"], "lead": s["lead"], "trail": s["trail"], "best_len": s["best_len"]}
+    for key in ("first", "lead_end", "trail_start", "best_start", "best_end"):
+        pos = s[key]
+        prefix = "first" if key == "first" else key
+        out[f"{prefix}_ts"] = pos[0] if pos else pd.NaT
+        out[f"{prefix}_id"] = pos[1] if pos else None
+    return out
+
+
+def _streak_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per task: one summary per job segment of its sorted range (a job may span batches)."""
+    current = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        done = []
+        jobs = pdf["job_id"].to_numpy()
+        ts = pdf["run_datetime"].to_numpy()
+        ids = pdf["run_id"].to_numpy()
+        failed = pdf["failed"].to_numpy(dtype=bool)
+        cuts = np.flatnonzero(jobs[1:] != jobs[:-1]) + 1
+        for lo, hi in zip(np.concatenate(([0], cuts)), np.concatenate((cuts, [len(jobs)]))):
+            seg = _summarize(int(jobs[lo]), ts[lo:hi], ids[lo:hi], failed[lo:hi])
+            if current is not None and current["job_id"] == seg["job_id"]:
+                current = _append(current, seg)
+            else:
+                if current is not None:
+                    done.append(_flat(current))
+                current = seg
+        if done:
+            yield pd.DataFrame(done)
+    if current is not None:
+        yield pd.DataFrame([_flat(current)])
+
+
+def _pos(prefix: str) -> Column:
+    return F.struct(F.col(f"{prefix}_ts").alias("ts"), F.col(f"{prefix}_id").alias("id"))
 
 
 def _combine(acc: Column, b: Column) -> Column:
-    """Append bucket ``b`` to the summary ``acc`` of all earlier buckets of the same job."""
+    """Append segment ``b`` to the summary ``acc`` of all earlier segments of the same job."""
     bridges = (acc["trail"] > 0) & (b["lead"] > 0)
     bridge_len = acc["trail"] + b["lead"]
     take_bridge = bridges & (bridge_len > acc["best_len"])
@@ -88,12 +129,22 @@ def _combine(acc: Column, b: Column) -> Column:
     )
 
 
-def failure_streaks(runs: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+def failure_streaks(runs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per job: distinct runs and its longest streak of consecutive 'Failed' runs (by time, then run id),
     with the start and end time of the earliest such streak; 0 and nulls when it never failed."""
-    buckets = _bucket_summaries(runs, bucket_micros)
-    fields = ["_bucket", "n", "lead", "lead_end", "trail", "trail_start", "best_len", "best_start", "best_end"]
-    per_job = buckets.groupBy("job_id").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_buckets"))
+    marked = distinct_runs(runs, ["job_id", "run_datetime", "status"]).select(
+        "job_id", "run_datetime", "run_id", F.coalesce(is_failed(), F.lit(False)).alias("failed")
+    )
+    order = ["job_id", "run_datetime", "run_id"]
+    ranged = (marked.repartitionByRange(partitions, *order) if partitions else marked.repartitionByRange(*order))
+    segments = ranged.sortWithinPartitions(*order).mapInPandas(_streak_segments, _SEGMENT_SCHEMA)
+    seg = F.struct(
+        _pos("first").alias("first"),
+        F.col("n"), F.col("lead"), _pos("lead_end").alias("lead_end"), F.col("trail"),
+        _pos("trail_start").alias("trail_start"), F.col("best_len"), _pos("best_start").alias("best_start"),
+        _pos("best_end").alias("best_end"),
+    )
+    per_job = segments.groupBy("job_id").agg(F.array_sort(F.collect_list(seg)).alias("_segments"))
     pos_type = "struct<ts:timestamp_ntz,id:bigint>"
     init = F.struct(
         F.lit(0).cast("long").alias("n"),
@@ -103,7 +154,7 @@ def failure_streaks(runs: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> Da
         F.lit(None).cast(pos_type).alias("best_start"),
         F.lit(None).cast(pos_type).alias("best_end"),
     )
-    folded = per_job.select("job_id", F.aggregate("_buckets", init, _combine).alias("s"))
+    folded = per_job.select("job_id", F.aggregate("_segments", init, _combine).alias("s"))
     has = F.col("s.best_len") > 0
     return folded.select(
         "job_id",
@@ -129,23 +180,61 @@ SELECT j.job_id, j.runs, coalesce(b.len, 0) AS longest_streak, b.start_at AS str
 FROM j LEFT JOIN b ON j.job_id = b.job_id
 """
 
+_DAY_SEGMENT_SCHEMA = "seg_first timestamp_ntz, day date, seg_net long, best long, best_at timestamp_ntz"
+
+
+def _day_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per task: for each calendar day in its sorted range of instants, the net change over the
+    segment and the highest running count (relative to the segment start) at a candidate instant."""
+    seg = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        done = []
+        t = pdf["t"].to_numpy()
+        net = pdf["net"].to_numpy(dtype=np.int64)
+        cand = pdf["candidate"].to_numpy(dtype=bool)
+        days = t.astype("datetime64[D]")
+        cuts = np.flatnonzero(days[1:] != days[:-1]) + 1
+        for lo, hi in zip(np.concatenate(([0], cuts)), np.concatenate((cuts, [len(t)]))):
+            if seg is None or seg["day"] != days[lo]:
+                if seg is not None:
+                    done.append(seg)
+                seg = {"seg_first": t[lo], "day": days[lo], "seg_net": 0, "best": None, "best_at": pd.NaT}
+            running = seg["seg_net"] + np.cumsum(net[lo:hi])
+            if cand[lo:hi].any():
+                values = np.where(cand[lo:hi], running, np.iinfo(np.int64).min)
+                k = int(np.argmax(values))
+                if seg["best"] is None or values[k] > seg["best"]:
+                    seg["best"], seg["best_at"] = int(values[k]), t[lo + k]
+            seg["seg_net"] = int(running[-1])
+        if done:
+            yield _day_frame(done)
+    if seg is not None:
+        yield _day_frame([seg])
 
-def concurrent_runs_peak(runs: DataFrame, bucket_micros: int = MICROS_PER_MINUTE) -> DataFrame:
+
+def _day_frame(rows: list[dict]) -> pd.DataFrame:
+    out = pd.DataFrame(rows)
+    out["day"] = pd.to_datetime(out["day"]).dt.date
+    out["best"] = out["best"].astype("Int64")
+    return out
+
+
+def concurrent_runs_peak(runs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per calendar day with at least one run start: the greatest number of runs executing at one
     instant of that day (runs begun on earlier days included) and the earliest instant it is reached.
 
     A run with a positive duration occupies [start, start + duration). The running count is a
-    prefix sum over instants: within a ``bucket_micros`` bucket it is a window over that bucket's
-    instants, and each bucket adds the total of all earlier buckets, a table of one row per bucket
-    that adaptive execution broadcasts once its measured size allows.
+    prefix sum over instants in time order: each task sums its own range, and each day segment
+    then adds the net change of all earlier segments, a table of about one row per task and day.
     """
     spans = (
-        distinct_runs(runs, ["run_datetime", "duration_seconds"])
-        .filter(F.col("duration_seconds") > 0)
+        distinct_runs(runs.filter(F.col("duration_seconds") > 0), ["run_datetime", "duration_seconds"])
         .select(F.col("run_datetime").alias("_start"), plus_seconds("run_datetime", "duration_seconds").alias("_end"))
     )
     # Each span yields its start (+1, a candidate instant), its end (-1) and the midnight of its
-    # start day (0, a candidate); equal instants are merged below.
+    # start day (0, a candidate); equal instants are merged before they are ordered.
     events = spans.select(
         F.explode(
             F.array(
@@ -157,23 +246,16 @@ def concurrent_runs_peak(runs: DataFrame, bucket_micros: int = MICROS_PER_MINUTE
             )
         ).alias("e")
     ).select("e.*")
-    instants = (
-        events.withColumn("_bucket", floor_to("t", bucket_micros))
-        .groupBy("_bucket", "t")
-        .agg(F.sum("delta").alias("net"), F.max("candidate").alias("candidate"))
-    )
-    bucket_totals = instants.groupBy("_bucket").agg(F.sum("net").alias("_bucket_net"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_totals.select("_bucket", F.coalesce(F.sum("_bucket_net").over(earlier), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = (
-        instants.join(offsets, "_bucket")
-        .withColumn("concurrent", F.col("_offset") + F.sum("net").over(within))
-        .filter("candidate")
-    )
-    return running.groupBy(calendar_day("t").alias("run_day")).agg(
-        F.max("concurrent").alias("peak_concurrent"),
-        F.min_by("t", F.struct(-F.col("concurrent"), F.col("t"))).alias("peak_at"),
+    instants = events.groupBy("t").agg(F.sum("delta").cast("long").alias("net"), F.max("candidate").alias("candidate"))
+    ranged = instants.repartitionByRange(partitions, "t") if partitions else instants.repartitionByRange("t")
+    segments = ranged.sortWithinPartitions("t").mapInPandas(_day_segments, _DAY_SEGMENT_SCHEMA)
+    earlier = Window.orderBy("seg_first").rowsBetween(Window.unboundedPreceding, -1)
+    valued = segments.withColumn(
+        "value", F.coalesce(F.sum("seg_net").over(earlier), F.lit(0)) + F.col("best")
+    ).filter(F.col("best").isNotNull())
+    return valued.groupBy(F.col("day").alias("run_day")).agg(
+        F.max("value").alias("peak_concurrent"),
+        F.min_by("best_at", F.struct(-F.col("value"), F.col("best_at"))).alias("peak_at"),
     )
 
 
