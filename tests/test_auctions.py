@@ -12,6 +12,7 @@ CASES = [
     ("priced_lots", p.AUCTION_PRICING_SQL, False),
     ("priced_current_lots", p.pricing_sql(lo.LATEST_LOTS_SQL), False),
     ("lot_revision_history", lo.LOT_REVISION_HISTORY_SQL, False),
+    ("lot_intake_by_month", lo.LOT_INTAKE_BY_MONTH_SQL, False),
     ("select_segment", d.SELECT_SEGMENT_SQL, False),
     ("segment_summary", d.SEGMENT_SUMMARY_SQL, False),
     ("segment_by_condition", d.SEGMENT_BY_CONDITION_SQL, True),

@@ -22,6 +22,7 @@ CASES = [
     ("run_timestamp_mismatch", jq.RUN_TIMESTAMP_MISMATCH_SQL, False),
     ("split_run_timestamp", rp.SPLIT_RUN_TIMESTAMP_SQL, False),
     ("label_run_outcome", rp.LABEL_RUN_OUTCOME_SQL, False),
+    ("weekly_duration_trend", jp.WEEKLY_DURATION_TREND_SQL, False),
 ]
 
 

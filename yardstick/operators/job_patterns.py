@@ -311,3 +311,33 @@ SELECT error, count(*) AS failures, count(DISTINCT job_id) AS jobs, min(run_date
        max(run_datetime) AS last_seen
 FROM e WHERE error <> '' GROUP BY error ORDER BY failures DESC, error COLLATE "C" ASC LIMIT 20
 """
+
+
+def weekly_duration_trend(runs: DataFrame) -> DataFrame:
+    """Per (job, Monday-started week): distinct successful runs with a duration, their mean duration,
+    the previous week's mean and the change, to spot jobs that are slowing down."""
+    weekly = (
+        distinct_runs(runs.filter(is_succeeded() & F.col("duration_seconds").isNotNull()),
+                      ["job_id", "run_datetime", "duration_seconds"])
+        .groupBy("job_id", week_start(calendar_day("run_datetime")).alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("successes"), F.avg("duration_seconds").alias("avg_duration"))
+    )
+    previous = weekly.select(
+        "job_id", F.date_add("week_start", 7).alias("week_start"), F.col("avg_duration").alias("prev_avg_duration")
+    )
+    return (
+        weekly.join(previous, ["job_id", "week_start"], "left")
+        .withColumn("duration_change", F.col("avg_duration") - F.col("prev_avg_duration"))
+        .select("job_id", "week_start", "successes", "avg_duration", "prev_avg_duration", "duration_change")
+    )
+
+
+WEEKLY_DURATION_TREND_SQL = f"""
+WITH w AS (
+  SELECT job_id, CAST(date_trunc('week', CAST(run_datetime AS DATE)) AS DATE) AS week_start,
+         count(*) AS successes, avg(duration_seconds) AS avg_duration
+  FROM {DISTINCT_RUNS_SQL} WHERE status = 'Succeeded' AND duration_seconds IS NOT NULL GROUP BY 1, 2)
+SELECT w.job_id, w.week_start, w.successes, w.avg_duration, p.avg_duration AS prev_avg_duration,
+       w.avg_duration - p.avg_duration AS duration_change
+FROM w LEFT JOIN w p ON p.job_id = w.job_id AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""

@@ -4,6 +4,8 @@ The latest version per lot is a ``max_by`` aggregation, which Spark combines par
 partition before shuffling, so a lot revised or re-delivered many times is reduced early.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +56,30 @@ SELECT auction_id, count(*) AS versions, min(received_at) AS first_received_at,
        CAST(arg_max_null(bid_amount, received_at) - arg_min_null(bid_amount, received_at) AS DECIMAL(15,2)) AS bid_change
 FROM v GROUP BY auction_id HAVING count(*) >= 2
 """
+
+
+def lot_intake_by_month(lots: DataFrame) -> DataFrame:
+    """Per calendar month of arrival: lot versions received (copies once), distinct lots, versions
+    that revise a lot already seen earlier, and the total bid of the versions received."""
+    versions = lots.select("auction_id", "received_at", "bid_amount").dropDuplicates(["auction_id", "received_at"])
+    first_seen = versions.groupBy("auction_id").agg(F.min("received_at").alias("_first"))
+    month = F.trunc(F.to_date("received_at"), "month")
+    return (
+        versions.join(first_seen, "auction_id")
+        .groupBy(month.alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.count_distinct("auction_id").alias("lots"),
+            F.count_if(F.col("received_at") > F.col("_first")).alias("revisions"),
+            F.coalesce(F.sum("bid_amount"), F.lit(Decimal("0.00"))).alias("total_bid"),
+        )
+    )
+
+
+LOT_INTAKE_BY_MONTH_SQL = """
+WITH v AS (SELECT DISTINCT ON (auction_id, received_at) auction_id, received_at, bid_amount FROM lots),
+f AS (SELECT auction_id, min(received_at) AS first_at FROM v GROUP BY auction_id)
+SELECT CAST(date_trunc('month', v.received_at) AS DATE) AS month, count(*) AS versions, count(DISTINCT v.auction_id) AS lots,
+       count(*) FILTER (WHERE v.received_at > f.first_at) AS revisions, coalesce(sum(bid_amount), 0) AS total_bid
+FROM v JOIN f ON v.auction_id = f.auction_id GROUP BY 1
+"""

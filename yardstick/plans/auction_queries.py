@@ -125,3 +125,7 @@ def auction_results_validation(spark: SparkSession, tables_dir: str) -> DataFram
 
 def roi_median_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.roi_median_by_type(_results(spark, tables_dir))
+
+
+def lot_intake_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lot_ops.lot_intake_by_month(read_table(spark, tables_dir, "lots"))

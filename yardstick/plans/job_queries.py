@@ -191,3 +191,7 @@ def job_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_dir(spark)
     return modeling.failure_risk_model(_runs(spark, tables_dir))
+
+
+def weekly_duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jp.weekly_duration_trend(_runs(spark, tables_dir))

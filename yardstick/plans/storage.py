@@ -54,12 +54,13 @@ def write_runs_by_date(runs: DataFrame, path: str) -> DataFrame:
     """Store runs partitioned by ``run_date``, replacing only the dates present in ``runs``.
 
     Dynamic partition overwrite makes a rerun, or a rerun after an interrupted write, leave the
-    same table; a null run date is a partition of its own. Returns rows and failures per date
-    written, read back from the table.
+    same table; a null run date is a partition of its own. Rows are range-partitioned by date and
+    run id, so each task writes a contiguous span of dates and a busy date is split across tasks.
+    Returns rows and failures per date written, read back from the table.
     """
     (
         runs.select(*JOB_COLUMNS)
-        .repartition("run_date")
+        .repartitionByRange("run_date", "run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
