@@ -39,3 +39,35 @@ def test_matches_sql(spark, tables_dir, name, sql, ordered):
     df = getattr(q, name)(spark, tables_dir)
     assert_same(df, duck(tables_dir), sql, ordered=ordered)
 
+
+
+def test_pricing_equals_decimal_arithmetic(spark, tables_dir):
+    """Every priced row against Python's exact decimal arithmetic with half-even rounding."""
+    import os
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    import pyarrow.parquet as pq
+
+    def cents(x):
+        return None if x is None else x.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
+
+    base = {r["vehicle_type"]: r["base_value"] for r in pq.read_table(os.path.join(tables_dir, "vehicle_catalog.parquet")).to_pylist()}
+    factor = {r["condition"]: r["factor"] for r in pq.read_table(os.path.join(tables_dir, "condition_factors.parquet")).to_pylist()}
+    want = []
+    for r in pq.read_table(os.path.join(tables_dir, "lots.parquet")).to_pylist():
+        bid, tr, rc = r["bid_amount"], r["transport_cost"], r["recon_cost"]
+        mv = base[r["vehicle_type"]] * factor[r["condition"]] if r["vehicle_type"] in base and r["condition"] in factor else None
+        tax = bid * Decimal("0.065") if bid is not None else None
+        fees = bid * Decimal("0.06") if bid is not None else None
+        total = bid + tax + fees + tr + rc if None not in (bid, tr, rc) else None
+        profit = mv - total if None not in (mv, total) else None
+        if profit is None or total is None:
+            roi = None
+        elif total > 0:
+            roi = cents(Decimal(100) * profit / total)
+        else:
+            roi = Decimal("0.00")
+        want.append((r["auction_id"], cents(mv), cents(tax), cents(fees), cents(total), cents(profit), roi, r["received_at"]))
+    got = [(r.auction_id, r.market_value, r.ga_sales_tax, r.auction_fees, r.total_cost, r.profit, r.roi_percent, r.received_at)
+           for r in q.priced_lots(spark, tables_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
