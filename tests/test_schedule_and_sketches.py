@@ -17,7 +17,7 @@ def test_schedule_adherence_matches_sql(spark, tables_dir):
     assert_same(q.schedule_adherence(spark, tables_dir), duck(tables_dir), sched.SCHEDULE_ADHERENCE_SQL)
 
 
-def test_reference_shaped_catalog_expands_to_868_slots(spark):
+def test_four_category_catalog_expands_to_868_slots(spark):
     jobs = spark.createDataFrame(
         [(i, f"job{i}", c) for i, c in enumerate(["Maintenance"] * 4 + ["ETL"] * 2 + ["Health", "Optimization"], 1)],
         "job_id long, job_name string, category string",
