@@ -10,7 +10,7 @@ CASES = [
     ("market_valuation", p.MARKET_VALUATION_SQL, False),
     ("acquisition_costs", p.ACQUISITION_COSTS_SQL, False),
     ("priced_lots", p.AUCTION_PRICING_SQL, False),
-    ("priced_current_lots", p.pricing_sql(lo.LATEST_LOTS_SQL), False),
+    ("priced_current_lots", p.PRICED_CURRENT_LOTS_SQL, False),
     ("lot_revision_history", lo.LOT_REVISION_HISTORY_SQL, False),
     ("lot_intake_by_month", lo.LOT_INTAKE_BY_MONTH_SQL, False),
     ("select_segment", d.SELECT_SEGMENT_SQL, False),

@@ -12,6 +12,7 @@ from pyspark.sql.types import DecimalType
 
 from yardstick.functions.joins import join_dimension
 from yardstick.functions.rounding import half_even_ratio, to_money
+from yardstick.operators.lots import LATEST_LOTS_SQL
 
 # Georgia sales tax and auction fee rates, both charged on the winning bid.
 TAX_RATE = Decimal("0.065")
@@ -144,3 +145,4 @@ FROM u
 
 
 AUCTION_PRICING_SQL = pricing_sql("lots")
+PRICED_CURRENT_LOTS_SQL = pricing_sql(LATEST_LOTS_SQL)
