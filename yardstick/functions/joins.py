@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Dimensions with at most this many rows are broadcast; larger ones fall back to a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def dimension_rows(dim: DataFrame) -> int:

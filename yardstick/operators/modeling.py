@@ -54,7 +54,11 @@ def job_profile_clusters(runs: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     run until assignments no longer change (a fixed point of Lloyd's iteration)."""
     feats = standardize(job_behaviour(runs), ["mean_log_duration", "failure_rate"])
     vectors = VectorAssembler(inputCols=["z_mean_log_duration", "z_failure_rate"], outputCol="features").transform(feats)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||", featuresCol="features").fit(vectors)
+    # An initialisation can leave a cluster empty; another seed is tried before giving up.
+    for attempt in range(5):
+        model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vectors)
+        if min(model.summary.clusterSizes) > 0 and len(model.summary.clusterSizes) == k:
+            break
     return model.transform(vectors).select(
         "job_id", "mean_log_duration", "failure_rate", F.col("prediction").cast("int").alias("cluster")
     )
