@@ -243,3 +243,10 @@ def test_lookups_are_broadcast(spark):
     df = lots(spark, [(1, "Model X", "Good", D("1"), D("1"), D("1"))])
     text = pricing.price_lots(df, catalog, factors)._jdf.queryExecution().executedPlan().toString()
     assert text.count("BroadcastHashJoin") == 2
+
+
+def test_chronological_runs(spark):
+    rows = [("a", "Failed", 1, 0, datetime(2024, 1, d)) for d in (3, 1, 2)]
+    df = runs(spark, rows)
+    assert [r.run_datetime.day for r in jr.chronological_runs(df).collect()] == [1, 2, 3]
+    assert [r.run_datetime.day for r in jr.chronological_runs(df, k=2).collect()] == [1, 2]

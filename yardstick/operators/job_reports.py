@@ -140,9 +140,14 @@ FROM job_runs
 """
 
 
+def runs_with_status(runs: DataFrame, status: str = FAILED) -> DataFrame:
+    """Rows whose status equals ``status`` exactly (case and white space count); a null status never matches."""
+    return runs.filter(is_status(status))
+
+
 def failed_runs(runs: DataFrame, status: str = FAILED) -> DataFrame:
     """Rows whose status equals ``status`` exactly; a null status never matches."""
-    return runs.filter(is_status(status))
+    return runs_with_status(runs, status)
 
 
 FAILED_RUNS_SQL = f"SELECT {_COLS} FROM job_runs WHERE status = 'Failed'"
@@ -342,6 +347,11 @@ def runs_in_time_order(runs: DataFrame) -> DataFrame:
     return runs.select(*JOB_COLUMNS).orderBy("run_datetime", "job_id", "run_id")
 
 
+def chronological_runs(runs: DataFrame, k: int | None = None) -> DataFrame:
+    """Runs in start-time order (then job id and run id); only the first ``k`` when ``k`` is given."""
+    return runs_in_time_order(runs) if k is None else earliest_runs(runs, k)
+
+
 RUNS_IN_TIME_ORDER_SQL = f"SELECT {_COLS} FROM job_runs ORDER BY run_datetime, job_id, run_id"
 
 
