@@ -250,3 +250,14 @@ def test_chronological_runs(spark):
     df = runs(spark, rows)
     assert [r.run_datetime.day for r in jr.chronological_runs(df).collect()] == [1, 2, 3]
     assert [r.run_datetime.day for r in jr.chronological_runs(df, k=2).collect()] == [1, 2]
+
+
+def test_dimension_beyond_the_limit_is_not_broadcast(spark):
+    from yardstick.functions.joins import join_dimension
+
+    fact = spark.createDataFrame([(1, "a")], "k long, v string")
+    dim = spark.createDataFrame([(1, "x"), (2, "y")], "k long, w string")
+    small = join_dimension(fact, dim, "k")._jdf.queryExecution().analyzed().toString()
+    large = join_dimension(fact, dim, "k", row_limit=1)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in small.lower()
+    assert "broadcast" not in large.lower()
