@@ -174,13 +174,14 @@ def test_history_csv_reader_cuts_toward_zero(spark):
         "run_date,run_time,run_datetime,job_id,job_name,category,status,duration_seconds,retries,message\n"
         '2024-01-01,10:00:00,2024-01-01 10:00:00.123456,1,"a, b",ETL,Failed,12,1.0,x\n'
         "2024-01-01,10:00:00,2024-01-01 10:00:00,1,a,ETL,Failed,12.7,0,x\n"
-        "2024-01-01,10:00:00,2024-01-01 10:00:00,1,a,ETL,Failed,x,,x\n"
+        "2024-01-01,10:00:00,2024-01-01T10:00:00.5,1,a,ETL,Failed,x,,x\n"
     )
     spark.sparkContext.parallelize([text], 1).saveAsTextFile(out)
     got = csv_io.read_job_runs(spark, out).collect()
     assert [r.duration_seconds for r in got] == [12, 12, None]
     assert got[0].job_name == "a, b" and got[0].retries == 1
     assert got[0].run_datetime == datetime(2024, 1, 1, 10, 0, 0, 123456)
+    assert got[2].run_datetime == datetime(2024, 1, 1, 10, 0, 0, 500000)
 
 
 def test_auction_csv_round_trip(spark):

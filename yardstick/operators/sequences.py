@@ -70,9 +70,8 @@ def _flat(s: dict) -> dict:
     out = {"job_id": s["job_id"], "n": s["n"], "lead": s["lead"], "trail": s["trail"], "best_len": s["best_len"]}
     for key in ("first", "lead_end", "trail_start", "best_start", "best_end"):
         pos = s[key]
-        prefix = "first" if key == "first" else key
-        out[f"{prefix}_ts"] = pos[0] if pos else pd.NaT
-        out[f"{prefix}_id"] = pos[1] if pos else None
+        out[f"{key}_ts"] = pos[0] if pos else pd.NaT
+        out[f"{key}_id"] = pos[1] if pos else None
     return out
 
 

@@ -5,7 +5,7 @@ Both readers use a fixed schema and never infer one. Values that do not parse be
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from yardstick import schemas
 
@@ -40,8 +40,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, options: dict |
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
-def _with_double(schema: StructType, names: set[str]) -> StructType:
-    return StructType([StructField(f.name, DoubleType(), True) if f.name in names else f for f in schema.fields])
+def _with_types(schema: StructType, types: dict) -> StructType:
+    return StructType([StructField(f.name, types[f.name], True) if f.name in types else f for f in schema.fields])
 
 
 _HISTORY_FILE = StructType([f for f in schemas.JOB_RUNS.fields if f.name in schemas.HISTORY_COLUMNS])
@@ -67,11 +67,16 @@ def normalize_job_runs(raw: DataFrame) -> DataFrame:
 
 
 def read_job_runs(spark: SparkSession, path: str) -> DataFrame:
-    """Scan exported job-history CSV into the ten history columns (durations and retries read as doubles)."""
+    """Scan exported job-history CSV into the ten history columns.
+
+    Dates and timestamps are read as text and durations and retries as doubles, then typed by
+    :func:`normalize_job_runs`, so any fraction of a second and a ``T`` separator are accepted.
+    """
+    text_and_numbers = {"run_date": StringType(), "run_datetime": StringType(),
+                        "duration_seconds": DoubleType(), "retries": DoubleType()}
     raw = (
-        spark.read.schema(_with_double(_HISTORY_FILE, {"duration_seconds", "retries"}))
-        .options(header="true", enforceSchema="false", mode="PERMISSIVE", escape='"', multiLine="true",
-                 timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        spark.read.schema(_with_types(_HISTORY_FILE, text_and_numbers))
+        .options(header="true", enforceSchema="false", mode="PERMISSIVE", escape='"', multiLine="true")
         .csv(path)
     )
     return normalize_job_runs(raw)
