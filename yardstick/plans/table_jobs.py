@@ -4,6 +4,8 @@ Output goes to a fresh folder below the session's shared folder (``spark.checkpo
 concurrent or repeated runs never overwrite each other's tables.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yardstick.operators import lots as lot_ops
@@ -15,6 +17,9 @@ from yardstick.sources.history import history_file_summary as summarize_files
 from yardstick.sources.tables import read_table
 
 
+LOG = logging.getLogger(__name__)
+
+
 def dedup_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "dedup_job_runs")
     return storage.write_dedup_runs(read_table(spark, tables_dir, "job_runs"), f"{out}/runs")
@@ -43,6 +48,7 @@ def history_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def job_history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "job_history_ingest")
     result = storage.ingest_history(read_table(spark, tables_dir, "history_lines"), f"{out}/runs", f"{out}/quarantine")
+    LOG.info("history ingest into %s: %d lines quarantined", out, result.quarantined_lines)
     return result.runs
 
 
