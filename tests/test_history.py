@@ -129,3 +129,15 @@ def test_summary_and_ingest_match_sql(spark, tables_dir):
     assert_same(history.history_file_summary(lines), duck(tables_dir), history.HISTORY_FILE_SUMMARY_SQL)
     typed, _ = history.parse_history(lines)
     assert_same(typed, duck(tables_dir), history.JOB_HISTORY_INGEST_SQL)
+
+
+def test_one_pass_ingest_equals_parse(spark, tables_dir):
+    from yardstick.plans import storage
+    from yardstick.plans.workspace import new_output_dir
+
+    lines = read_table(spark, tables_dir, "history_lines")
+    typed, quarantined = history.parse_history(lines)
+    result = storage.ingest_history(lines, new_output_dir(spark, "test-ingest"))
+    assert result.runs.exceptAll(typed).count() == 0 and typed.exceptAll(result.runs).count() == 0
+    assert result.quarantined_lines == quarantined.count()
+    assert result.quarantined.exceptAll(quarantined).count() == 0

@@ -18,7 +18,7 @@ from yardstick.functions.status import count_where, is_failed
 from yardstick.operators import job_quality, lots as lot_ops
 from yardstick.operators.job_reports import JOB_COLUMNS
 from yardstick.sources import csv as csv_io
-from yardstick.sources.history import parse_history
+from yardstick.sources.history import parsed_lines
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -82,12 +82,18 @@ class IngestResult:
     quarantined_lines: int
 
 
-def ingest_history(lines: DataFrame, runs_path: str, quarantine_path: str) -> IngestResult:
-    """Parse history lines into typed runs and quarantine malformed lines, writing both tables."""
-    typed, quarantined = parse_history(lines)
-    stored_runs = write_table(typed, runs_path)
-    stored_bad = write_table(quarantined, quarantine_path)
-    return IngestResult(stored_runs, stored_bad, stored_bad.count())
+def ingest_history(lines: DataFrame, table_path: str) -> IngestResult:
+    """Parse history lines into typed runs and quarantine malformed lines in one pass over the lines.
+
+    Both go into one table partitioned by ``kind``: ``kind=data`` is the typed runs table and
+    ``kind=malformed`` the quarantine (file name, line number and text).
+    """
+    parsed_lines(lines).write.mode("overwrite").partitionBy("kind").parquet(table_path)
+    spark = lines.sparkSession
+    stored = spark.read.parquet(table_path)
+    runs = stored.filter(F.col("kind") == "data").select(*[f.name for f in schemas.TYPED_HISTORY.fields])
+    quarantined = stored.filter(F.col("kind") == "malformed").select("file_name", "line_no", "text")
+    return IngestResult(runs, quarantined, quarantined.count())
 
 
 def merge_new_runs(history_path: str, batch: DataFrame, batch_day: date, table_exists: bool) -> None:

@@ -47,7 +47,7 @@ def history_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def job_history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "job_history_ingest")
-    result = storage.ingest_history(read_table(spark, tables_dir, "history_lines"), f"{out}/runs", f"{out}/quarantine")
+    result = storage.ingest_history(read_table(spark, tables_dir, "history_lines"), f"{out}/history")
     LOG.info("history ingest into %s: %d lines quarantined", out, result.quarantined_lines)
     return result.runs
 

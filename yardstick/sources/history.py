@@ -59,34 +59,47 @@ def _parsed(value: Column, pattern: str, convert) -> Column:
     return F.when(text.rlike(pattern), convert(text))
 
 
-def parse_history(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed runs with file_name and line_no, quarantined lines with file_name, line_no and text)."""
-    kinds = classify_lines(lines)
-    data = kinds.filter(F.col("kind") == "data")
+def _typed_values() -> dict[str, Column]:
+    """The ten typed fields of a data line, by column name."""
     values = dict(zip(HISTORY_COLUMNS, field_values(F.col("line"), len(HISTORY_COLUMNS))))
 
     def number(v):
         return F.when(F.trim(v).rlike(_DECIMAL), F.trim(v).try_cast("decimal(38,18)").try_cast("int"))
 
-    typed = data.select(
-        "file_name",
-        "line_no",
-        _parsed(values["run_date"], _DATE, lambda t: F.try_to_date(t, "yyyy-MM-dd")).alias("run_date"),
-        values["run_time"].alias("run_time"),
-        _parsed(values["run_datetime"], _DATETIME,
-                lambda t: F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz")).alias("run_datetime"),
-        _parsed(values["job_id"], _WHOLE, lambda t: t.try_cast("bigint")).alias("job_id"),
-        values["job_name"].alias("job_name"),
-        values["category"].alias("category"),
-        values["status"].alias("status"),
-        number(values["duration_seconds"]).alias("duration_seconds"),
-        number(values["retries"]).alias("retries"),
-        values["message"].alias("message"),
+    return {
+        "run_date": _parsed(values["run_date"], _DATE, lambda t: F.try_to_date(t, "yyyy-MM-dd")),
+        "run_time": values["run_time"],
+        "run_datetime": _parsed(values["run_datetime"], _DATETIME,
+                                lambda t: F.regexp_replace(t, "T", " ").try_cast("timestamp_ntz")),
+        "job_id": _parsed(values["job_id"], _WHOLE, lambda t: t.try_cast("bigint")),
+        "job_name": values["job_name"],
+        "category": values["category"],
+        "status": values["status"],
+        "duration_seconds": number(values["duration_seconds"]),
+        "retries": number(values["retries"]),
+        "message": values["message"],
+    }
+
+
+def parse_history(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed runs with file_name and line_no, quarantined lines with file_name, line_no and text)."""
+    kinds = classify_lines(lines)
+    typed = kinds.filter(F.col("kind") == "data").select(
+        "file_name", "line_no", *[c.alias(name) for name, c in _typed_values().items()]
     )
     quarantined = kinds.filter(F.col("kind") == "malformed").select("file_name", "line_no", F.col("line").alias("text"))
     return typed, quarantined
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Data and malformed lines in one frame, with ``kind``: typed fields for data lines, the raw
+    ``text`` for malformed ones. Writing it partitioned by ``kind`` stores both outputs in one pass."""
+    kinds = classify_lines(lines).filter(F.col("kind").isin("data", "malformed"))
+    is_data = F.col("kind") == "data"
+    typed = [F.when(is_data, c).alias(name) for name, c in _typed_values().items()]
+    return kinds.select("file_name", "line_no", *typed, F.when(~is_data, F.col("line")).alias("text"), "kind")
+
+
 # The same rules in DuckDB, whose RE2 engine is linear without possessive quantifiers.
 _F = '[^,"]*(?:"[^"]*"[^,"]*)*'
 _F_LAST = _F + '(?:"[^"]*)?'
