@@ -19,9 +19,11 @@ def test_dedup_matches_sql(spark, tables_dir):
 def test_quarantine_matches_sql_and_partitions_input(spark, tables_dir):
     runs = read_table(spark, tables_dir, "job_runs")
     out = new_output_dir(spark, "test-quarantine")
-    result = storage.write_quarantine(runs, f"{out}/clean", f"{out}/q")
+    result = storage.write_quarantine(runs, f"{out}/checked")
     assert result.clean.count() + result.quarantined.count() == runs.count()
     assert_same(result.quarantined, duck(tables_dir), jq.QUARANTINE_BAD_RUNS_SQL)
+    clean, _ = jq.split_quarantine(runs)
+    assert result.clean.exceptAll(clean).count() == 0 and clean.exceptAll(result.clean).count() == 0
 
 
 def test_export_csv_round_trip(spark, tables_dir):

@@ -38,10 +38,20 @@ class QuarantineResult:
     quarantined: DataFrame
 
 
-def write_quarantine(runs: DataFrame, clean_path: str, quarantine_path: str) -> QuarantineResult:
-    """Write clean runs and quarantined runs (with their reasons); together they hold every input row."""
-    clean, quarantined = job_quality.split_quarantine(runs)
-    return QuarantineResult(write_table(clean, clean_path), write_table(quarantined, quarantine_path))
+def write_quarantine(runs: DataFrame, table_path: str) -> QuarantineResult:
+    """Check every run once and write all of them to one table partitioned by ``quarantined``.
+
+    ``quarantined=false`` is the clean runs table (the twelve columns unchanged) and
+    ``quarantined=true`` the quarantine, which keeps the full rows with their sorted reasons.
+    Together they hold every input row exactly once.
+    """
+    tagged = job_quality.quality_reasons(runs.select(*JOB_COLUMNS)).withColumn("quarantined", F.size("reasons") > 0)
+    tagged.write.mode("overwrite").partitionBy("quarantined").parquet(table_path)
+    stored = runs.sparkSession.read.parquet(table_path)
+    flag = F.col("quarantined").cast("boolean")
+    clean = stored.filter(~flag).select(*JOB_COLUMNS)
+    quarantined = stored.filter(flag).select("run_id", "ingested_at", "reasons")
+    return QuarantineResult(clean, quarantined)
 
 
 def export_runs_csv(runs: DataFrame, path: str) -> DataFrame:

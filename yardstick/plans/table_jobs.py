@@ -27,7 +27,7 @@ def dedup_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "quarantine_bad_runs")
-    result = storage.write_quarantine(read_table(spark, tables_dir, "job_runs"), f"{out}/clean", f"{out}/quarantine")
+    result = storage.write_quarantine(read_table(spark, tables_dir, "job_runs"), f"{out}/checked_runs")
     return result.quarantined
 
 
