@@ -170,6 +170,7 @@ def test_segments(spark):
 
 def test_history_csv_reader_cuts_toward_zero(spark):
     out = new_output_dir(spark, "test-csvread")
+    # made-up history file for the test, with bad duration and retry values on purpose
     text = (
         "run_date,run_time,run_datetime,job_id,job_name,category,status,duration_seconds,retries,message\n"
         '2024-01-01,10:00:00,2024-01-01 10:00:00.123456,1,"a, b",ETL,Failed,12,1.0,x\n'

@@ -29,6 +29,7 @@ def test_half_even_ratio_matches_decimal(spark):
 
 def test_field_split_matches_direct_reading(spark):
     rng = random.Random(5)
+    # random made-up lines, often with unbalanced quotes on purpose
     alphabet = ['a', 'b', ',', '"', ' ', 'x']
     lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(3000)]
     n = 3
