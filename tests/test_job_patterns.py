@@ -23,6 +23,7 @@ CASES = [
     ("split_run_timestamp", rp.SPLIT_RUN_TIMESTAMP_SQL, False),
     ("label_run_outcome", rp.LABEL_RUN_OUTCOME_SQL, False),
     ("weekly_duration_trend", jp.WEEKLY_DURATION_TREND_SQL, False),
+    ("redelivery_by_day", jq.REDELIVERY_BY_DAY_SQL, False),
 ]
 
 

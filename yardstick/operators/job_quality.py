@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardstick.functions.clock import MICROS_PER_SECOND, calendar_day, micros_between, plus_seconds, time_text
@@ -147,3 +147,34 @@ WITH r AS (SELECT run_id, ingested_at,
   FROM job_runs)
 SELECT run_id, ingested_at, reasons FROM r WHERE len(reasons) > 0
 """
+
+
+def redelivery_by_day(runs: DataFrame) -> DataFrame:
+    """Per calendar day of arrival: records received, runs delivered for the first time, and
+    repeat deliveries (copies of runs already delivered that day or earlier).
+
+    Copies are first counted per (run, day), which collapses a heavily repeated run before the
+    shuffle; the window then spans only the distinct arrival days of one run.
+    """
+    per_run_day = runs.groupBy("run_id", calendar_day("ingested_at").alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("_records")
+    )
+    first_day = F.min("arrival_day").over(Window.partitionBy("run_id"))
+    return (
+        per_run_day.withColumn("_first", first_day)
+        .groupBy("arrival_day")
+        .agg(
+            F.sum("_records").alias("records"),
+            F.count_if(F.col("arrival_day") == F.col("_first")).alias("new_runs"),
+        )
+        .withColumn("repeat_records", F.col("records") - F.col("new_runs"))
+    )
+
+
+REDELIVERY_BY_DAY_SQL = """
+WITH f AS (SELECT run_id, min(CAST(ingested_at AS DATE)) AS first_day FROM job_runs GROUP BY run_id)
+SELECT CAST(r.ingested_at AS DATE) AS arrival_day, count(*) AS records,
+       count(DISTINCT r.run_id) FILTER (WHERE CAST(r.ingested_at AS DATE) = f.first_day) AS new_runs,
+       count(*) - count(DISTINCT r.run_id) FILTER (WHERE CAST(r.ingested_at AS DATE) = f.first_day) AS repeat_records
+FROM job_runs r JOIN f ON r.run_id = f.run_id GROUP BY 1
+"""

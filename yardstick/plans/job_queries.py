@@ -195,3 +195,7 @@ def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jp.weekly_duration_trend(_runs(spark, tables_dir))
+
+
+def redelivery_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jq.redelivery_by_day(_runs(spark, tables_dir))
