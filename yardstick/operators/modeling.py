@@ -97,11 +97,12 @@ def failure_risk_model(runs: DataFrame, cutoff: datetime = RISK_CUTOFF, reg: flo
     Keys seen only after the cutoff fall into an unseen-key bucket, so every scored run gets a
     probability. The session needs a checkpoint folder (``spark.checkpoint.dir``).
     """
-    data = risk_features(runs)
     keys = ["job_key", "category_key", "hour_key", "weekday_key"]
+    before = F.col("run_datetime") < F.lit(cutoff)
+    # Copies share their start time, so the split comes before de-duplication and reaches the scan.
     # The weighted table is small; checkpointing it once keeps every fitting pass from re-reading the runs.
-    train = _outcome_weights(data.filter(F.col("run_datetime") < F.lit(cutoff)), keys).checkpoint()
-    score = data.filter(F.col("run_datetime") >= F.lit(cutoff))
+    train = _outcome_weights(risk_features(runs.filter(before)), keys).checkpoint()
+    score = risk_features(runs.filter(~before))
     stages = [StringIndexer(inputCols=keys, outputCols=[f"{c}_i" for c in keys], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in keys], outputCols=[f"{c}_v" for c in keys], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in keys], outputCol="features"))
