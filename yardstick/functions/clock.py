@@ -31,12 +31,17 @@ def hour_of_day(ts) -> Column:
 
 
 def micros_between(start, end) -> Column:
-    """Exact microseconds from ``start`` to ``end`` (negative if ``end`` is earlier)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Exact microseconds from ``start`` to ``end`` (negative if ``end`` is earlier).
+
+    Computed from the day-time interval of the subtraction, which is plain wall-clock arithmetic;
+    ``timestamp_diff`` would move a time inside a daylight-saving gap of the session zone.
+    """
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(38,6)")
+    return (seconds * F.lit(MICROS_PER_SECOND)).cast("long")
 
 
 def epoch_micros(ts) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts))
+    return micros_between(F.expr(_EPOCH), ts)
 
 
 def floor_to(ts, unit_micros: int) -> Column:
