@@ -98,7 +98,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, cycle: tuple[
 
 def repeated_texts(mixed: DataFrame) -> DataFrame:
     """The rows of a mix: each document as often as it is taken whole, then its first words if a part is taken too."""
-    part = F.regexp_extract("text", F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), (F.col("taken") % F.col("size")).cast("string"), F.lit("}")), 0)
+    leading = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), (F.col("taken") % F.col("size")).cast("string"), F.lit("}+"))
+    part = F.call_function("regexp_extract", F.col("text"), leading, F.lit(0))
     return mixed.where("taken > 0").withColumn("text", F.explode(F.concat(
         F.array_repeat("text", (F.col("taken") / F.col("size")).cast("int")),
         F.when(F.col("taken") % F.col("size") > 0, F.array(part)).otherwise(F.array().cast("array<string>")))))
