@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardstick.llm.components import connected_components
@@ -18,6 +18,9 @@ BAND_VALUES = 4
 #: Linked are documents whose sets share at least so many hundredths of their union.
 PERCENT = 75
 STEP = 4096
+SKETCH_BITS = 512
+#: How many of a bucket's nodes all others are compared with at first.
+HUBS = 6
 
 
 def super_minhash(elements: np.ndarray, values: int = BANDS * BAND_VALUES) -> np.ndarray:
@@ -60,18 +63,37 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` bits, whether an odd number of shingles falls on it.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _possible(a: str, b: str) -> Column:
+    """Whether two sets may be similar enough, by their sizes and sketches; never false for sets that are."""
+    size_a, size_b = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    both = size_a + size_b
+    differ = both - 2 * F.ceil(both * PERCENT / (100 + PERCENT) - 1e-9)
+    apart = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return (F.abs(size_a - size_b) <= differ) & (apart <= differ)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, prints, bands = [], [], []
+        sizes, prints, bands, sketches = [], [], [], []
         for text in batch.column("text"):
             shingles = shingle_set(text.as_py())
             sizes.append(len(shingles))
             prints.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
             bands.append(band_keys(super_minhash(shingles)) if len(shingles) else None)
+            sketches.append(parity_sketch(shingles))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()),
-             pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "text_hash", "n_shingles", "print", "bands"])
+             pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+            ["doc_id", "text_hash", "n_shingles", "print", "bands", "sketch"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,36 +114,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Returns a row per document: doc_id, text_hash (xxhash64 of its text), n_shingles, group (a number per connected group,
     null without words) and component_id, the group's smallest doc_id. Documents with equal sets are one node from the
-    start, so copies cost nothing further. In each band's bucket every node is checked against the smallest one. Where
-    the nodes of a bucket still lie in several groups, all pairs between these are checked too, so that no link that a band
-    shows is missed. Every link is confirmed on whole texts. A null text counts as empty; documents without words are
+    start, so copies cost nothing further. In each band's bucket every node is checked against the ``HUBS`` smallest
+    ones. Where the nodes of a bucket still lie in several groups, all pairs between these that sizes and sketches allow are
+    checked too, so that no link that a band shows is missed. Every link is confirmed on whole texts. A null text counts as empty; documents without words are
     linked with nothing. Of repeated ids each row is a document; a group whose ids are all null has a null component_id.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = settle(docs.mapInArrow(
-        _signed, f"doc_id {kind}, text_hash long, n_shingles long, print binary, bands array<long>"), "signatures")
+        _signed, f"doc_id {kind}, text_hash long, n_shingles long, print binary, bands array<long>, sketch array<long>"),
+        "signatures")
     sets = settle(
         signed.where("print is not null").groupBy("print")
-        .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("text_hash", "doc_id")).alias("sample"), F.any_value("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("first_id"), F.min(F.struct("text_hash", "doc_id")).alias("sample"), F.any_value("bands").alias("bands"),
+             F.any_value("sketch").alias("sketch"), F.any_value("n_shingles").alias("n_shingles"))
         .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
     in_bands = sets.select("node", F.explode("bands").alias("band"))
-    shared = in_bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
-    buckets = settle(in_bands.join(shared.select("band", "a"), "band"), "buckets")
+    shared = in_bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = settle(in_bands.join(shared.select("band"), "band").join(sets.select("node", "n_shingles", "sketch"), "node"), "buckets")
+    order = F.row_number().over(Window.partitionBy("band").orderBy("node"))
+    hubs = buckets.withColumn("order", order).where(F.col("order") <= HUBS)
 
     texts = settle(_texts(docs, sets.join(buckets.select("node").distinct(), "node")), "texts")
-    links = settle(_links(buckets.where("a < node").select("a", F.col("node").alias("b")).distinct(), texts), "links")
+    near = (buckets.alias("b").join(hubs.alias("a"), (F.col("a.band") == F.col("b.band")) & (F.col("a.node") < F.col("b.node")) & _possible("a", "b"))
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    near = settle(near, "pairs")
+    links = settle(_links(near, texts), "links")
     groups = connected_components(links)
-    members = settle(buckets.select("band", "node").join(groups, "node", "left")
-                     .select("band", "node", F.coalesce("root", "node").alias("root")), "buckets")
+    members = settle(buckets.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets")
     split = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     members = members.join(split.select("band"), "band")
-    roots = members.select("band", "root").distinct()
-    across = (roots.join(roots.withColumnRenamed("root", "other"), "band").where("root < other")
-              .join(members.withColumnRenamed("node", "a"), ["band", "root"])
-              .join(members.toDF("band", "b", "other"), ["band", "other"])
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-              .join(links, ["a", "b"], "left_anti"))
+    across = (members.alias("a").join(members.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.root") < F.col("b.root")) & _possible("a", "b"))
+              .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+              .join(near, ["a", "b"], "left_anti"))
     more = settle(_links(across, texts), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
