@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardstick.llm.settled import settle
@@ -101,15 +101,56 @@ def line_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                                       "sketch_1 long, sketch_2 long, prefix array<long>")
 
 
-def _possible(x: str, y: str) -> Column:
-    """Whether two sets that meet in a prefix word may be similar: by size, by the words left after it, and by sketch."""
-    size_x, size_y = F.col(f"{x}.size"), F.col(f"{y}.size")
-    both = size_x + size_y
-    differ = both - 2 * F.ceil(both * SIMILARITY / (1 + SIMILARITY) - 1e-9)
-    left = F.least(size_x - F.col(f"{x}.at"), size_y - F.col(f"{y}.at"))
-    apart = F.bit_count(F.col(f"{x}.sketch_1").bitwiseXOR(F.col(f"{y}.sketch_1"))) + F.bit_count(
-        F.col(f"{x}.sketch_2").bitwiseXOR(F.col(f"{y}.sketch_2")))
-    return (F.col(f"{y}.first") < F.col(f"{x}.first")) & (both - 2 * left <= differ) & (apart <= differ)
+def _meetings(word: np.ndarray, at: np.ndarray, size: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of later and earlier entries of one word whose sets may be similar, for entries in the order of their words.
+
+    Two sets that meet in a prefix word can be too far apart by size, by the words that are left after it, or by sketch.
+    """
+    later, back = np.arange(len(word)), 1
+    while len(later := later[later >= back]) and len(later := later[word[later] == word[later - back]]):
+        earlier = later - back
+        both = size[later] + size[earlier]
+        differ = both - 2 * np.ceil(both * SIMILARITY / (1 + SIMILARITY) - 1e-9)
+        left = np.minimum(size[later] - at[later], size[earlier] - at[earlier])
+        apart = np.bitwise_count(sketches[later] ^ sketches[earlier]).sum(axis=1)
+        near = (both - 2 * left <= differ) & (apart <= differ)
+        yield later[near], earlier[near]
+        back += 1
+
+
+def _candidates(entries: DataFrame) -> DataFrame:
+    """Pairs (x, y) of nodes that may be similar, y being earlier.
+
+    Of an ``open`` entry all such pairs come back; of any other one, that with the earliest y in each list.
+    """
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in _with_end(batches):
+            table = pa.Table.from_batches([x for x in (rest, batch) if x is not None]).combine_chunks() if batch or rest else None
+            if not table:
+                return
+            word, node, at, size = (table[name].to_numpy() for name in ("word", "node", "at", "size"))
+            whole = len(word) if batch is None else int(np.searchsorted(word, word[-1]))
+            rest = table.slice(whole).to_batches()[0] if whole < len(word) else None
+            sketches = np.stack([table["sketch_1"].to_numpy(), table["sketch_2"].to_numpy()], axis=1)[:whole].view(np.uint64)
+            every = table["open"].to_numpy()[:whole]
+            earliest, found = np.full(whole, -1), []
+            for later, earlier in _meetings(word[:whole], at[:whole], size[:whole], sketches):
+                earliest[later] = earlier
+                if len(all_of := np.flatnonzero(every[later])):
+                    found.append((later[all_of], earlier[all_of]))
+            one = np.flatnonzero((earliest >= 0) & ~every)
+            found.append((one, earliest[one]))
+            for x, y in found:
+                yield pa.RecordBatch.from_arrays([pa.array(node[x]), pa.array(node[y])], ["x", "y"])
+
+    return entries.repartition("word").sortWithinPartitions("word", "node").mapInArrow(compared, "x long, y long")
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from (batch for batch in batches if batch.num_rows)
+    yield None
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,29 +186,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         lines.groupBy("print_1", "print_2", "size")
         .agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first"), F.any_value("sketch_1").alias("sketch_1"),
              F.any_value("sketch_2").alias("sketch_2"), F.any_value("prefix").alias("prefix"))
+        .repartitionByRange("first").sortWithinPartitions("first")
         .withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
-    entries = firsts.select(F.posexplode("prefix").alias("at", "word"), F.struct("first", "node").alias("line"), "size", "sketch_1", "sketch_2")
-    entries = entries.select("word", F.struct("line.first", "line.node", "at", "size", "sketch_1", "sketch_2").alias("x"))
-    heads = entries.groupBy("word").agg(F.min("x").alias("y"), F.count("*").alias("n")).where("n > 1").drop("n")
-    lists = settle(entries.join(heads, "word"), "word-lists")
-
-    with_head = lists.where(_possible("x", "y")).groupBy("x.node").agg(F.min("y.node").alias("y")).toDF("x", "y")
-    others = lists.select("word", F.col("x").alias("y"))
-
-    def with_all(nodes: DataFrame, how: str) -> DataFrame:
-        open_lines = lists.where("x.node <> y.node").drop("y").withColumn("node", F.col("x.node")).join(nodes.toDF("node"), "node", how)
-        return (open_lines.join(others, "word").where(_possible("x", "y"))
-                .select(F.col("x.node").alias("x"), F.col("y.node").alias("y")).distinct())
-
-    with_head = settle(with_head, "line-pairs")
-    pairs = settle(with_head.union(with_all(with_head.select("x"), "left_anti")), "line-pairs")
+    entries = firsts.select(F.posexplode("prefix").alias("at", "word"), "node", "size", "sketch_1", "sketch_2")
+    pairs = settle(_candidates(entries.withColumn("open", F.lit(False))).groupBy("x").agg(F.min("y").alias("y")), "line-pairs")
     places = firsts.select("node", "first")
     checked = settle(_checked(pairs, places, docs), "checked-lines")
-    repeated = checked.where("similar").select("x").distinct()
-    rest = checked.select("x").distinct().join(repeated, "x", "left_anti")
-    rest = settle(with_all(rest, "left_semi").join(checked.select("x", "y"), ["x", "y"], "left_anti"), "line-pairs")
-    if not rest.isEmpty():
-        repeated = repeated.union(_checked(rest, places, docs).where("similar").select("x").distinct())
+    repeated = checked.where("similar").select("x")
+    # The few lines that are unlike their first candidate are compared with all others that they may resemble.
+    rest = checked.where("not similar").select(F.col("x").alias("node"))
+    words = entries.join(rest, "node", "left_semi").select("word").distinct()
+    again = (entries.join(words, "word", "left_semi").join(rest.withColumn("is_open", F.lit(True)), "node", "left")
+             .withColumn("open", F.coalesce("is_open", F.lit(False))).drop("is_open"))
+    others = settle(_candidates(again).join(rest.toDF("x"), "x", "left_semi").distinct()
+                    .join(checked.select("x", "y"), ["x", "y"], "left_anti"), "line-pairs")
+    if not others.isEmpty():
+        repeated = repeated.union(_checked(others, places, docs).where("similar").select("x").distinct())
 
     known = firsts.join(repeated.toDF("node").withColumn("again", F.lit(True)), "node", "left")
     known = known.select("print_1", "print_2", "size", "first", F.coalesce("again", F.lit(False)).alias("again"))
