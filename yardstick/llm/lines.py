@@ -19,8 +19,9 @@ SIMILARITY = 0.8
 #: Shorter lines say too little to be told from chance, and stay.
 LEAST_WORDS = 5
 #: Words that make up more than one in so many are ranked by count; rarer ones come before them, ordered by hash.
-RARE = 20_000
+RARE = 200_000
 TEXTS_AT_ONCE = 512
+ENTRIES_AT_ONCE = 300_000
 
 
 def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -50,14 +51,15 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
 
     counts = settle(docs.select("text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total = counts.where("word = 0").agg(F.sum("n")).first()[0] or 0
-    rows = counts.where((F.col("word") != 0) & (F.col("n") > total / RARE)).collect()
-    return np.array([row.word for row in sorted(rows, key=lambda row: (row.n, row.word))], dtype=np.int64).view(np.uint64)
+    rows = counts.where((F.col("word") != 0) & (F.col("n") > total / RARE)).toArrow()
+    words, n = rows["word"].to_numpy(), rows["n"].to_numpy()
+    return words[np.lexsort((words, n))].view(np.uint64)
 
 
 def line_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """A row per line of at least ``LEAST_WORDS`` words: where it stands, its set's size, 128-bit print, sketch and prefix.
 
-    A sketch has 128 bits, each the parity of how many words of the set fall on it: two sets differ in at least as many words
+    A sketch has 64 bits, each the parity of how many words of the set fall on it: two sets differ in at least as many words
     as their sketches in bits.
     """
     order = np.argsort(frequent)
@@ -81,9 +83,8 @@ def line_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 starts = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
                 sizes = np.diff(np.r_[starts, len(words)])
                 bit = np.uint64(1) << (words & np.uint64(63))
-                upper = (words & np.uint64(64)) > 0
                 prints = [np.add.reduceat(mix(words + np.uint64(k)), starts).view(np.int64) for k in (1, 2)]
-                sketches = [np.bitwise_xor.reduceat(np.where(upper == k, bit, np.uint64(0)), starts).view(np.int64) for k in (False, True)]
+                sketch = np.bitwise_xor.reduceat(bit, starts).view(np.int64)
                 keep = np.flatnonzero(sizes >= LEAST_WORDS)
                 ends = starts + sizes - np.ceil(SIMILARITY * sizes - 1e-9).astype(np.int64) + 1
                 lengths = (ends - starts)[keep]
@@ -92,16 +93,16 @@ def line_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows),
                      pa.array(place[line[starts[keep]]].astype(np.int32)), pa.array(sizes[keep].astype(np.int32)),
-                     *(pa.array(x[keep]) for x in prints), *(pa.array(x[keep]) for x in sketches),
+                     *(pa.array(x[keep]) for x in prints), pa.array(sketch[keep]),
                      pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), prefix.view(np.int64))],
-                    ["doc_id", "text_hash", "line", "size", "print_1", "print_2", "sketch_1", "sketch_2", "prefix"])
+                    ["doc_id", "text_hash", "line", "size", "print_1", "print_2", "sketch", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(described, f"doc_id {kind}, text_hash long, line int, size int, print_1 long, print_2 long, "
-                                      "sketch_1 long, sketch_2 long, prefix array<long>")
+                                      "sketch long, prefix array<long>")
 
 
-def _meetings(word: np.ndarray, at: np.ndarray, size: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _meetings(word: np.ndarray, at: np.ndarray, size: np.ndarray, sketch: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of later and earlier entries of one word whose sets may be similar, for entries in the order of their words.
 
     Two sets that meet in a prefix word can be too far apart by size, by the words that are left after it, or by sketch.
@@ -112,7 +113,7 @@ def _meetings(word: np.ndarray, at: np.ndarray, size: np.ndarray, sketches: np.n
         both = size[later] + size[earlier]
         differ = both - 2 * np.ceil(both * SIMILARITY / (1 + SIMILARITY) - 1e-9)
         left = np.minimum(size[later] - at[later], size[earlier] - at[earlier])
-        apart = np.bitwise_count(sketches[later] ^ sketches[earlier]).sum(axis=1)
+        apart = np.bitwise_count(sketch[later] ^ sketch[earlier])
         near = (both - 2 * left <= differ) & (apart <= differ)
         yield later[near], earlier[near]
         back += 1
@@ -125,18 +126,18 @@ def _candidates(entries: DataFrame) -> DataFrame:
     """
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in _with_end(batches):
-            table = pa.Table.from_batches([x for x in (rest, batch) if x is not None]).combine_chunks() if batch or rest else None
-            if not table:
+        rest = []
+        for more in _gathered(batches):
+            if not more and not rest:
                 return
+            table = pa.Table.from_batches(rest + (more or [])).combine_chunks()
             word, node, at, size = (table[name].to_numpy() for name in ("word", "node", "at", "size"))
-            whole = len(word) if batch is None else int(np.searchsorted(word, word[-1]))
-            rest = table.slice(whole).to_batches()[0] if whole < len(word) else None
-            sketches = np.stack([table["sketch_1"].to_numpy(), table["sketch_2"].to_numpy()], axis=1)[:whole].view(np.uint64)
+            whole = int(np.searchsorted(word, word[-1])) if more else len(word)
+            rest = table.slice(whole).to_batches()
+            sketch = table["sketch"].to_numpy()[:whole].view(np.uint64)
             every = table["open"].to_numpy()[:whole]
             earliest, found = np.full(whole, -1), []
-            for later, earlier in _meetings(word[:whole], at[:whole], size[:whole], sketches):
+            for later, earlier in _meetings(word[:whole], at[:whole], size[:whole], sketch):
                 earliest[later] = earlier
                 if len(all_of := np.flatnonzero(every[later])):
                     found.append((later[all_of], earlier[all_of]))
@@ -148,8 +149,17 @@ def _candidates(entries: DataFrame) -> DataFrame:
     return entries.repartition("word").sortWithinPartitions("word", "node").mapInArrow(compared, "x long, y long")
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from (batch for batch in batches if batch.num_rows)
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch] | None]:
+    """The batches in lists of about ``ENTRIES_AT_ONCE`` rows, then None."""
+    own, rows = [], 0
+    for batch in batches:
+        own.append(batch)
+        rows += batch.num_rows
+        if rows >= ENTRIES_AT_ONCE:
+            yield own
+            own, rows = [], 0
+    if rows:
+        yield own
     yield None
 
 
@@ -184,11 +194,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = settle(line_sets(docs, frequent_words(docs)), "lines")
     firsts = settle(
         lines.groupBy("print_1", "print_2", "size")
-        .agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first"), F.any_value("sketch_1").alias("sketch_1"),
-             F.any_value("sketch_2").alias("sketch_2"), F.any_value("prefix").alias("prefix"))
+        .agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first"), F.any_value("sketch").alias("sketch"),
+             F.any_value("prefix").alias("prefix"))
         .repartitionByRange("first").sortWithinPartitions("first")
         .withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
-    entries = firsts.select(F.posexplode("prefix").alias("at", "word"), "node", "size", "sketch_1", "sketch_2")
+    entries = firsts.select(F.posexplode("prefix").alias("at", "word"), "node", "size", "sketch")
     pairs = settle(_candidates(entries.withColumn("open", F.lit(False))).groupBy("x").agg(F.min("y").alias("y")), "line-pairs")
     places = firsts.select("node", "first")
     checked = settle(_checked(pairs, places, docs), "checked-lines")
