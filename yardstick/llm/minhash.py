@@ -180,7 +180,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Documents without words all stay. Of rows that repeat both id and text one stays.
     """
     found = near_duplicates(docs)
-    first = found.where("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select("kept.*")
+    first = found.where("group is not null").groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("kept")).select("kept.doc_id", "kept.text_hash")
     kept = first.union(found.where("group is null").select("doc_id", "text_hash")).distinct().toDF("kept_id", "kept_hash")
     keyed = docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
     return (keyed.join(kept, (F.col("text_hash") == F.col("kept_hash")) & F.col("doc_id").eqNullSafe(F.col("kept_id")))

@@ -84,7 +84,7 @@ def top_inner_products(stored: DataFrame, queries: DataFrame, k: int = 20) -> Da
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     reach, n_stored = stored.agg(F.coalesce(F.max(square), F.lit(0.0)), F.count("*")).first()
     samples = stored.orderBy(F.xxhash64("vec_id", "vector"), "vec_id").limit(PIVOTS).select("vector").collect()
-    pivots = np.array([row.vector for row in samples], dtype=np.float64).reshape(-1, width)
+    pivots = np.array([row.vector for row in samples], dtype=np.float64).reshape(len(samples), width)
     pivots = np.hstack([pivots, np.sqrt(np.maximum(reach - (pivots**2).sum(axis=1, keepdims=True), 0))])
     query_groups = max(1, -(-queries.count() // QUERIES_PER_GROUP))
     stored_groups = max(1, -(-n_stored // CANDIDATES_PER_GROUP))
