@@ -7,6 +7,7 @@ import pytest
 
 from yardstick import schemas
 from yardstick.operators import deals, job_reports as jr, pricing, run_prep
+from yardstick.plans.storage import write_table
 from yardstick.plans.workspace import new_output_dir
 from yardstick.sources import csv as csv_io
 
@@ -241,7 +242,8 @@ def test_top_k_is_not_a_full_sort(spark):
 
 
 def test_lookups_are_broadcast(spark):
-    catalog, factors = dims(spark)
+    out = new_output_dir(spark, "test-lookups")
+    catalog, factors = (write_table(dim, f"{out}/{i}") for i, dim in enumerate(dims(spark)))
     df = lots(spark, [(1, "Model X", "Good", D("1"), D("1"), D("1"))])
     text = pricing.price_lots(df, catalog, factors)._jdf.queryExecution().executedPlan().toString()
     assert text.count("BroadcastHashJoin") == 2
@@ -252,14 +254,3 @@ def test_chronological_runs(spark):
     df = runs(spark, rows)
     assert [r.run_datetime.day for r in jr.chronological_runs(df).collect()] == [1, 2, 3]
     assert [r.run_datetime.day for r in jr.chronological_runs(df, k=2).collect()] == [1, 2]
-
-
-def test_dimension_beyond_the_limit_is_not_broadcast(spark):
-    from yardstick.functions.joins import join_dimension
-
-    fact = spark.createDataFrame([(1, "a")], "k long, v string")
-    dim = spark.createDataFrame([(1, "x"), (2, "y")], "k long, w string")
-    small = join_dimension(fact, dim, "k")._jdf.queryExecution().analyzed().toString()
-    large = join_dimension(fact, dim, "k", row_limit=1)._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" in small.lower()
-    assert "broadcast" not in large.lower()

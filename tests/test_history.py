@@ -7,6 +7,7 @@ from decimal import Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 
+from yardstick import schemas
 from yardstick.schemas import HISTORY_HEADER
 from yardstick.sources import history
 from yardstick.sources.tables import read_table
@@ -141,3 +142,10 @@ def test_one_pass_ingest_equals_parse(spark, tables_dir):
     assert result.runs.exceptAll(typed).count() == 0 and typed.exceptAll(result.runs).count() == 0
     assert result.quarantined_lines == quarantined.count()
     assert result.quarantined.exceptAll(quarantined).count() == 0
+
+
+def test_long_decimals_are_cut_not_rounded(spark):
+    values = {"12.9999999999999999999": 12, "-0.7": 0, ".5": 0, "-12.7": -12, "3.": 3, "x": None}
+    lines = [("f", i, f"2026-10-01,00:00:00,2026-10-01 00:00:00,1,a,b,Failed,{value},0,m") for i, value in enumerate(values, 2)]
+    parsed, _ = history.parse_history(spark.createDataFrame(lines, schemas.HISTORY_LINES))
+    assert [row.duration_seconds for row in parsed.orderBy("line_no").collect()] == list(values.values())

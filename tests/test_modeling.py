@@ -30,7 +30,7 @@ def test_risk_model_scores_every_later_labelled_run(runs01):
     scored = modeling.failure_risk_model(runs01)
     later = (
         runs01.dropDuplicates(["run_id"])
-        .filter(F.col("status").isin("Succeeded", "Failed") & (F.col("run_datetime") >= F.lit(modeling.RISK_CUTOFF)))
+        .filter(F.col("status").isin("Succeeded", "Failed") & (F.col("run_datetime") >= F.lit("2026-12-15 00:00:00").cast("timestamp_ntz")))
     )
     assert scored.count() == later.count()
     assert scored.filter((F.col("p_fail") < 0) | (F.col("p_fail") > 1) | F.col("p_fail").isNull()).count() == 0

@@ -1,15 +1,21 @@
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from oracle import assert_same, duck, rows_of
+from yardstick import schemas
 from yardstick.operators import job_quality as jq
 from yardstick.operators import lots as lo
 from yardstick.operators import pricing as p
 from yardstick.plans import storage
 from yardstick.plans import table_jobs as t
 from yardstick.plans.workspace import new_output_dir
+from yardstick.sources.csv import read_csv, write_csv
 from yardstick.sources.tables import read_table
+from yardstick.streaming.lots import upsert_writer
 
 
 def test_dedup_matches_sql(spark, tables_dir):
@@ -53,11 +59,58 @@ def test_auction_pricing_matches_sql(spark, tables_dir):
 def test_job_runs_merge_equals_distinct_runs_and_is_idempotent(spark, tables_dir):
     runs = read_table(spark, tables_dir, "job_runs")
     out = new_output_dir(spark, "test-merge")
-    merged = storage.merge_daily_batches(runs, f"{out}/h")
-    assert_same(merged, duck(tables_dir), jq.DEDUP_JOB_RUNS_SQL)
-    day = runs.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()[3][0]
-    storage.merge_new_runs(f"{out}/h", runs.filter(F.to_date("ingested_at") == F.lit(day)), day, table_exists=True)
-    assert_same(spark.read.parquet(f"{out}/h").drop("batch_day"), duck(tables_dir), jq.DEDUP_JOB_RUNS_SQL)
+    for _ in range(2):
+        assert_same(storage.merge_runs(runs, f"{out}/h"), duck(tables_dir), jq.DEDUP_JOB_RUNS_SQL)
+
+
+def _run(spark, ids, day):
+    row = {name: None for name in schemas.JOB_RUNS.names}
+    return spark.createDataFrame([{**row, "run_id": i, "ingested_at": datetime(2026, 10, day)} for i in ids], schemas.JOB_RUNS)
+
+
+def test_later_deliveries_add_only_new_runs(spark):
+    out = new_output_dir(spark, "test-merge")
+    for ids, day, expected in (((1, 2), 1, [1, 2]), ((2, 3), 2, [1, 2, 3]), ((4,), 2, [1, 2, 3, 4]), ((2, 3), 2, [1, 2, 3, 4]), ((), 3, [1, 2, 3, 4])):
+        merged = storage.merge_runs(_run(spark, ids, day), out)
+        assert sorted(row.run_id for row in merged.collect()) == expected
+
+
+def _lot(spark, *versions):
+    return spark.createDataFrame([(i, "A", "Good", Decimal(bid), None, None, datetime(2026, 10, day)) for i, bid, day in versions], schemas.LOTS)
+
+
+def test_later_lot_deliveries_keep_earlier_lots(spark):
+    out = new_output_dir(spark, "test-lots")
+    storage.merge_lots(_lot(spark, (1, "10.00", 1), (2, "20.00", 1)), out)
+    later = _lot(spark, (2, "25.00", 2), (3, "30.00", 2))
+    for _ in range(2):
+        merged = storage.merge_lots(later, out)
+        assert sorted((row.auction_id, row.bid_amount) for row in merged.collect()) == [
+            (1, Decimal("10.00")), (2, Decimal("25.00")), (3, Decimal("30.00"))]
+
+
+def test_a_missing_snapshot_stops_the_stream(spark):
+    merge = upsert_writer(new_output_dir(spark, "test-upsert"))
+    merge(_lot(spark, (1, "10.00", 1)), 0)
+    with pytest.raises(FileNotFoundError):
+        merge(_lot(spark, (2, "10.00", 2)), 2)
+
+
+def test_tables_without_rows(spark):
+    out = new_output_dir(spark, "test-empty")
+    none = spark.createDataFrame([], schemas.JOB_RUNS)
+    result = storage.write_quarantine(none, f"{out}/q")
+    assert result.clean.count() == result.quarantined.count() == 0
+    assert storage.write_runs_by_date(none, f"{out}/d").count() == storage.merge_runs(none, f"{out}/m").count() == 0
+    assert storage.ingest_history(spark.createDataFrame([], schemas.HISTORY_LINES), f"{out}/h").runs.count() == 0
+
+
+def test_csv_keeps_empty_texts_quotes_and_line_breaks(spark):
+    out = new_output_dir(spark, "test-csv")
+    texts = ["", '""', None, "a\nb", ' "x", ']
+    schema = StructType([StructField("n", LongType()), StructField("text", StringType())])
+    write_csv(spark.createDataFrame(list(enumerate(texts)), schema), out)
+    assert [row.text for row in read_csv(spark, out, schema).orderBy("n").collect()] == texts
 
 
 def test_lot_upsert_matches_latest_versions_in_any_order(spark, tables_dir):

@@ -1,23 +1,12 @@
 """Joins against dimension tables (catalogs, factor lists, schedules)."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Dimensions with at most this many rows are broadcast; larger ones fall back to a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def dimension_rows(dim: DataFrame) -> int:
-    """Row count of a dimension table (a metadata read for Parquet)."""
-    return dim.count()
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left", row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
     """Join ``fact`` to a dimension whose key is unique.
 
-    The dimension is broadcast only after its row count is checked against ``row_limit``; a larger
-    one is joined by shuffle, where adaptive execution still splits skewed keys.
+    Spark broadcasts the dimension if its size in bytes allows (``spark.sql.autoBroadcastJoinThreshold``)
+    and otherwise joins by shuffle, splitting skewed keys.
     """
-    if dimension_rows(dim) <= row_limit:
-        dim = F.broadcast(dim)
     return fact.join(dim, on=on, how=how)

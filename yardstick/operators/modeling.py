@@ -51,14 +51,20 @@ def standardize(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def job_profile_clusters(runs: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 200) -> DataFrame:
     """Label each qualifying job with one of ``k`` k-means clusters of its standardised features,
-    run until assignments no longer change (a fixed point of Lloyd's iteration)."""
+    run until assignments no longer change (a fixed point of Lloyd's iteration).
+
+    Raises ValueError if no start leads to ``k`` settled clusters with jobs in each, as with fewer than
+    ``k`` different jobs."""
     feats = standardize(job_behaviour(runs), ["mean_log_duration", "failure_rate"])
     vectors = VectorAssembler(inputCols=["z_mean_log_duration", "z_failure_rate"], outputCol="features").transform(feats)
     # An initialisation can leave a cluster empty; another seed is tried before giving up.
-    for attempt in range(5):
+    for attempt in range(10):
         model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vectors)
-        if min(model.summary.clusterSizes) > 0 and len(model.summary.clusterSizes) == k:
+        sizes = model.summary.clusterSizes
+        if len(sizes) == k and min(sizes) > 0 and model.summary.numIter < max_iter:
             break
+    else:
+        raise ValueError(f"the jobs do not settle into {k} clusters")
     return model.transform(vectors).select(
         "job_id", "mean_log_duration", "failure_rate", F.col("prediction").cast("int").alias("cluster")
     )
@@ -98,7 +104,8 @@ def failure_risk_model(runs: DataFrame, cutoff: datetime = RISK_CUTOFF, reg: flo
     probability. The session needs a checkpoint folder (``spark.checkpoint.dir``).
     """
     keys = ["job_key", "category_key", "hour_key", "weekday_key"]
-    before = F.col("run_datetime") < F.lit(cutoff)
+    # As text first: a datetime literal would be an instant, and the split would follow the session's zone.
+    before = F.col("run_datetime") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     # Copies share their start time, so the split comes before de-duplication and reaches the scan.
     # The weighted table is small; checkpointing it once keeps every fitting pass from re-reading the runs.
     train = _outcome_weights(risk_features(runs.filter(before)), keys).checkpoint()

@@ -83,9 +83,10 @@ def schedule_adherence(runs: DataFrame, catalog: DataFrame, schedule: DataFrame,
         F.count(F.when(F.col("_slot").isNotNull() & F.col("_runs").isNotNull(), 1)).alias("met_slots"),
         F.coalesce(F.sum(F.when(F.col("_slot").isNull(), F.col("_runs"))), F.lit(0)).alias("extra_runs"),
     )
-    jobs = catalog.select("job_id").distinct()
+    # From the catalog, so that a job without any slot or run has its row too.
     return (
-        join_dimension(per_job, jobs, "job_id", how="inner")
+        catalog.select("job_id").distinct().join(per_job, "job_id", "left")
+        .fillna(0, ["slots", "met_slots", "extra_runs"])
         .withColumn("missed_slots", F.col("slots") - F.col("met_slots"))
         .select("job_id", "slots", "met_slots", "missed_slots", "extra_runs")
     )

@@ -2,13 +2,13 @@
 
 Each computes its display figures, writes four headered CSV reports with their original column
 names (each replacing its folder), and returns one row per report written: the folder name, the
-exact header line and the number of data rows read back from the written files. Small aggregated reports
+exact header line and the number of data rows written. Small aggregated reports
 are written as one file; lot-level lists keep their range partitions, one ordered part per range.
 """
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from yardstick.operators import deals
@@ -40,11 +40,11 @@ class ReportRun:
 
 
 def _export(df: DataFrame, header: list[str], path: str, single_file: bool) -> tuple[str, int]:
-    """Write one report and count the data rows of the written files."""
+    """Write one report and count its data rows on their way into the files."""
     named = df.toDF(*header)
-    write_csv(named.coalesce(1) if single_file else named, path)
-    rows = df.sparkSession.read.option("header", "true").csv(path).count()
-    return ",".join(header), rows
+    count = Observation()
+    write_csv((named.coalesce(1) if single_file else named).observe(count, F.count(F.lit(1)).alias("rows")), path)
+    return ",".join(header), count.get.get("rows", 0)
 
 
 def _written(spark: SparkSession, rows: list[tuple[str, str, int]]) -> DataFrame:

@@ -7,16 +7,17 @@ it names itself, or the partitions present in its input.
 """
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from yardstick import schemas
 from yardstick.functions.clock import calendar_day
 from yardstick.functions.status import count_where, is_failed
 from yardstick.operators import job_quality, lots as lot_ops
 from yardstick.operators.job_reports import JOB_COLUMNS
+from yardstick.plans.snapshots import newest_snapshot, path_exists, snapshot_path
 from yardstick.sources import csv as csv_io
 from yardstick.sources.history import parsed_lines
 
@@ -47,8 +48,8 @@ def write_quarantine(runs: DataFrame, table_path: str) -> QuarantineResult:
     """
     tagged = job_quality.quality_reasons(runs.select(*JOB_COLUMNS)).withColumn("quarantined", F.size("reasons") > 0)
     tagged.write.mode("overwrite").partitionBy("quarantined").parquet(table_path)
-    stored = runs.sparkSession.read.parquet(table_path)
-    flag = F.col("quarantined").cast("boolean")
+    stored = runs.sparkSession.read.schema(tagged.schema).parquet(table_path)
+    flag = F.col("quarantined")
     clean = stored.filter(~flag).select(*JOB_COLUMNS)
     quarantined = stored.filter(flag).select("run_id", "ingested_at", "reasons")
     return QuarantineResult(clean, quarantined)
@@ -76,7 +77,7 @@ def write_runs_by_date(runs: DataFrame, path: str) -> DataFrame:
         .partitionBy("run_date")
         .parquet(path)
     )
-    stored = runs.sparkSession.read.parquet(path)
+    stored = runs.sparkSession.read.schema(runs.select(*JOB_COLUMNS).schema).parquet(path)
     present = runs.select("run_date").distinct()
     return (
         stored.join(present, stored["run_date"].eqNullSafe(present["run_date"]), "left_semi")
@@ -98,62 +99,46 @@ def ingest_history(lines: DataFrame, table_path: str) -> IngestResult:
     Both go into one table partitioned by ``kind``: ``kind=data`` is the typed runs table and
     ``kind=malformed`` the quarantine (file name, line number and text).
     """
-    parsed_lines(lines).write.mode("overwrite").partitionBy("kind").parquet(table_path)
-    spark = lines.sparkSession
-    stored = spark.read.parquet(table_path)
+    parsed = parsed_lines(lines)
+    parsed.write.mode("overwrite").partitionBy("kind").parquet(table_path)
+    stored = lines.sparkSession.read.schema(parsed.schema).parquet(table_path)
     runs = stored.filter(F.col("kind") == "data").select(*[f.name for f in schemas.TYPED_HISTORY.fields])
     quarantined = stored.filter(F.col("kind") == "malformed").select("file_name", "line_no", "text")
     return IngestResult(runs, quarantined, quarantined.count())
 
 
-def merge_new_runs(history_path: str, batch: DataFrame, batch_day: date, table_exists: bool) -> None:
-    """Insert the runs of one daily batch whose run id the history table does not hold yet.
+def merge_runs(runs: DataFrame, history_path: str) -> DataFrame:
+    """Insert those of ``runs`` whose run id the history table does not hold yet; return the table.
 
-    The table is partitioned by ``batch_day``; a batch is compared with earlier batches only and
-    replaces its own partition, so merging it again, or after a stop, leaves the same table.
+    The table is partitioned by the calendar day on which a run first arrived. One pass merges any
+    backlog. Runs that are present are ignored, so a delivery may be merged again, two may share a
+    day, and a merge that stopped leaves nothing behind that the next one would not complete.
     """
-    spark = batch.sparkSession
-    fresh = batch.select(*JOB_COLUMNS).dropDuplicates(["run_id"])
-    if table_exists:
-        earlier = spark.read.parquet(history_path).filter(F.col("batch_day") < F.lit(batch_day)).select("run_id")
-        fresh = fresh.join(earlier, "run_id", "left_anti")
-    (
-        fresh.withColumn("batch_day", F.lit(batch_day))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_day")
-        .parquet(history_path)
-    )
-
-
-def merge_daily_batches(runs: DataFrame, history_path: str, days: list[date] | None = None) -> DataFrame:
-    """Merge the runs, split by calendar day of ``ingested_at``, into the history table in day order.
-
-    Only the list of batch days reaches the driver. Returns the history table's twelve columns.
-    """
-    batch_day = calendar_day("ingested_at")
-    if days is None:
-        days = [r[0] for r in runs.select(batch_day.alias("d")).distinct().orderBy("d").collect()]
-    for i, day in enumerate(days):
-        merge_new_runs(history_path, runs.filter(batch_day == F.lit(day)), day, table_exists=i > 0)
-    return runs.sparkSession.read.parquet(history_path).select(*JOB_COLUMNS)
-
-
-def merge_lot_batches(lots: DataFrame, snapshot_root: str, batch_months: list[str] | None = None) -> DataFrame:
-    """Merge lot versions into the current-lots table one arrival month at a time.
-
-    Each merge reads the previous snapshot and writes the next one as a new folder, so an
-    interrupted merge never damages the table it read. Returns the last snapshot.
+    spark = runs.sparkSession
+    stored = StructType([*runs.select(*JOB_COLUMNS).schema.fields, StructField("batch_day", DateType())])
+    fresh = runs.select(*JOB_COLUMNS, calendar_day("ingested_at").alias("batch_day")).dropDuplicates(["run_id"])
+    if path_exists(spark, history_path):
+        present = spark.read.schema(stored).parquet(history_path).select("run_id")
+        fresh = fresh.join(present, "run_id", "left_anti")
+    fresh.write.mode("append").partitionBy("batch_day").parquet(history_path)
+    return spark.read.schema(stored).parquet(history_path).select(*JOB_COLUMNS)
+
+
+def merge_lots(lots: DataFrame, snapshot_root: str) -> DataFrame:
+    """Merge lot versions into the current-lots table and return it.
+
+    The merge reads the newest committed snapshot and writes the next one as a new folder, so an
+    interrupted merge never damages the table it read. The latest version wins in any order of
+    arrival, so a backlog takes one pass and a repeated delivery changes nothing.
     """
     spark = lots.sparkSession
-    month = F.date_format(F.col("received_at").cast("date"), "yyyy-MM")
-    if batch_months is None:
-        batch_months = [r[0] for r in lots.select(month.alias("m")).distinct().orderBy("m").collect()]
-    current = spark.createDataFrame([], schemas.LOTS)
-    for i, m in enumerate(batch_months):
-        arriving = lots.select(*lot_ops.LOT_COLUMNS).filter(month == F.lit(m))
-        current = write_table(lot_ops.merge_latest(current, arriving), f"{snapshot_root}/snapshot={i:05d}")
-    return current
+    newest = newest_snapshot(spark, snapshot_root)
+    if newest is None:
+        current = spark.createDataFrame([], schemas.LOTS)
+    else:
+        current = spark.read.schema(schemas.LOTS).parquet(snapshot_path(snapshot_root, newest))
+    merged = lot_ops.merge_latest(current, lots.select(*lot_ops.LOT_COLUMNS))
+    return write_table(merged, snapshot_path(snapshot_root, 0 if newest is None else newest + 1))
 
 
 EXPORT_RUNS_CSV_SQL = f"SELECT {', '.join(JOB_COLUMNS)} FROM job_runs"

@@ -1,7 +1,8 @@
 """Table-writing jobs as runnable entry points over a folder of tables.
 
-Output goes to a fresh folder below the session's shared folder (``spark.checkpoint.dir``), so
-concurrent or repeated runs never overwrite each other's tables.
+Every job takes the folder to write to as ``target``: naming the same one again resumes, merges into
+or replaces the tables there. Without it, output goes to a fresh folder below the session's shared
+folder (``spark.checkpoint.dir``), so concurrent runs never overwrite each other's tables.
 """
 
 import logging
@@ -20,24 +21,24 @@ from yardstick.sources.tables import read_table
 LOG = logging.getLogger(__name__)
 
 
-def dedup_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "dedup_job_runs")
+def dedup_job_runs(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    out = target or new_output_dir(spark, "dedup_job_runs")
     return storage.write_dedup_runs(read_table(spark, tables_dir, "job_runs"), f"{out}/runs")
 
 
-def quarantine_bad_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "quarantine_bad_runs")
+def quarantine_bad_runs(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    out = target or new_output_dir(spark, "quarantine_bad_runs")
     result = storage.write_quarantine(read_table(spark, tables_dir, "job_runs"), f"{out}/checked_runs")
     return result.quarantined
 
 
-def export_runs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "export_runs_csv")
+def export_runs_csv(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    out = target or new_output_dir(spark, "export_runs_csv")
     return storage.export_runs_csv(read_table(spark, tables_dir, "job_runs"), f"{out}/runs_csv")
 
 
-def job_runs_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "job_runs_by_date")
+def job_runs_partitioned_write(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    out = target or new_output_dir(spark, "job_runs_by_date")
     return storage.write_runs_by_date(read_table(spark, tables_dir, "job_runs"), f"{out}/runs")
 
 
@@ -45,16 +46,17 @@ def history_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summarize_files(read_table(spark, tables_dir, "history_lines"))
 
 
-def job_history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "job_history_ingest")
+def job_history_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    out = target or new_output_dir(spark, "job_history_ingest")
     result = storage.ingest_history(read_table(spark, tables_dir, "history_lines"), f"{out}/history")
-    LOG.info("history ingest into %s: %d lines quarantined", out, result.quarantined_lines)
+    if result.quarantined_lines:
+        LOG.warning("history ingest into %s: %d lines quarantined", out, result.quarantined_lines)
     return result.runs
 
 
-def auction_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def auction_pricing(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Price every raw lot row and write the priced lots table."""
-    out = new_output_dir(spark, "auction_pricing")
+    out = target or new_output_dir(spark, "auction_pricing")
     priced = pricing.price_lots(
         read_table(spark, tables_dir, "lots"),
         read_table(spark, tables_dir, "vehicle_catalog"),
@@ -63,22 +65,22 @@ def auction_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.write_table(priced, f"{out}/priced_lots")
 
 
-def job_runs_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "job_runs_merge")
-    return storage.merge_daily_batches(read_table(spark, tables_dir, "job_runs"), f"{out}/history")
+def job_runs_merge(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    out = target or new_output_dir(spark, "job_runs_merge")
+    return storage.merge_runs(read_table(spark, tables_dir, "job_runs"), f"{out}/history")
 
 
-def lot_revision_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "lot_revision_upsert")
-    return storage.merge_lot_batches(read_table(spark, tables_dir, "lots"), f"{out}/current_lots").select(*lot_ops.LOT_COLUMNS)
+def lot_revision_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    out = target or new_output_dir(spark, "lot_revision_upsert")
+    return storage.merge_lots(read_table(spark, tables_dir, "lots"), f"{out}/current_lots").select(*lot_ops.LOT_COLUMNS)
 
 
-def job_monitoring_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "job_monitoring_report")
+def job_monitoring_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    out = target or new_output_dir(spark, "job_monitoring_report")
     return reports.job_monitoring_report(read_table(spark, tables_dir, "job_runs"), out).written
 
 
-def auction_profitability_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_output_dir(spark, "auction_profitability_report")
+def auction_profitability_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    out = target or new_output_dir(spark, "auction_profitability_report")
     lots = read_table(spark, tables_dir, "auction_results")
     return reports.auction_profitability_report(lots, out, DEFAULT_SEGMENT).written

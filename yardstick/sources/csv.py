@@ -24,6 +24,9 @@ ROUND_TRIP_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# What the reader puts for a quoted empty text, which it would otherwise give back as two quotes.
+EMPTY = "\0"
+
 
 def write_csv(df: DataFrame, path: str, options: dict | None = None) -> None:
     """Replace ``path`` with a headered CSV folder of ``df`` (one part file per partition, no index)."""
@@ -35,9 +38,11 @@ def write_csv(df: DataFrame, path: str, options: dict | None = None) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType, options: dict | None = None) -> DataFrame:
     """Read a headered CSV folder written by :func:`write_csv` with a fixed schema."""
     opts = dict(ROUND_TRIP_OPTIONS)
-    opts.update({"multiLine": "true", "mode": "PERMISSIVE", "enforceSchema": "false"})
+    opts.update({"multiLine": "true", "mode": "PERMISSIVE", "enforceSchema": "false", "emptyValue": EMPTY})
     opts.update(options or {})
-    return spark.read.schema(schema).options(**opts).csv(path)
+    rows = spark.read.schema(schema).options(**opts).csv(path)
+    texts = {f.name: F.when(F.col(f.name) == EMPTY, "").otherwise(F.col(f.name)) for f in schema if f.dataType == StringType()}
+    return rows.withColumns(texts)
 
 
 def _with_types(schema: StructType, types: dict) -> StructType:

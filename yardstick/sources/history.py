@@ -64,7 +64,8 @@ def _typed_values() -> dict[str, Column]:
     values = dict(zip(HISTORY_COLUMNS, field_values(F.col("line"), len(HISTORY_COLUMNS))))
 
     def number(v):
-        return F.when(F.trim(v).rlike(_DECIMAL), F.trim(v).try_cast("decimal(38,18)").try_cast("int"))
+        sign, digits = (F.regexp_extract(F.trim(v), r"^([+-]?)(\d*)", group) for group in (1, 2))
+        return F.when(F.trim(v).rlike(_DECIMAL), F.concat(sign, F.lit("0"), digits).try_cast("int"))
 
     return {
         "run_date": _parsed(values["run_date"], _DATE, lambda t: F.try_to_date(t, "yyyy-MM-dd")),

@@ -27,7 +27,7 @@ def history_writer(table_path: str):
 
 
 def run_history_ingest(spark: SparkSession, landing_dir: str, checkpoint_dir: str, table_path: str,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = 1000) -> DataFrame:
     """Ingest every landed history file once; return the typed runs."""
     lines = spark.readStream.schema(schemas.HISTORY_LINES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
     query = (

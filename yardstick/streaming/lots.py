@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from yardstick import schemas
 from yardstick.operators import lots as lot_ops
 from yardstick.operators.pricing import price_lots
+from yardstick.plans.snapshots import committed, newest_snapshot, snapshot_path
 from yardstick.streaming.sinks import epoch_writer, latest_by_key, run_available
 
 
-def read_lots_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_lots_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     return spark.readStream.schema(schemas.LOTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
 
 
 def run_lot_pricing(spark: SparkSession, landing_dir: str, catalog: DataFrame, factors: DataFrame,
-                    checkpoint_dir: str, output_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                    checkpoint_dir: str, output_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Price each arriving lot row against the (static) catalog and factors and append it to the
     priced-lots table; the file sink's log keeps every row exactly once across restarts."""
     priced = price_lots(read_lots_stream(spark, landing_dir, max_files_per_trigger), catalog, factors)
@@ -42,7 +43,7 @@ def lot_totals(lots: DataFrame) -> DataFrame:
 
 
 def run_lot_totals(spark: SparkSession, landing_dir: str, checkpoint_dir: str, output_dir: str,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int = 1000) -> DataFrame:
     totals = lot_totals(read_lots_stream(spark, landing_dir, max_files_per_trigger))
     query = (
         totals.writeStream.outputMode("update")
@@ -55,38 +56,31 @@ def run_lot_totals(spark: SparkSession, landing_dir: str, checkpoint_dir: str, o
     return latest_by_key(spark, output_dir, ["vehicle_type"])
 
 
-def _snapshot(root: str, epoch_id: int) -> str:
-    return f"{root}/snapshot={epoch_id:012d}"
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def upsert_writer(root: str):
     """A ``foreachBatch`` function merging each batch into the current-lots table.
 
     Batch ``n`` reads snapshot ``n - 1`` and writes snapshot ``n`` as a new folder, so a replayed
-    batch rewrites the same snapshot from the same inputs and re-applying it changes nothing.
+    batch rewrites the same snapshot from the same inputs and re-applying it changes nothing. If
+    snapshot ``n - 1`` is missing or incomplete, the batch fails: the lots it held can't be guessed.
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _snapshot(root, epoch_id - 1)
-        if epoch_id > 0 and _committed(spark, previous):
+        previous = snapshot_path(root, epoch_id - 1)
+        if epoch_id == 0:
+            current = spark.createDataFrame([], schemas.LOTS)
+        elif committed(spark, previous):
             current = spark.read.schema(schemas.LOTS).parquet(previous)
         else:
-            current = spark.createDataFrame([], schemas.LOTS)
+            raise FileNotFoundError(f"batch {epoch_id} needs the committed snapshot {previous}")
         merged = lot_ops.merge_latest(current, batch.select(*lot_ops.LOT_COLUMNS))
-        merged.write.mode("overwrite").parquet(_snapshot(root, epoch_id))
+        merged.write.mode("overwrite").parquet(snapshot_path(root, epoch_id))
 
     return merge
 
 
 def run_lot_upsert(spark: SparkSession, landing_dir: str, checkpoint_dir: str, table_root: str,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int = 1000) -> DataFrame:
     """Merge the landed lot versions into the current-lots table batch by batch; return the table."""
     query = (
         read_lots_stream(spark, landing_dir, max_files_per_trigger)
@@ -101,9 +95,7 @@ def run_lot_upsert(spark: SparkSession, landing_dir: str, checkpoint_dir: str, t
 
 def current_lots(spark: SparkSession, table_root: str) -> DataFrame:
     """The newest committed snapshot of the current-lots table."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("snapshot="))
-    committed = [n for n in names if _committed(spark, f"{table_root}/{n}")]
-    return spark.read.schema(schemas.LOTS).parquet(f"{table_root}/{committed[-1]}")
+    newest = newest_snapshot(spark, table_root)
+    if newest is None:
+        raise FileNotFoundError(f"no committed snapshot below {table_root}")
+    return spark.read.schema(schemas.LOTS).parquet(snapshot_path(table_root, newest))

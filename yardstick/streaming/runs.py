@@ -12,7 +12,7 @@ from yardstick.streaming.sinks import epoch_writer, latest_by_key, run_available
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def read_runs_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_runs_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     return (
         spark.readStream.schema(schemas.JOB_RUNS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -29,7 +29,7 @@ def hourly_failure_counts(runs: DataFrame) -> DataFrame:
 
 
 def run_failure_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: str, output_dir: str,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = 1000) -> DataFrame:
     """Process the landed runs into hourly counts per job and return the counts so far."""
     counts = hourly_failure_counts(read_runs_stream(spark, landing_dir, max_files_per_trigger))
     query = (
@@ -44,7 +44,7 @@ def run_failure_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: st
 
 
 def run_dedup(spark: SparkSession, landing_dir: str, checkpoint_dir: str, output_dir: str,
-              max_files_per_trigger: int = 1) -> DataFrame:
+              max_files_per_trigger: int = 1000) -> DataFrame:
     """Emit each run id once, however late a copy arrives; the seen ids live in the stream's state
     and the file sink's log makes every emitted row land exactly once."""
     unique = read_runs_stream(spark, landing_dir, max_files_per_trigger).dropDuplicates(["run_id"])
@@ -77,7 +77,7 @@ def daily_trend_with_lateness(runs: DataFrame, lateness: str = "1 day") -> DataF
 
 
 def run_daily_trend_with_lateness(spark: SparkSession, landing_dir: str, checkpoint_dir: str, output_dir: str,
-                                  lateness: str = "1 day", max_files_per_trigger: int = 1) -> DataFrame:
+                                  lateness: str = "1 day", max_files_per_trigger: int = 1000) -> DataFrame:
     trend = daily_trend_with_lateness(read_runs_stream(spark, landing_dir, max_files_per_trigger), lateness)
     query = (
         trend.writeStream.outputMode("update")
