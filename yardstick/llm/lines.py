@@ -205,8 +205,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = checked.where("similar").select("x")
     # The few lines that are unlike their first candidate are compared with all others that they may resemble.
     rest = checked.where("not similar").select(F.col("x").alias("node"))
-    words = entries.join(rest, "node", "left_semi").select("word").distinct()
-    again = (entries.join(words, "word", "left_semi").join(rest.withColumn("is_open", F.lit(True)), "node", "left")
+    words = firsts.join(rest, "node", "left_semi").select(F.explode("prefix").alias("word")).distinct()
+    again = (settle(entries.join(words, "word", "left_semi"), "word-lists").join(rest.withColumn("is_open", F.lit(True)), "node", "left")
              .withColumn("open", F.coalesce("is_open", F.lit(False))).drop("is_open"))
     others = settle(_candidates(again).join(rest.toDF("x"), "x", "left_semi").distinct()
                     .join(checked.select("x", "y"), ["x", "y"], "left_anti"), "line-pairs")
