@@ -71,3 +71,23 @@ def test_pricing_equals_decimal_arithmetic(spark, tables_dir):
     got = [(r.auction_id, r.market_value, r.ga_sales_tax, r.auction_fees, r.total_cost, r.profit, r.roi_percent, r.received_at)
            for r in q.priced_lots(spark, tables_dir).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_price_drift_compares_neighbouring_months(spark):
+    from datetime import date, datetime
+    from decimal import Decimal
+
+    from yardstick import schemas
+    from yardstick.operators.lots import lot_price_drift
+
+    versions = [
+        (1, "A", "Good", "10.00", datetime(2026, 10, 5)), (1, "A", "Good", "10.01", datetime(2026, 11, 2)),  # stays in October
+        (2, "A", "Good", "10.02", datetime(2026, 10, 6)), (2, "A", "Good", "10.02", datetime(2026, 10, 6)),
+        (3, "A", "Good", "0.00", datetime(2026, 11, 1)), (4, "A", "Good", "5.00", datetime(2026, 12, 1)),
+        (5, "A", None, "7.00", datetime(2026, 12, 1)), (6, "B", "Good", None, datetime(2026, 12, 1)),
+    ]
+    rows = [(i, kind, condition, bid and Decimal(bid), None, None, at) for i, kind, condition, bid, at in versions]
+    found = lot_price_drift(spark.createDataFrame(rows, schemas.LOTS)).orderBy("month").collect()
+    assert [(r.month, r.lots, str(r.mean_bid), r.bid_change, r.change_pct) for r in found] == [
+        (date(2026, 10, 1), 2, "10.02", None, None), (date(2026, 11, 1), 1, "0.00", Decimal("-10.02"), -100.0),
+        (date(2026, 12, 1), 1, "5.00", Decimal("5.00"), None)]

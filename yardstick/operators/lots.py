@@ -9,6 +9,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yardstick.functions.rounding import exact_mean
+
 LOT_COLUMNS = ["auction_id", "vehicle_type", "condition", "bid_amount", "transport_cost", "recon_cost", "received_at"]
 
 
@@ -83,3 +85,25 @@ SELECT CAST(date_trunc('month', v.received_at) AS DATE) AS month, count(*) AS ve
        count(*) FILTER (WHERE v.received_at > f.first_at) AS revisions, coalesce(sum(bid_amount), 0) AS total_bid
 FROM v JOIN f ON v.auction_id = f.auction_id GROUP BY 1
 """
+
+
+def lot_price_drift(lots: DataFrame) -> DataFrame:
+    """Per vehicle type, condition and month of first arrival: lots, their mean latest bid, and its change
+    from the month before. Lots without a type, condition or bid in their latest version are left out."""
+    keys = ["vehicle_type", "condition"]
+    means = (
+        lots.groupBy("auction_id")
+        .agg(F.max_by(F.struct(*keys, "bid_amount"), "received_at").alias("_latest"),
+             F.trunc(F.min("received_at").cast("date"), "month").alias("month"))
+        .select("_latest.*", "month")
+        .dropna(subset=[*keys, "bid_amount"])
+        .groupBy(*keys, "month")
+        .agg(F.count(F.lit(1)).alias("lots"), exact_mean("bid_amount").alias("mean_bid"))
+    )
+    before = means.select(*keys, F.add_months("month", 1).alias("month"), F.col("mean_bid").alias("previous_mean_bid"))
+    change = (F.col("mean_bid") - F.col("previous_mean_bid")).cast("decimal(15,2)")
+    return (
+        means.join(before, [*keys, "month"], "left")
+        .withColumn("bid_change", change)
+        .withColumn("change_pct", F.try_divide(100 * F.col("bid_change").cast("double"), F.col("previous_mean_bid").cast("double")))
+    )

@@ -129,3 +129,7 @@ def roi_median_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lot_intake_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lot_ops.lot_intake_by_month(read_table(spark, tables_dir, "lots"))
+
+
+def lot_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lot_ops.lot_price_drift(read_table(spark, tables_dir, "lots"))
