@@ -9,11 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yardstick.llm.settled import settle
-from yardstick.llm.shingles import mix, word_hashes
+from yardstick.llm.settled import settle, settled_for_now
+from yardstick.llm.shingles import hashed_words, mix, word_hashes
 
 SIMILARITY = 0.8
 #: Shorter lines say too little to be told from chance, and stay.
@@ -22,15 +23,23 @@ LEAST_WORDS = 5
 RARE = 200_000
 TEXTS_AT_ONCE = 512
 ENTRIES_AT_ONCE = 300_000
+#: Size and step of the table that tells which lines may be wanted for verification; it takes 8 MB.
+SLOTS = 1 << 26
+SLOT_STEP = 7919
 
 
-def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All words of the texts as hashes, the running number of each one's line, and each line's text and place in it."""
-    lines = [text.split("\n") for text in texts]
-    hashes = [word_hashes(line) for own in lines for line in own]
-    of_text = np.repeat(np.arange(len(lines)), [len(own) for own in lines])
-    place = np.concatenate([np.arange(len(own)) for own in lines])
-    return np.concatenate(hashes), np.repeat(np.arange(len(hashes)), [len(x) for x in hashes]), of_text, place
+def _places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every line of the texts, the number of its text and its place there, both from 0."""
+    counts = pc.count_substring(texts, "\n").to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    of_text = np.repeat(np.arange(len(counts)), counts)
+    return of_text, np.arange(len(of_text)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All words of the texts as hashes, and the running number of each one's line."""
+    data = "\n".join(texts.to_pylist()).encode()
+    starts, words = hashed_words(data)
+    return words, np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")), starts)
 
 
 def frequent_words(docs: DataFrame) -> np.ndarray:
@@ -42,7 +51,7 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = np.concatenate([np.empty(0, np.uint64), *(word_hashes(text.as_py()) for text in batch.column(0))])
+            words = word_hashes("\n".join(batch.column(0).to_pylist()))
             found, counts = np.unique(words, return_counts=True)
             often = counts > len(words) / (2 * RARE)
             often &= counts > 1
@@ -63,17 +72,18 @@ def line_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     as their sketches in bits.
     """
     order = np.argsort(frequent)
-    known, ranks = frequent[order], order.astype(np.uint64) + np.uint64(1)
+    known, ranks = frequent[order], order.astype(np.uint64) + np.uint64(2**63)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                words, line, of_text, place = _words(batch.column("text")[at:at + TEXTS_AT_ONCE].to_pylist())
-                rank = np.zeros(len(words), np.uint64)
+                texts = batch.column("text")[at:at + TEXTS_AT_ONCE]
+                (words, line), (of_text, place) = _words(texts), _places(texts)
+                rank = words >> np.uint64(1)
                 if len(known):
                     found = np.minimum(np.searchsorted(known, words), len(known) - 1)
                     rank = np.where(known[found] == words, ranks[found], rank)
-                by = np.lexsort((words, rank, line))
+                by = np.lexsort((rank, line))
                 words, line = words[by], line[by]
                 new = np.ones(len(words), bool)
                 new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
@@ -172,17 +182,52 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("x"), batch.column("y"), pa.array(similar)], ["x", "y", "similar"])
 
 
+def _slots(places: DataFrame) -> np.ndarray:
+    """A bit for each of ``SLOTS`` slots: whether a place (text_hash, line) falls on it."""
+    slot = (F.col("text_hash").bitwiseAND(SLOTS - 1) + F.col("line") * SLOT_STEP).bitwiseAND(SLOTS - 1) + 1
+    rows = (places.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toArrow())
+    taken = np.zeros((SLOTS // 32768, 4096), np.uint8)
+    for bucket, bits in zip(rows["bucket"].to_pylist(), rows["bits"].to_pylist()):
+        taken[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return taken.ravel()
+
+
+def _line_texts(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """The text of each of ``places`` (node, text_hash, line).
+
+    Lines whose slot no place falls on stay out of the shuffle; with very many places that saves less, and changes nothing.
+    """
+    taken = _slots(places)
+
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of_text, place = _places(batch.column("text"))
+            slot = (batch.column("text_hash").to_numpy()[of_text] % SLOTS + place * SLOT_STEP) % SLOTS
+            hit = np.flatnonzero(taken[slot >> 3] >> (slot & 7) & 1)
+            of_text, place = of_text[hit], place[hit]
+            own, split = -1, []
+            texts = []
+            for i, line in zip(of_text.tolist(), place.tolist()):
+                if i != own:
+                    own, split = i, batch.column("text")[i].as_py().split("\n")
+                texts.append(split[line])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("text_hash").take(pa.array(of_text)), pa.array(place.astype(np.int32)), pa.array(texts, pa.string())],
+                ["text_hash", "line", "text"])
+
+    return (docs.select("text_hash", "text").mapInArrow(picked, "text_hash long, line int, text string")
+            .groupBy("text_hash", "line").agg(F.any_value("text").alias("text"))
+            .join(places, ["text_hash", "line"]).select("node", "text"))
+
+
 def _checked(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs (x, y) of line numbers with whether the lines are similar."""
-    wanted = (pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct().join(firsts, "node")
-              .groupBy("first.doc_id", "first.text_hash").agg(F.collect_list(F.struct("node", "first.line")).alias("lines")))
-    own = docs.withColumnsRenamed({"doc_id": "own_id", "text_hash": "own_hash"})
-    texts = (own.join(wanted, (F.col("own_hash") == F.col("text_hash")) & F.col("own_id").eqNullSafe(F.col("doc_id")))
-             .select(F.split("text", "\n").alias("all"), F.explode("lines").alias("x"))
-             .select(F.col("x.node").alias("node"), F.element_at("all", F.col("x.line") + 1).alias("text")))
-    texts = settle(texts.groupBy("node").agg(F.any_value("text").alias("text")), "line-texts")
-    return (pairs.join(texts.toDF("x", "text_x"), "x").join(texts.toDF("y", "text_y"), "y")
-            .select("x", "y", "text_x", "text_y").mapInArrow(_verified, "x long, y long, similar boolean"))
+    places = settle(pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct().join(firsts, "node")
+                    .select("node", "first.text_hash", "first.line"), "line-places")
+    with settled_for_now(_line_texts(places, docs), "line-texts") as texts:
+        return settle(pairs.join(texts.toDF("x", "text_x"), "x").join(texts.toDF("y", "text_y"), "y")
+                      .select("x", "y", "text_x", "text_y").mapInArrow(_verified, "x long, y long, similar boolean"), "checked-lines")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -201,24 +246,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     entries = firsts.select(F.posexplode("prefix").alias("at", "word"), "node", "size", "sketch")
     pairs = settle(_candidates(entries.withColumn("open", F.lit(False))).groupBy("x").agg(F.min("y").alias("y")), "line-pairs")
     places = firsts.select("node", "first")
-    checked = settle(_checked(pairs, places, docs), "checked-lines")
+    checked = _checked(pairs, places, docs)
     repeated = checked.where("similar").select("x")
     # The few lines that are unlike their first candidate are compared with all others that they may resemble.
     rest = checked.where("not similar").select(F.col("x").alias("node"))
     words = firsts.join(rest, "node", "left_semi").select(F.explode("prefix").alias("word")).distinct()
-    again = (settle(entries.join(words, "word", "left_semi"), "word-lists").join(rest.withColumn("is_open", F.lit(True)), "node", "left")
-             .withColumn("open", F.coalesce("is_open", F.lit(False))).drop("is_open"))
-    others = settle(_candidates(again).join(rest.toDF("x"), "x", "left_semi").distinct()
-                    .join(checked.select("x", "y"), ["x", "y"], "left_anti"), "line-pairs")
+    with settled_for_now(entries.join(words, "word", "left_semi"), "word-lists") as lists:
+        again = (lists.join(rest.withColumn("is_open", F.lit(True)), "node", "left")
+                 .withColumn("open", F.coalesce("is_open", F.lit(False))).drop("is_open"))
+        others = settle(_candidates(again).join(rest.toDF("x"), "x", "left_semi").distinct()
+                        .join(checked.select("x", "y"), ["x", "y"], "left_anti"), "line-pairs")
     if not others.isEmpty():
         repeated = repeated.union(_checked(others, places, docs).where("similar").select("x").distinct())
 
     known = firsts.join(repeated.toDF("node").withColumn("again", F.lit(True)), "node", "left")
     known = known.select("print_1", "print_2", "size", "first", F.coalesce("again", F.lit(False)).alias("again"))
     place = F.struct("doc_id", "text_hash", "line")
-    return (lines.select("print_1", "print_2", "size", "doc_id", "text_hash", "line").join(known, ["print_1", "print_2", "size"])
-            .where(F.col("again") | ~place.eqNullSafe(F.col("first")))
-            .groupBy("doc_id", "text_hash").agg(F.array_distinct(F.collect_list("line")).alias("lines")))
+    return settle(
+        lines.select("print_1", "print_2", "size", "doc_id", "text_hash", "line").join(known, ["print_1", "print_2", "size"])
+        .where(F.col("again") | ~place.eqNullSafe(F.col("first")))
+        .groupBy("doc_id", "text_hash").agg(F.array_distinct(F.collect_list("line")).alias("lines")), "repeated-lines")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -1,21 +1,25 @@
 """Sets of word shingles as sorted arrays of 64-bit hashes."""
 
 import numpy as np
-import xxhash
 
 SHINGLE_WORDS = 5
-REMEMBERED_WORDS = 800_000
+WORDS_AT_ONCE = 1 << 15
 
+#: A number per byte: none for white space, the same for A-Z and a-z.
+_BYTES = np.random.default_rng(5).integers(1, 2**64, 256, np.uint64)
+_BYTES[65:91] = _BYTES[97:123]
+_SPACES = np.zeros(256, bool)
+_SPACES[[9, 10, 11, 12, 13, 32]] = True
+_BYTES[_SPACES] = 0
+#: An odd number has an inverse among 64-bit integers, which takes a word's place out of its hash again.
+_STEP = 0x9E3779B97F4A7C15
+_BACK = pow(_STEP, -1, 2**64)
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_digest(word)
-        return value
 
-
-_HASHES = _WordHashes()
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -25,10 +29,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins, and its hash; words are runs without ASCII white space, and A-Z count as a-z."""
+    data = np.frombuffer(text, np.uint8)
+    space = _SPACES[data]
+    starts = np.flatnonzero(~space & np.r_[True, space[:-1]]) if len(data) else np.empty(0, np.int64)
+    ends = np.r_[starts[WORDS_AT_ONCE::WORDS_AT_ONCE], len(data)]
+    longest = int(np.diff(np.r_[0, ends]).max(initial=0)) + 1
+    forth, back = _TABLES if longest <= len(_TABLES[0]) else (_powers(_STEP, longest), _powers(_BACK, longest))
+    hashes = np.empty(len(starts), np.uint64)
+    for i, end in zip(range(0, len(starts), WORDS_AT_ONCE), ends):
+        own = starts[i:i + WORDS_AT_ONCE] - starts[i]
+        values = _BYTES[data[starts[i]:end]]
+        values *= forth[:len(values)]
+        hashes[i:i + len(own)] = np.add.reduceat(values, own) * back[own]
+    return starts, mix(hashes)
+
+
+_TABLES = _powers(_STEP, 16 * WORDS_AT_ONCE), _powers(_BACK, 16 * WORDS_AT_ONCE)
+
+
 def word_hashes(text: str) -> np.ndarray:
-    """A hash per word; words are runs without ASCII white space, and A-Z count as a-z."""
-    words = text.encode("utf-8", "surrogatepass").lower().split()
-    return np.frombuffer(b"".join(map(_HASHES.__getitem__, words)), "<u8")
+    """A hash per word of the text."""
+    return hashed_words(text.encode("utf-8", "surrogatepass"))[1]
 
 
 def shingle_set(text: str, size: int = SHINGLE_WORDS) -> np.ndarray:
