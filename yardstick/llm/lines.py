@@ -51,8 +51,9 @@ def frequent_words(docs: DataFrame) -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = word_hashes("\n".join(batch.column(0).to_pylist()))
-            found, counts = np.unique(words, return_counts=True)
+            words = np.sort(word_hashes("\n".join(batch.column(0).to_pylist())))
+            firsts = np.flatnonzero(np.r_[True, words[1:] != words[:-1]][:len(words)])
+            found, counts = words[firsts], np.diff(np.r_[firsts, len(words)])
             often = counts > len(words) / (2 * RARE)
             often &= counts > 1
             yield pa.RecordBatch.from_arrays(
@@ -83,7 +84,9 @@ def line_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 if len(known):
                     found = np.minimum(np.searchsorted(known, words), len(known) - 1)
                     rank = np.where(known[found] == words, ranks[found], rank)
-                by = np.lexsort((rank, line))
+                by = np.argsort(rank)
+                # Numbers of 16 bits are sorted much faster.
+                by = by[np.argsort(line[by].astype(np.uint16 if len(of_text) <= 1 << 16 else np.int64), kind="stable")]
                 words, line = words[by], line[by]
                 new = np.ones(len(words), bool)
                 new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])

@@ -31,19 +31,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def hashed_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word begins, and its hash; words are runs without ASCII white space, and A-Z count as a-z."""
-    data = np.frombuffer(text, np.uint8)
+    data = np.frombuffer(b" " + text, np.uint8)
     space = _SPACES[data]
-    starts = np.flatnonzero(~space & np.r_[True, space[:-1]]) if len(data) else np.empty(0, np.int64)
-    ends = np.r_[starts[WORDS_AT_ONCE::WORDS_AT_ONCE], len(data)]
-    longest = int(np.diff(np.r_[0, ends]).max(initial=0)) + 1
-    forth, back = _TABLES if longest <= len(_TABLES[0]) else (_powers(_STEP, longest), _powers(_BACK, longest))
+    starts = np.flatnonzero(space[:-1] > space[1:]) + 1
     hashes = np.empty(len(starts), np.uint64)
-    for i, end in zip(range(0, len(starts), WORDS_AT_ONCE), ends):
-        own = starts[i:i + WORDS_AT_ONCE] - starts[i]
-        values = _BYTES[data[starts[i]:end]]
+    for i in range(0, len(starts), WORDS_AT_ONCE):
+        own = starts[i:i + WORDS_AT_ONCE]
+        end = starts[i + WORDS_AT_ONCE] if i + WORDS_AT_ONCE < len(starts) else len(data)
+        values, places = _BYTES[data[own[0]:end]], own - own[0]
+        forth, back = _TABLES if len(values) <= len(_TABLES[0]) else (_powers(_STEP, len(values)), _powers(_BACK, len(values)))
         values *= forth[:len(values)]
-        hashes[i:i + len(own)] = np.add.reduceat(values, own) * back[own]
-    return starts, mix(hashes)
+        hashes[i:i + len(own)] = np.add.reduceat(values, places) * back[places]
+    return starts - 1, mix(hashes)
 
 
 _TABLES = _powers(_STEP, 16 * WORDS_AT_ONCE), _powers(_BACK, 16 * WORDS_AT_ONCE)
