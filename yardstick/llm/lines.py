@@ -26,6 +26,7 @@ ENTRIES_AT_ONCE = 300_000
 #: Size and step of the table that tells which lines may be wanted for verification; it takes 8 MB.
 SLOTS = 1 << 26
 SLOT_STEP = 7919
+WIDE = ["bits_0", "bits_1", "bits_2", "bits_3"]
 
 
 def _places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -185,6 +186,20 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("x"), batch.column("y"), pa.array(similar)], ["x", "y", "similar"])
 
 
+def _wide_sketches(lines: list[str]) -> list[np.ndarray]:
+    """The size of each line's set, and its parity sketch of 256 bits in four columns."""
+    words, line = _words(pa.array(lines, pa.string()))
+    by = np.lexsort((words, line))
+    words, line = words[by], line[by]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+    words, line = words[new], line[new]
+    starts = np.searchsorted(line, np.arange(len(lines)))
+    bit, part = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(3)
+    columns = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), starts).view(np.int64) for k in range(4)]
+    return [np.diff(np.r_[starts, len(words)]), *columns]
+
+
 def _slots(places: DataFrame) -> np.ndarray:
     """A bit for each of ``SLOTS`` slots: whether a place (text_hash, line) falls on it."""
     slot = (F.col("text_hash").bitwiseAND(SLOTS - 1) + F.col("line") * SLOT_STEP).bitwiseAND(SLOTS - 1) + 1
@@ -197,7 +212,7 @@ def _slots(places: DataFrame) -> np.ndarray:
 
 
 def _line_texts(places: DataFrame, docs: DataFrame) -> DataFrame:
-    """The text of each of ``places`` (node, text_hash, line).
+    """The text, set size and wide sketch of each of ``places`` (node, text_hash, line), none of them a line without words.
 
     Lines whose slot no place falls on stay out of the shuffle; with very many places that saves less, and changes nothing.
     """
@@ -208,6 +223,8 @@ def _line_texts(places: DataFrame, docs: DataFrame) -> DataFrame:
             of_text, place = _places(batch.column("text"))
             slot = (batch.column("text_hash").to_numpy()[of_text] % SLOTS + place * SLOT_STEP) % SLOTS
             hit = np.flatnonzero(taken[slot >> 3] >> (slot & 7) & 1)
+            if not len(hit):
+                continue
             of_text, place = of_text[hit], place[hit]
             own, split = -1, []
             texts = []
@@ -219,9 +236,16 @@ def _line_texts(places: DataFrame, docs: DataFrame) -> DataFrame:
                 [batch.column("text_hash").take(pa.array(of_text)), pa.array(place.astype(np.int32)), pa.array(texts, pa.string())],
                 ["text_hash", "line", "text"])
 
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                columns = map(pa.array, _wide_sketches(batch.column("text").to_pylist()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["node", "text", "size", *WIDE])
+
     return (docs.select("text_hash", "text").mapInArrow(picked, "text_hash long, line int, text string")
             .groupBy("text_hash", "line").agg(F.any_value("text").alias("text"))
-            .join(places, ["text_hash", "line"]).select("node", "text"))
+            .join(places, ["text_hash", "line"]).select("node", "text")
+            .mapInArrow(sketched, f"node long, text string, size long, {' long, '.join(WIDE)} long"))
 
 
 def _checked(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -229,8 +253,16 @@ def _checked(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
     places = settle(pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct().join(firsts, "node")
                     .select("node", "first.text_hash", "first.line"), "line-places")
     with settled_for_now(_line_texts(places, docs), "line-texts") as texts:
-        return settle(pairs.join(texts.toDF("x", "text_x"), "x").join(texts.toDF("y", "text_y"), "y")
-                      .select("x", "y", "text_x", "text_y").mapInArrow(_verified, "x long, y long, similar boolean"), "checked-lines")
+        sketches = texts.select("node", F.struct("size", *WIDE).alias("sketch"))
+        both = F.col("a.size") + F.col("b.size")
+        apart = sum(F.bit_count(F.col(f"a.{part}").bitwiseXOR(F.col(f"b.{part}"))) for part in WIDE)
+        near = apart <= both - 2 * F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+        told = settle(pairs.join(sketches.toDF("x", "a"), "x").join(sketches.toDF("y", "b"), "y").select("x", "y", near.alias("near")),
+                      "sketched-pairs")
+        texts = texts.select("node", "text")
+        verified = (told.where("near").join(texts.toDF("x", "text_x"), "x").join(texts.toDF("y", "text_y"), "y")
+                    .select("x", "y", "text_x", "text_y").mapInArrow(_verified, "x long, y long, similar boolean"))
+        return settle(verified.union(told.where("not near").select("x", "y", F.lit(False))), "checked-lines")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
