@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 
 from yardstick.llm import lines, minhash, mixing, nearest_vectors, packing, personal_data, quality, similar_vectors, token_files
 from yardstick.llm.components import connected_components
+from yardstick.llm.settled import FREE_SHUFFLES, settled_for_now
+from yardstick.llm.shingles import WORDS_AT_ONCE, hashed_words, word_hashes
 from yardstick.plans.workspace import new_output_dir
 
 DOCS = "doc_id long, text string, source string, block string"
@@ -82,6 +84,37 @@ def test_packed_ids_are_read_from_any_place(bits):
     assert (token_files.unpack_bits(packed, bits, 1000, 2500) == ids[1000:2500]).all()
 
 
+def test_a_word_has_the_same_hash_wherever_it_stands():
+    starts, found = hashed_words(b"  Ab cd\nab  CD \x0bq")
+    assert starts.tolist() == [2, 5, 8, 12, 16]
+    assert found[0] == found[2] and found[1] == found[3] and len(set(found.tolist())) == 3
+    words = [f"w{i}" for i in range(2 * WORDS_AT_ONCE + 5)]
+    found = word_hashes(" ".join(words))
+    assert len(set(found.tolist())) == len(words)
+    assert all(word_hashes(words[i])[0] == found[i] for i in range(0, len(words), 501))
+    assert word_hashes("x" * 1_000_000 + " ab")[1] == word_hashes("ab")[0]
+    assert len(word_hashes("")) == len(word_hashes(" \n")) == 0
+
+
+def test_scratch_tables_go_and_settings_stay(spark):
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    with settled_for_now(spark.range(9).groupBy((F.col("id") % 3).alias("of")).count(), "test-scratch") as table:
+        assert sorted(table.collect()) == [(0, 3), (1, 3), (2, 3)]
+        folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
+        assert os.path.isdir(folder)
+    assert not os.path.exists(folder) and spark.conf.get(FREE_SHUFFLES, None) == before
+
+
+def test_lines_are_repeated_from_a_similarity_of_four_fifths(spark):
+    """Lines of ten words, made up: 9 in common of 11 is enough, 8 of 12 is not; the first candidate may be the wrong one."""
+    words = [f"word{i}" for i in range(10)]
+    texts = [words, [*words[:9], "new"], [*words[:8], "un", "like"], [*words[:8], "un", "alike"]]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts)]
+    found = {row.doc_id: row.n_removed for row in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    sets = [set(text) for text in texts]
+    assert found == {i: int(any(len(own & sets[j]) >= 0.8 * len(own | sets[j]) for j in range(i))) for i, own in enumerate(sets)}
+
+
 def test_near_duplicates_share_the_smallest_id(docs):
     found = {row.doc_id: row.component_id for row in minhash.near_duplicates(docs).where("doc_id is not null").collect()}
     assert found == {i: 0 if i in (0, 1, 2) else 8 if i == 8 else i for i in range(12)}
