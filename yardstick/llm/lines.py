@@ -19,14 +19,18 @@ from yardstick.llm.shingles import hashed_words, mix, word_hashes
 SIMILARITY = 0.8
 #: Shorter lines say too little to be told from chance, and stay.
 LEAST_WORDS = 5
-#: Words that make up more than one in so many are ranked by count; rarer ones come before them, ordered by hash.
-RARE = 200_000
+#: Words are counted in so many buckets of their hashes; the fuller its bucket, the later a word comes in the order of rarity.
+BUCKETS = 1 << 20
+#: Buckets whose counts travel in one row.
+BUCKETS_AT_ONCE = 1 << 14
+#: A word is told by its bucket's rank and 28 more bits of its hash; the 16 bits above them number the lines of one sort.
+RANK_SHIFT, LINE_SHIFT = 28, 48
+LINES_AT_ONCE = 1 << 16
 TEXTS_AT_ONCE = 512
 ENTRIES_AT_ONCE = 300_000
 #: Size and step of the table that tells which lines may be wanted for verification; it takes 8 MB.
 SLOTS = 1 << 26
 SLOT_STEP = 7919
-WIDE = ["bits_0", "bits_1", "bits_2", "bits_3"]
 
 
 def _places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,100 +41,123 @@ def _places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All words of the texts as hashes, and the running number of each one's line."""
+    """All words of the texts as hashes, line by line, and how many each line has."""
     data = "\n".join(texts.to_pylist()).encode()
     starts, words = hashed_words(data)
-    return words, np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")), starts)
+    breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n"))
+    return words, np.diff(np.r_[0, np.searchsorted(starts, breaks), len(words)])
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of the words above one in ``RARE`` of the corpus, most frequent last.
+def bucket_ranks(docs: DataFrame) -> np.ndarray:
+    """The place of each of the ``BUCKETS`` of words in the order of their counts over all texts, the rarest first.
 
-    Each batch of texts reports the words that are frequent in it, so a word's count can fall short by one in ``RARE`` of
-    all words; that only moves it within the order. There are at most ``2 * RARE`` of them.
+    A task sends its counts in rows of ``BUCKETS_AT_ONCE``, and those of the same buckets are added up as they arrive.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            words = np.sort(word_hashes("\n".join(batch.column(0).to_pylist())))
-            firsts = np.flatnonzero(np.r_[True, words[1:] != words[:-1]][:len(words)])
-            found, counts = words[firsts], np.diff(np.r_[firsts, len(words)])
-            often = counts > len(words) / (2 * RARE)
-            often &= counts > 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([0, *found[often].view(np.int64)]), pa.array([len(words), *counts[often]], pa.int64())], ["word", "n"])
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                words = word_hashes("\n".join(batch.column(0)[at:at + TEXTS_AT_ONCE].to_pylist()))
+                np.add.at(counts, _bucket(words), 1)
+        yield from rows(dict(enumerate(np.split(counts, BUCKETS // BUCKETS_AT_ONCE))))
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+        yield from rows(sums)
+
+    def rows(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for part, counts in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts.tobytes()])], ["part", "counts"])
+
+    kind = "part int, counts binary"
+    sums = docs.select("text").mapInArrow(counted, kind).repartition("part").mapInArrow(added, kind).toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    for part, own in zip(sums["part"].to_pylist(), sums["counts"].to_pylist()):
+        counts[part * BUCKETS_AT_ONCE:(part + 1) * BUCKETS_AT_ONCE] = np.frombuffer(own, np.int64)
+    ranks = np.empty(BUCKETS, np.uint32)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(BUCKETS, dtype=np.uint32)
+    return ranks
 
-    counts = settle(docs.select("text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.where("word = 0").agg(F.sum("n")).first()[0] or 0
-    rows = counts.where((F.col("word") != 0) & (F.col("n") > total / RARE)).toArrow()
-    words, n = rows["word"].to_numpy(), rows["n"].to_numpy()
-    return words[np.lexsort((words, n))].view(np.uint64)
 
+def _bucket(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
 
-def line_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """A row per line of at least ``LEAST_WORDS`` words: where it stands, its set's size, 128-bit print, sketch and prefix.
 
-    A sketch has 64 bits, each the parity of how many words of the set fall on it: two sets differ in at least as many words
-    as their sketches in bits.
+def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
+    """A row per line of at least ``LEAST_WORDS`` words: where it stands, its set's size, 128-bit print, sketches and prefix.
+
+    The sketch has 128 bits in two columns, each bit the parity of how many words of the set fall on it: two sets differ in at
+    least as many words as their sketches in bits.
     """
-    order = np.argsort(frequent)
-    known, ranks = frequent[order], order.astype(np.uint64) + np.uint64(2**63)
+    word_bits = np.uint64((1 << LINE_SHIFT) - 1)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 texts = batch.column("text")[at:at + TEXTS_AT_ONCE]
-                (words, line), (of_text, place) = _words(texts), _places(texts)
-                rank = words >> np.uint64(1)
-                if len(known):
-                    found = np.minimum(np.searchsorted(known, words), len(known) - 1)
-                    rank = np.where(known[found] == words, ranks[found], rank)
-                by = np.argsort(rank)
-                # Numbers of 16 bits are sorted much faster.
-                by = by[np.argsort(line[by].astype(np.uint16 if len(of_text) <= 1 << 16 else np.int64), kind="stable")]
-                words, line = words[by], line[by]
-                new = np.ones(len(words), bool)
-                new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-                words, line = words[new], line[new]
-                if not len(words):
-                    continue
-                starts = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
-                sizes = np.diff(np.r_[starts, len(words)])
-                bit = np.uint64(1) << (words & np.uint64(63))
-                prints = [np.add.reduceat(mix(words + np.uint64(k)), starts).view(np.int64) for k in (1, 2)]
-                sketch = np.bitwise_xor.reduceat(bit, starts).view(np.int64)
-                keep = np.flatnonzero(sizes >= LEAST_WORDS)
-                ends = starts + sizes - np.ceil(SIMILARITY * sizes - 1e-9).astype(np.int64) + 1
-                lengths = (ends - starts)[keep]
-                prefix = words[np.repeat(starts[keep] - np.r_[0, np.cumsum(lengths)[:-1]], lengths) + np.arange(lengths.sum())]
-                rows = pa.array(of_text[line[starts[keep]]] + at)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows),
-                     pa.array(place[line[starts[keep]]].astype(np.int32)), pa.array(sizes[keep].astype(np.int32)),
-                     *(pa.array(x[keep]) for x in prints), pa.array(sketch[keep]),
-                     pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), prefix.view(np.int64))],
-                    ["doc_id", "text_hash", "line", "size", "print_1", "print_2", "sketch", "prefix"])
+                (words, counts), (of_text, place) = _words(texts), _places(texts)
+                words = ranks[_bucket(words)].astype(np.uint64) << np.uint64(RANK_SHIFT) | words & np.uint64((1 << RANK_SHIFT) - 1)
+                before = np.r_[0, np.cumsum(counts)]
+                for first in range(0, len(counts), LINES_AT_ONCE):
+                    n = counts[first:first + LINES_AT_ONCE]
+                    line = np.repeat(np.arange(len(n), dtype=np.uint64) << np.uint64(LINE_SHIFT), n)
+                    own = np.sort(words[before[first]:before[first + len(n)]] | line)
+                    own = own[np.r_[True, own[1:] != own[:-1]][:len(own)]]
+                    if len(own):
+                        line, *columns = sets((own >> np.uint64(LINE_SHIFT)).astype(np.int64) + first, own & word_bits)
+                        rows = pa.array(of_text[line] + at)
+                        yield pa.RecordBatch.from_arrays(
+                            [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows),
+                             pa.array(place[line].astype(np.int32)), *columns],
+                            ["doc_id", "text_hash", "line", "size", "print_1", "print_2", "sketch_1", "sketch_2", "prefix"])
+
+    def sets(line: np.ndarray, words: np.ndarray) -> list:
+        """The numbers of the lines with enough words, and the columns that describe them."""
+        starts = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
+        sizes = np.diff(np.r_[starts, len(words)])
+        prints = [np.add.reduceat(mix(words | np.uint64(k << LINE_SHIFT)), starts) for k in (1, 2)]
+        bit, half = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(1)
+        sketches = [np.bitwise_xor.reduceat(bit * (half == k), starts) for k in (0, 1)]
+        keep = np.flatnonzero(sizes >= LEAST_WORDS)
+        starts, sizes = starts[keep], sizes[keep]
+        lengths = sizes - np.ceil(SIMILARITY * sizes - 1e-9).astype(np.int64) + 1
+        ends = np.r_[0, np.cumsum(lengths)]
+        prefix = words[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        return [line[starts], pa.array(sizes.astype(np.int32)), *(pa.array(x[keep].view(np.int64)) for x in prints + sketches),
+                pa.ListArray.from_arrays(ends.astype(np.int32), prefix.view(np.int64))]
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(described, f"doc_id {kind}, text_hash long, line int, size int, print_1 long, print_2 long, "
-                                      "sketch long, prefix array<long>")
+                                      "sketch_1 long, sketch_2 long, prefix array<long>")
 
 
-def _meetings(word: np.ndarray, at: np.ndarray, size: np.ndarray, sketch: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of later and earlier entries of one word whose sets may be similar, for entries in the order of their words.
+def _meetings(word: np.ndarray, at: np.ndarray, size: np.ndarray, sketches: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of entries of one word whose sets may be similar, for entries in the order of their words, then sizes.
 
-    Two sets that meet in a prefix word can be too far apart by size, by the words that are left after it, or by sketch.
+    Each entry is compared with those before it that are large enough. Two sets that meet in a prefix word can still be too
+    far apart by sketch, or by the words that are left after it. No place comes twice on the same side of one result.
     """
-    later, back = np.arange(len(word)), 1
-    while len(later := later[later >= back]) and len(later := later[word[later] == word[later - back]]):
-        earlier = later - back
-        both = size[later] + size[earlier]
-        differ = both - 2 * np.ceil(both * SIMILARITY / (1 + SIMILARITY) - 1e-9)
-        left = np.minimum(size[later] - at[later], size[earlier] - at[earlier])
-        apart = np.bitwise_count(sketch[later] ^ sketch[earlier])
-        near = (both - 2 * left <= differ) & (apart <= differ)
-        yield later[near], earlier[near]
+    group = np.cumsum(np.r_[False, word[1:] != word[:-1]][:len(word)]) << 32
+    least = np.ceil(SIMILARITY * size - 1e-9).astype(np.int64)
+    partners = np.arange(len(word)) - np.searchsorted(group + size, group + least)
+    differ = size * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9
+    larger, back = np.flatnonzero(partners), 1
+    while len(larger):
+        x, y = larger, larger - back
+        apart = 0
+        for sketch in sketches:
+            apart = apart + np.bitwise_count(sketch[x] ^ sketch[y])
+            near = np.flatnonzero(apart <= differ[x] + differ[y])
+            x, y, apart = x[near], y[near], apart[near]
+        left = np.minimum(size[x] - at[x], size[y] - at[y])
+        near = size[x] + size[y] - 2 * left <= differ[x] + differ[y]
+        yield x[near], y[near]
         back += 1
+        larger = larger[partners[larger] >= back]
 
 
 def _candidates(entries: DataFrame) -> DataFrame:
@@ -138,6 +165,7 @@ def _candidates(entries: DataFrame) -> DataFrame:
 
     Of an ``open`` entry all such pairs come back; of any other one, that with the earliest y in each list.
     """
+    none = np.iinfo(np.int64).max
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = []
@@ -145,22 +173,27 @@ def _candidates(entries: DataFrame) -> DataFrame:
             if not more and not rest:
                 return
             table = pa.Table.from_batches(rest + (more or [])).combine_chunks()
-            word, node, at, size = (table[name].to_numpy() for name in ("word", "node", "at", "size"))
+            word = table["word"].to_numpy()
             whole = int(np.searchsorted(word, word[-1])) if more else len(word)
             rest = table.slice(whole).to_batches()
-            sketch = table["sketch"].to_numpy()[:whole].view(np.uint64)
-            every = table["open"].to_numpy()[:whole]
-            earliest, found = np.full(whole, -1), []
-            for later, earlier in _meetings(word[:whole], at[:whole], size[:whole], sketch):
-                earliest[later] = earlier
-                if len(all_of := np.flatnonzero(every[later])):
-                    found.append((later[all_of], earlier[all_of]))
-            one = np.flatnonzero((earliest >= 0) & ~every)
-            found.append((one, earliest[one]))
+            word = word[:whole]
+            by = np.argsort(np.cumsum(np.r_[False, word[1:] != word[:-1]][:whole]) << 32 | table["size"].to_numpy()[:whole])
+            node, at, size, every = (table[name].to_numpy()[by] for name in ("node", "at", "size", "open"))
+            sketches = [table[name].to_numpy()[by].view(np.uint64) for name in ("sketch_1", "sketch_2")]
+            earliest, found = np.full(whole, none), []
+            for a, b in _meetings(word, at.astype(np.int64), size.astype(np.int64), sketches):
+                turned = node[a] < node[b]
+                for x, y in ((a[~turned], b[~turned]), (b[turned], a[turned])):
+                    earliest[x] = np.minimum(earliest[x], node[y])
+                    if len(all_of := np.flatnonzero(every[x])):
+                        found.append((node[x[all_of]], node[y[all_of]]))
+            one = np.flatnonzero((earliest < none) & ~every)
+            found.append((node[one], earliest[one]))
             for x, y in found:
-                yield pa.RecordBatch.from_arrays([pa.array(node[x]), pa.array(node[y])], ["x", "y"])
+                yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
 
-    return entries.repartition("word").sortWithinPartitions("word", "node").mapInArrow(compared, "x long, y long")
+    # Spark sorts by a single number much faster than by two, so sizes are put in order above.
+    return entries.repartition("word").sortWithinPartitions("word").mapInArrow(compared, "x long, y long")
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch] | None]:
@@ -186,20 +219,6 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("x"), batch.column("y"), pa.array(similar)], ["x", "y", "similar"])
 
 
-def _wide_sketches(lines: list[str]) -> list[np.ndarray]:
-    """The size of each line's set, and its parity sketch of 256 bits in four columns."""
-    words, line = _words(pa.array(lines, pa.string()))
-    by = np.lexsort((words, line))
-    words, line = words[by], line[by]
-    new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-    words, line = words[new], line[new]
-    starts = np.searchsorted(line, np.arange(len(lines)))
-    bit, part = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(3)
-    columns = [np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), starts).view(np.int64) for k in range(4)]
-    return [np.diff(np.r_[starts, len(words)]), *columns]
-
-
 def _slots(places: DataFrame) -> np.ndarray:
     """A bit for each of ``SLOTS`` slots: whether a place (text_hash, line) falls on it."""
     slot = (F.col("text_hash").bitwiseAND(SLOTS - 1) + F.col("line") * SLOT_STEP).bitwiseAND(SLOTS - 1) + 1
@@ -212,7 +231,7 @@ def _slots(places: DataFrame) -> np.ndarray:
 
 
 def _line_texts(places: DataFrame, docs: DataFrame) -> DataFrame:
-    """The text, set size and wide sketch of each of ``places`` (node, text_hash, line), none of them a line without words.
+    """The text of each of ``places`` (node, text_hash, line).
 
     Lines whose slot no place falls on stay out of the shuffle; with very many places that saves less, and changes nothing.
     """
@@ -236,16 +255,9 @@ def _line_texts(places: DataFrame, docs: DataFrame) -> DataFrame:
                 [batch.column("text_hash").take(pa.array(of_text)), pa.array(place.astype(np.int32)), pa.array(texts, pa.string())],
                 ["text_hash", "line", "text"])
 
-    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                columns = map(pa.array, _wide_sketches(batch.column("text").to_pylist()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["node", "text", "size", *WIDE])
-
     return (docs.select("text_hash", "text").mapInArrow(picked, "text_hash long, line int, text string")
             .groupBy("text_hash", "line").agg(F.any_value("text").alias("text"))
-            .join(places, ["text_hash", "line"]).select("node", "text")
-            .mapInArrow(sketched, f"node long, text string, size long, {' long, '.join(WIDE)} long"))
+            .join(places, ["text_hash", "line"]).select("node", "text"))
 
 
 def _checked(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -253,16 +265,9 @@ def _checked(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
     places = settle(pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct().join(firsts, "node")
                     .select("node", "first.text_hash", "first.line"), "line-places")
     with settled_for_now(_line_texts(places, docs), "line-texts") as texts:
-        sketches = texts.select("node", F.struct("size", *WIDE).alias("sketch"))
-        both = F.col("a.size") + F.col("b.size")
-        apart = sum(F.bit_count(F.col(f"a.{part}").bitwiseXOR(F.col(f"b.{part}"))) for part in WIDE)
-        near = apart <= both - 2 * F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
-        told = settle(pairs.join(sketches.toDF("x", "a"), "x").join(sketches.toDF("y", "b"), "y").select("x", "y", near.alias("near")),
-                      "sketched-pairs")
-        texts = texts.select("node", "text")
-        verified = (told.where("near").join(texts.toDF("x", "text_x"), "x").join(texts.toDF("y", "text_y"), "y")
+        verified = (pairs.join(texts.toDF("x", "text_x"), "x").join(texts.toDF("y", "text_y"), "y")
                     .select("x", "y", "text_x", "text_y").mapInArrow(_verified, "x long, y long, similar boolean"))
-        return settle(verified.union(told.where("not near").select("x", "y", F.lit(False))), "checked-lines")
+        return settle(verified, "checked-lines")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -271,21 +276,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Lines come in the order of doc_id, then place. A line is repeated if an earlier one has the same set of words or one of a
     similarity of at least ``SIMILARITY``, whether or not that one is repeated itself.
     """
-    lines = settle(line_sets(docs, frequent_words(docs)), "lines")
+    lines = settle(line_sets(docs, bucket_ranks(docs)), "lines")
     firsts = settle(
         lines.groupBy("print_1", "print_2", "size")
-        .agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first"), F.any_value("sketch").alias("sketch"),
-             F.any_value("prefix").alias("prefix"))
+        .agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first"),
+             *(F.any_value(name).alias(name) for name in ("sketch_1", "sketch_2", "prefix")))
         .repartitionByRange("first").sortWithinPartitions("first")
         .withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
-    entries = firsts.select(F.posexplode("prefix").alias("at", "word"), "node", "size", "sketch")
+    entries = firsts.select(F.posexplode("prefix").alias("at", "word"), "node", "size", "sketch_1", "sketch_2")
     pairs = settle(_candidates(entries.withColumn("open", F.lit(False))).groupBy("x").agg(F.min("y").alias("y")), "line-pairs")
     places = firsts.select("node", "first")
     checked = _checked(pairs, places, docs)
     repeated = checked.where("similar").select("x")
     # The few lines that are unlike their first candidate are compared with all others that they may resemble.
     rest = checked.where("not similar").select(F.col("x").alias("node"))
-    words = firsts.join(rest, "node", "left_semi").select(F.explode("prefix").alias("word")).distinct()
+    words = settle(firsts.join(rest, "node", "left_semi").select(F.explode("prefix").alias("word")).distinct(), "open-words")
     with settled_for_now(entries.join(words, "word", "left_semi"), "word-lists") as lists:
         again = (lists.join(rest.withColumn("is_open", F.lit(True)), "node", "left")
                  .withColumn("open", F.coalesce("is_open", F.lit(False))).drop("is_open"))
