@@ -105,8 +105,10 @@ def test_scratch_tables_go_and_settings_stay(spark):
     assert not os.path.exists(folder) and spark.conf.get(FREE_SHUFFLES, None) == before
 
 
-def test_lines_are_repeated_from_a_similarity_of_four_fifths(spark):
+@pytest.mark.parametrize("few", [0, 1, lines.FEW])
+def test_lines_are_repeated_from_a_similarity_of_four_fifths(spark, monkeypatch, few):
     """Lines of ten words, made up: 9 in common of 11 is enough, 8 of 12 is not; the first candidate may be the wrong one."""
+    monkeypatch.setattr(lines, "FEW", few)
     words = [f"word{i}" for i in range(10)]
     texts = [words, [*words[:9], "new"], [*words[:8], "un", "like"], [*words[:8], "un", "alike"]]
     rows = [(i, " ".join(text)) for i, text in enumerate(texts)]

@@ -26,6 +26,8 @@ BUCKETS_AT_ONCE = 1 << 14
 #: A word is told by its bucket's rank and 28 more bits of its hash; the 16 bits above them number the lines of one sort.
 RANK_SHIFT, LINE_SHIFT = 28, 48
 LINES_AT_ONCE = 1 << 16
+#: How many candidates a line takes from one word's list at first; where none of them is similar, it takes all.
+FEW = 8
 TEXTS_AT_ONCE = 512
 ENTRIES_AT_ONCE = 300_000
 #: Size and step of the table that tells which lines may be wanted for verification; it takes 8 MB.
@@ -163,9 +165,8 @@ def _meetings(word: np.ndarray, at: np.ndarray, size: np.ndarray, sketches: list
 def _candidates(entries: DataFrame) -> DataFrame:
     """Pairs (x, y) of nodes that may be similar, y being earlier.
 
-    Of an ``open`` entry all such pairs come back; of any other one, that with the earliest y in each list.
+    Of an ``open`` entry all such pairs come back; of any other one, ``FEW`` of each list, and a pair without y if there are more.
     """
-    none = np.iinfo(np.int64).max
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = []
@@ -180,17 +181,17 @@ def _candidates(entries: DataFrame) -> DataFrame:
             by = np.argsort(np.cumsum(np.r_[False, word[1:] != word[:-1]][:whole]) << 32 | table["size"].to_numpy()[:whole])
             node, at, size, every = (table[name].to_numpy()[by] for name in ("node", "at", "size", "open"))
             sketches = [table[name].to_numpy()[by].view(np.uint64) for name in ("sketch_1", "sketch_2")]
-            earliest, found = np.full(whole, none), []
+            met, found = np.zeros(whole, np.int64), []
             for a, b in _meetings(word, at.astype(np.int64), size.astype(np.int64), sketches):
                 turned = node[a] < node[b]
                 for x, y in ((a[~turned], b[~turned]), (b[turned], a[turned])):
-                    earliest[x] = np.minimum(earliest[x], node[y])
-                    if len(all_of := np.flatnonzero(every[x])):
-                        found.append((node[x[all_of]], node[y[all_of]]))
-            one = np.flatnonzero((earliest < none) & ~every)
-            found.append((node[one], earliest[one]))
-            for x, y in found:
-                yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
+                    met[x] += 1
+                    keep = every[x] | (met[x] <= FEW)
+                    found.append((node[x[keep]], node[y[keep]]))
+            more = node[(met > FEW) & ~every]
+            x, y = (np.concatenate([np.zeros(0, np.int64), *column]) for column in (zip(*found) if found else ((), ())))
+            yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
+            yield pa.RecordBatch.from_arrays([pa.array(more), pa.nulls(len(more), pa.int64())], ["x", "y"])
 
     # Spark sorts by a single number much faster than by two, so sizes are put in order above.
     return entries.repartition("word").sortWithinPartitions("word").mapInArrow(compared, "x long, y long")
@@ -270,6 +271,16 @@ def _checked(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
         return settle(verified, "checked-lines")
 
 
+def _all_candidates(rest: DataFrame, firsts: DataFrame, entries: DataFrame) -> DataFrame:
+    """All pairs (x, y) for the few lines x of ``rest``, from the whole lists of their words."""
+    rest = rest.toDF("node")
+    words = settle(firsts.join(rest, "node", "left_semi").select(F.explode("prefix").alias("word")).distinct(), "open-words")
+    with settled_for_now(entries.join(words, "word", "left_semi"), "word-lists") as lists:
+        again = (lists.join(rest.withColumn("is_open", F.lit(True)), "node", "left")
+                 .withColumn("open", F.coalesce("is_open", F.lit(False))).drop("is_open"))
+        return settle(_candidates(again).where("y is not null").join(rest.toDF("x"), "x", "left_semi").distinct(), "line-pairs")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Where ``docs`` (doc_id, text, text_hash) repeat an earlier line: doc_id, text_hash and lines, an array of places from 0.
 
@@ -284,20 +295,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .repartitionByRange("first").sortWithinPartitions("first")
         .withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
     entries = firsts.select(F.posexplode("prefix").alias("at", "word"), "node", "size", "sketch_1", "sketch_2")
-    pairs = settle(_candidates(entries.withColumn("open", F.lit(False))).groupBy("x").agg(F.min("y").alias("y")), "line-pairs")
+    found = settle(_candidates(entries.withColumn("open", F.lit(False))).distinct(), "line-pairs")
+    pairs = found.where("y is not null")
     places = firsts.select("node", "first")
-    checked = _checked(pairs, places, docs)
-    repeated = checked.where("similar").select("x")
-    # The few lines that are unlike their first candidate are compared with all others that they may resemble.
-    rest = checked.where("not similar").select(F.col("x").alias("node"))
-    words = settle(firsts.join(rest, "node", "left_semi").select(F.explode("prefix").alias("word")).distinct(), "open-words")
-    with settled_for_now(entries.join(words, "word", "left_semi"), "word-lists") as lists:
-        again = (lists.join(rest.withColumn("is_open", F.lit(True)), "node", "left")
-                 .withColumn("open", F.coalesce("is_open", F.lit(False))).drop("is_open"))
-        others = settle(_candidates(again).join(rest.toDF("x"), "x", "left_semi").distinct()
-                        .join(checked.select("x", "y"), ["x", "y"], "left_anti"), "line-pairs")
-    if not others.isEmpty():
-        repeated = repeated.union(_checked(others, places, docs).where("similar").select("x").distinct())
+    # Most lines are like the first candidate, so only the others' further ones are looked at.
+    checked = _checked(settle(pairs.groupBy("x").agg(F.min("y").alias("y")), "line-pairs"), places, docs)
+    further = pairs.join(checked.where("not similar"), "x", "left_semi").join(checked, ["x", "y"], "left_anti")
+    checked = checked.union(_checked(settle(further, "line-pairs"), places, docs))
+    rest = settle(found.where("y is null").join(checked.where("similar"), "x", "left_anti").select("x"), "open-lines")
+    if not rest.isEmpty():
+        checked = checked.union(_checked(_all_candidates(rest, firsts, entries).join(checked, ["x", "y"], "left_anti"), places, docs))
+    repeated = checked.where("similar").select("x").distinct()
 
     known = firsts.join(repeated.toDF("node").withColumn("again", F.lit(True)), "node", "left")
     known = known.select("print_1", "print_2", "size", "first", F.coalesce("again", F.lit(False)).alias("again"))
