@@ -117,6 +117,13 @@ def test_lines_are_repeated_from_a_similarity_of_four_fifths(spark, monkeypatch,
     assert found == {i: int(any(len(own & sets[j]) >= 0.8 * len(own | sets[j]) for j in range(i))) for i, own in enumerate(sets)}
 
 
+def test_short_lines_are_repeated_too(spark):
+    """Of lines with few different words, equal sets are repeated, and four words are like the same with a fifth."""
+    texts = ["All rights reserved.\n\nyes", "yes\n\nall  rights reserved.\nno", "版权所有\nha ha ha ha ha ha", "ha ha\n版权所有\n \nAll rights", "a b c d", "e d c b a", "a b c"]
+    found = lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [texts[0], "\nno", texts[2], " \nAll rights", texts[4], "", texts[6]]
+
+
 def test_near_duplicates_share_the_smallest_id(docs):
     found = {row.doc_id: row.component_id for row in minhash.near_duplicates(docs).where("doc_id is not null").collect()}
     assert found == {i: 0 if i in (0, 1, 2) else 8 if i == 8 else i for i in range(12)}

@@ -17,8 +17,6 @@ from yardstick.llm.settled import settle, settled_for_now
 from yardstick.llm.shingles import hashed_words, mix, word_hashes
 
 SIMILARITY = 0.8
-#: Shorter lines say too little to be told from chance, and stay.
-LEAST_WORDS = 5
 #: Words are counted in so many buckets of their hashes; the fuller its bucket, the later a word comes in the order of rarity.
 BUCKETS = 1 << 20
 #: Buckets whose counts travel in one row.
@@ -90,8 +88,9 @@ def _bucket(words: np.ndarray) -> np.ndarray:
 
 
 def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """A row per line of at least ``LEAST_WORDS`` words: where it stands, its set's size, 128-bit print, sketches and prefix.
+    """A row per line with a word: where it stands, its set's size, 128-bit print, sketches and prefix.
 
+    Sets so small that one word more or less makes them unlike are similar to equal ones alone; their prefix is empty.
     The sketch has 128 bits in two columns, each bit the parity of how many words of the set fall on it: two sets differ in at
     least as many words as their sketches in bits.
     """
@@ -102,34 +101,40 @@ def line_sets(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 texts = batch.column("text")[at:at + TEXTS_AT_ONCE]
                 (words, counts), (of_text, place) = _words(texts), _places(texts)
+                before, filled = np.r_[0, np.cumsum(counts)], np.flatnonzero(counts)
+                least = np.zeros(len(counts), np.uint64)
+                if len(filled):
+                    least[filled] = np.minimum.reduceat(words, before[filled])
                 words = ranks[_bucket(words)].astype(np.uint64) << np.uint64(RANK_SHIFT) | words & np.uint64((1 << RANK_SHIFT) - 1)
-                before = np.r_[0, np.cumsum(counts)]
                 for first in range(0, len(counts), LINES_AT_ONCE):
                     n = counts[first:first + LINES_AT_ONCE]
                     line = np.repeat(np.arange(len(n), dtype=np.uint64) << np.uint64(LINE_SHIFT), n)
                     own = np.sort(words[before[first]:before[first + len(n)]] | line)
                     own = own[np.r_[True, own[1:] != own[:-1]][:len(own)]]
                     if len(own):
-                        line, *columns = sets((own >> np.uint64(LINE_SHIFT)).astype(np.int64) + first, own & word_bits)
+                        line, *columns = sets((own >> np.uint64(LINE_SHIFT)).astype(np.int64) + first, own & word_bits, least)
                         rows = pa.array(of_text[line] + at)
                         yield pa.RecordBatch.from_arrays(
                             [batch.column("doc_id").take(rows), batch.column("text_hash").take(rows),
                              pa.array(place[line].astype(np.int32)), *columns],
                             ["doc_id", "text_hash", "line", "size", "print_1", "print_2", "sketch_1", "sketch_2", "prefix"])
 
-    def sets(line: np.ndarray, words: np.ndarray) -> list:
-        """The numbers of the lines with enough words, and the columns that describe them."""
+    def sets(line: np.ndarray, words: np.ndarray, least: np.ndarray) -> list:
+        """The numbers of the lines with words, and the columns that describe them.
+
+        ``least`` has the smallest whole hash of each line: the shortened ones alone may not tell lines of one word apart.
+        """
         starts = np.flatnonzero(np.r_[True, line[1:] != line[:-1]])
         sizes = np.diff(np.r_[starts, len(words)])
         prints = [np.add.reduceat(mix(words | np.uint64(k << LINE_SHIFT)), starts) for k in (1, 2)]
+        prints[0] ^= least[line[starts]]
         bit, half = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(1)
         sketches = [np.bitwise_xor.reduceat(bit * (half == k), starts) for k in (0, 1)]
-        keep = np.flatnonzero(sizes >= LEAST_WORDS)
-        starts, sizes = starts[keep], sizes[keep]
         lengths = sizes - np.ceil(SIMILARITY * sizes - 1e-9).astype(np.int64) + 1
+        lengths[sizes < SIMILARITY * (sizes + 1) - 1e-9] = 0
         ends = np.r_[0, np.cumsum(lengths)]
         prefix = words[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
-        return [line[starts], pa.array(sizes.astype(np.int32)), *(pa.array(x[keep].view(np.int64)) for x in prints + sketches),
+        return [line[starts], pa.array(sizes.astype(np.int32)), *(pa.array(x.view(np.int64)) for x in prints + sketches),
                 pa.ListArray.from_arrays(ends.astype(np.int32), prefix.view(np.int64))]
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -319,8 +324,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with the lines of ``repeated_lines`` taken out of the texts.
 
-    Adds n_removed. Every document stays, even if no line is left; lines under ``LEAST_WORDS`` different words stay too. A
-    null text stays null. Rows that repeat a whole document, id included, count as one document and lose the same lines.
+    Adds n_removed. Every document stays, even if no line is left; blank lines stay too. A null text stays null. Rows that
+    repeat a whole document, id included, count as one document and lose the same lines.
     """
     keyed = docs.withColumn("text_hash", F.xxhash64("text"))
     found = repeated_lines(keyed.where("text is not null").select("doc_id", "text", "text_hash"))
