@@ -177,6 +177,18 @@ def test_vectors_link_by_cosine_within_a_label(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(900, 904))
 
 
+def test_a_large_group_of_near_copies_is_linked(spark):
+    """A third of the vectors are near copies of one; at least nine in ten of their links are found."""
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 64))
+    vectors[:1000] = vectors[0] + rng.normal(size=(1000, 64)) * 0.13
+    made = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = similar_vectors.similar_vectors(spark.createDataFrame(made, "vec_id long, embedding array<double>, label int")).agg(F.sum("n_links")).first()[0]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = int((unit @ unit.T >= 0.98).sum()) - len(unit)
+    assert links > 500_000 and 0.9 * links <= found <= links
+
+
 def test_search_equals_scoring_everything(spark):
     vectors = np.random.default_rng(4).integers(-20, 20, (600, 8))
     stored = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(None, [1] * 8), (700, None)], "vec_id long, vector array<long>")

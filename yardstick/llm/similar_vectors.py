@@ -19,6 +19,10 @@ LEAST_COSINE = 0.98
 PIVOTS = 128
 NEAREST = 8
 LEAST_SHARED = 2
+#: Pivots are chosen among about this many vectors, or up to twice as many, and lie further apart than this cosine. Otherwise a
+#: large group of near copies would supply many of them, and its members would see different ones nearby.
+SAMPLE = 2048
+PIVOT_COSINE = 0.9
 #: Longer inverted lists are split into parts of about this many vectors, and each pair of parts is a group of its own.
 PART = 1000
 
@@ -35,6 +39,16 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def spread_pivots(vectors: np.ndarray) -> np.ndarray:
+    """The first ``PIVOTS`` of the unit vectors that aren't close to an earlier one of them."""
+    chosen, free = [], np.ones(len(vectors), bool)
+    while free.any() and len(chosen) < PIVOTS:
+        chosen.append(int(free.argmax()))
+        free &= vectors @ vectors[chosen[-1]] < PIVOT_COSINE
+        free[chosen[-1]] = False
+    return vectors[chosen]
+
+
 def _compared(key: tuple, table: pa.Table) -> pa.Table:
     """In one group of an inverted list: how many vectors each one links with, and the smallest one it is joined to."""
     pivot, one, other = (key[i].as_py() for i in (2, 3, 4))
@@ -50,7 +64,7 @@ def _compared(key: tuple, table: pa.Table) -> pa.Table:
             same = pivots[:, i, None] == pivots[None, :, j]
             shared += same
             earlier |= same & (pivots[:, i, None] < pivot)
-    linked = (shared >= LEAST_SHARED) & ~earlier & (vectors @ vectors.T >= LEAST_COSINE)
+    linked = (shared >= min(LEAST_SHARED, pivots.shape[1])) & ~earlier & (vectors @ vectors.T >= LEAST_COSINE)
     linked &= parts[:, None] + parts[None, :] == one + other
     if one != other:
         linked &= parts[:, None] != parts[None, :]
@@ -70,17 +84,18 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
 
     Returns vec_id, n_links (other vectors linked directly) and component_id (the smallest vec_id that links reach, its own
     included), a row per vector. Vectors that are null or zero or hold components that are null or not finite, and vectors
-    without a label, link with nothing. Equal vectors are one node with a count, so copies are never paired. The pivots are
-    ``PIVOTS`` vectors chosen by a hash; every vector is indexed.
+    without a label, link with nothing. Equal vectors are one node with a count, so copies are never paired. The pivots are up
+    to ``PIVOTS`` vectors from a sample drawn by a hash; every vector is indexed.
     """
     vectors = vectors.select("vec_id", "embedding", "label")
     usable_rows = vectors.where(usable() & F.col("label").isNotNull())
     nodes = settle(usable_rows.groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
                    .withColumn("node", F.monotonically_increasing_id()), "vectors")
-    samples = nodes.orderBy(F.xxhash64("embedding"), "node").limit(PIVOTS).select("embedding").collect()
+    drawn = F.xxhash64("embedding", "label")
+    samples = sorted(nodes.where(F.pmod(drawn, F.lit(max(nodes.count() // SAMPLE, 1))) == 0).select(drawn, "embedding").collect())
     width = max((len(row.embedding) for row in samples), default=0)
     pivots = np.array([row.embedding for row in samples if len(row.embedding) == width], dtype=np.float64)
-    pivots = unit(pivots) if len(pivots) else pivots
+    pivots = spread_pivots(unit(pivots)) if len(pivots) else pivots
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
