@@ -210,6 +210,14 @@ def test_personal_data_is_found_where_checks_hold(spark):
                          ("iban", "GB82WEST12345698765432"), ("ssn", "123-45-6789")], 2: [], 3: []}
 
 
+def test_numbers_of_a_list_share_their_context(spark):
+    many = [f"{i}-45-6789" for i in range(100, 160)]  # all numbers here are made up
+    texts = {"SSN: " + ", ".join(many): 60, "123-45-6789 (SSN)": 1, "123-45-6789 and 321-54-9876 are SSN": 2, "SSN\nAnn Lee 123-45-6789\nBo Ray 321-54-9876": 2,
+             "123-45-6789, 321-54-9876": 0, "SSN 123-45-6789, then part 321-54-9876, 321-54-9877": 1}
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [sum(x.kind == "ssn" for x in row.spans) for row in found] == list(texts.values())
+
+
 def test_quality_is_learned_from_positives_alone(spark):
     good = [(i, _words(i, 80)) for i in range(200)]
     bad = [(i, _words(i, 80).upper().replace(" ", "!! ")) for i in range(200, 300)]

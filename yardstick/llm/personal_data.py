@@ -34,6 +34,8 @@ KINDS = (
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARACTERS = 40
+#: A word that ends a list of values: one in small letters, other than "and" and "or". Names may stand between the values.
+OTHER_WORD = r"(?<!\p{L})(?!(?:and|or|und|oder|y|e|o|u|et|ou)(?!\p{L}))\p{Ll}"
 CONTEXT_SCORE = 0.2
 LEAST_SCORE = 0.5
 SUM_BLOCK = 256
@@ -62,13 +64,34 @@ def _running_totals(numbers: Column) -> Column:
 
 
 def _proposed(text: Column, kind: Kind) -> Column:
-    """The pattern's matches from left to right: value, start (in characters) and the text since the match before."""
+    """The pattern's matches from left to right: value, end (in characters) and whether words nearby speak for the kind."""
     pieces, found = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    both = F.arrays_zip(F.slice(pieces, F.lit(1), F.size(found)).alias("before"), found.alias("value"))
+    both = _bound(pieces, lambda own: F.arrays_zip(
+        F.slice(own, F.lit(1), F.size(found)).alias("before"), found.alias("value"), _near(own, kind).alias("near")))
     sized = _bound(both, lambda own: F.struct(
         own.alias("own"), _running_totals(F.transform(own, lambda x: F.length(x["before"]) + F.length(x["value"]))).alias("ends")))
     return _bound(sized, lambda s: F.transform(s["own"], lambda x, i: F.struct(
-        x["value"].alias("value"), x["before"].alias("before"), s["ends"][i].alias("end"))))
+        x["value"].alias("value"), (x["near"] == "+").alias("near"), s["ends"][i].alias("end"))))
+
+
+def _near(pieces: Column, kind: Kind) -> Column:
+    """For each match between ``pieces`` of a text, "+" if context stands before or after it or another one of its list, else "-".
+
+    A list is a run of matches with little between them and no ``OTHER_WORD``. The marks of all lists are put in one string,
+    with a bar before each list, as strings are split and joined in one pass however long a list is.
+    """
+
+    def speaks(part: Column) -> Column:
+        return F.lower(part).rlike(kind.context)
+
+    def mark(piece: Column, i: Column) -> Column:
+        before, after = F.right(piece, F.lit(CONTEXT_CHARACTERS)), F.left(F.get(pieces, i + 1), F.lit(CONTEXT_CHARACTERS))
+        same_list = (i > 0) & (F.length(piece) <= CONTEXT_CHARACTERS) & ~piece.rlike(OTHER_WORD)
+        return F.concat(F.when(same_list, "").otherwise("|"), F.when(speaks(before) | speaks(after), "+").otherwise("-"))
+
+    marks = F.array_join(F.transform(F.slice(pieces, F.lit(1), F.size(pieces) - 1), mark), "")
+    lists = F.transform(F.split(marks, r"\|"), lambda own: F.when(F.contains(own, F.lit("+")), F.translate(own, "-", "+")).otherwise(own))
+    return F.slice(F.split(F.array_join(lists, ""), ""), F.lit(1), F.size(pieces) - 1)
 
 
 def luhn_valid(digits: Column) -> Column:
@@ -108,17 +131,17 @@ def personal_data(text: Column) -> Column:
 
     Starts count characters from 0, ends are exclusive. Spans of one kind never overlap; those of different kinds may. A
     match that fails its check is dropped. The base kinds keep every confirmed span, the others those with a score of at
-    least ``LEAST_SCORE``: a plain number in groups is a social security number only where words before it say so.
+    least ``LEAST_SCORE``: a plain number in groups is a social security number only where words around it, or around the list
+    that it stands in, say so.
     """
     return F.concat(*(_spans(text, kind) for kind in KINDS))
 
 
 def _spans(text: Column, kind: Kind) -> Column:
     def span(x: Column) -> Column:
-        near = F.lower(F.right(x["before"], F.lit(CONTEXT_CHARACTERS))).rlike(kind.context)
         return F.struct(
             F.lit(kind.name).alias("kind"), (x["end"] - F.length(x["value"])).alias("start"), x["end"].alias("end"),
-            x["value"].alias("value"), (F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0)).alias("score"))
+            x["value"].alias("value"), (F.lit(kind.score) + F.when(x["near"], CONTEXT_SCORE).otherwise(0.0)).alias("score"))
 
     spans = F.transform(F.filter(_proposed(text, kind), lambda x: _confirmed(kind.name, x["value"])), span)
     if kind.name not in BASE_KINDS:
