@@ -14,6 +14,24 @@ from yardstick.sources.tables import read_table
 
 
 def split_line(line: str) -> list[str]:
+    """A quote is special only where it opens a field."""
+    fields, i = [], 0
+    while True:
+        value = ""
+        if line[i:i + 1] == '"':
+            i += 1
+            while i < len(line) and (line[i] != '"' or line[i + 1:i + 2] == '"'):
+                value += line[i]
+                i += 2 if line[i] == '"' else 1
+            i += 1
+        stop = line.find(",", i)
+        fields.append(value + line[i:stop if stop >= 0 else None])
+        if stop < 0:
+            return fields
+        i = stop + 1
+
+
+def split_outside_quotes(line: str) -> list[str]:
     fields, cur, inside, i = [], [], False, 0
     while i < len(line):
         c = line[i]
@@ -80,12 +98,14 @@ def expected(path):
         if line == "":
             s["blank"] += 1
             continue
+        if len(split_outside_quotes(line)) == 10:
+            s["data"].append(line)
+        else:
+            s["malformed"] += 1
         vals = split_line(line)
         if len(vals) != 10:
-            s["malformed"] += 1
             bad.add((f, n))
             continue
-        s["data"].append(line)
         v = [x if x != "" else None for x in vals]
         typed[(f, n)] = (
             _date(v[0]) if v[0] else None, v[1], _ts(v[2]) if v[2] else None,
@@ -99,6 +119,7 @@ def test_split_rules():
     assert split_line('a,"b,c",d') == ["a", "b,c", "d"]
     assert split_line('"x""y",') == ['x"y', ""]
     assert split_line('a,"open, never closed') == ["a", "open, never closed"]
+    assert split_line('ab"c,d"e') == ['ab"c', 'd"e'] and split_outside_quotes('ab"c,d"e') == ["abc,de"]
 
 
 def test_parse_matches_direct_reading(spark, tables_dir):

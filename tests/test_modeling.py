@@ -3,6 +3,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from yardstick.operators import modeling
@@ -37,3 +38,10 @@ def test_risk_model_scores_every_later_labelled_run(runs01):
     labelled = scored.join(later.select("run_id", F.when(F.col("status") == "Failed", 1.0).otherwise(0.0).alias("y")), "run_id")
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_fail", labelCol="y").evaluate(labelled)
     assert auc >= 0.62
+
+
+def test_risk_model_scores_after_metrics_were_observed(spark, runs01):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] == 3
+    assert modeling.failure_risk_model(runs01).agg(F.min("p_fail"), F.max("p_fail")).first()[1] <= 1

@@ -5,8 +5,8 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import functions as F
 
-from test_history import split_line
-from yardstick.functions.csvfields import field_values, has_fields
+from test_history import split_line, split_outside_quotes
+from yardstick.functions.csvfields import csv_fields, has_fields
 from yardstick.functions.rounding import half_even_ratio
 
 
@@ -32,11 +32,8 @@ def test_field_split_matches_direct_reading(spark):
     # random made-up lines, often with unbalanced quotes on purpose
     alphabet = ['a', 'b', ',', '"', ' ', 'x']
     lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(3000)]
-    n = 3
+    lines += ['"' * 5000 + ",x", "," * 9, '"a\nb",c', 'ab"c,d"e']
     df = spark.createDataFrame([(s,) for s in lines], "line string")
-    rows = df.select("line", has_fields(F.col("line"), n).alias("ok"), *[c.alias(f"f{i}") for i, c in enumerate(field_values(F.col("line"), n))]).collect()
-    for r in rows:
-        fields = split_line(r.line)
-        assert r.ok == (len(fields) == n), r.line
-        if r.ok:
-            assert [r.f0, r.f1, r.f2] == [f if f != "" else None for f in fields], r.line
+    for r in df.select("line", has_fields(F.col("line"), 3).alias("ok"), csv_fields(F.col("line")).alias("fields")).collect():
+        assert r.fields == split_line(r.line), r.line
+        assert r.ok == (len(split_outside_quotes(r.line)) == 3), r.line

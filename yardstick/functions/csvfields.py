@@ -1,8 +1,10 @@
 """Splitting one CSV line into fields with Spark's regular-expression functions.
 
-A field is any run of characters in which commas inside double quotes do not count; inside
-quotes a doubled quote stands for one quote. The patterns use possessive quantifiers, so a long
-or malformed line is matched in linear time.
+``csv_fields`` reads a line as exported files are written: a double quote that opens a field begins
+quoted text, in which commas are text and a doubled quote is one quote, up to the closing quote or the
+end of the line; any other quote is plain text. ``has_fields`` is a stricter check of a file's form: it
+takes every pair of quotes as a quoted part, wherever it stands. The patterns use possessive
+quantifiers, so a long or malformed line is matched in linear time.
 """
 
 from pyspark.sql import Column
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 FIELD = r'[^,"]*+(?:"[^"]*+"[^,"]*+)*+'
 # The last field may end inside an open quote: every comma after it is then part of the field.
 LAST_FIELD = FIELD + r'(?:"[^"]*+)?'
-QUOTED_PART = r'"((?:[^"]++|"")*+)(?:"|$)'
+QUOTED = r'"((?:[^"]++|"")*+)"?+'
 
 
 def has_fields(line: Column, n: int) -> Column:
@@ -19,17 +21,12 @@ def has_fields(line: Column, n: int) -> Column:
     return line.rlike(f"^(?:{FIELD},){{{n - 1}}}{LAST_FIELD}$")
 
 
-def raw_field(line: Column, i: int, last: bool = False) -> Column:
-    """The ``i``-th field (0-based) as written, quotes included."""
-    return F.regexp_extract(line, f"^(?:{FIELD},){{{i}}}({LAST_FIELD if last else FIELD})", 1)
+def csv_fields(line: Column) -> Column:
+    """The field values of a line as an array, without the quotes around them; empty values stay empty."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",((?:{QUOTED})?+[^,]*+)"), F.lit(1))
 
+    def value(field: Column) -> Column:
+        quoted = F.replace(F.regexp_extract(field, f"^{QUOTED}", 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.concat(quoted, F.regexp_replace(field, f"^{QUOTED}", ""))).otherwise(field)
 
-def unquote(field: Column) -> Column:
-    """Remove the quotes around quoted parts (an open one may run to the end) and turn doubled quotes
-    inside them into one."""
-    return F.replace(F.regexp_replace(field, QUOTED_PART, "$1"), F.lit('""'), F.lit('"'))
-
-
-def field_values(line: Column, n: int) -> list[Column]:
-    """The ``n`` unquoted field values of a line known to have ``n`` fields; empty values are null."""
-    return [F.nullif(unquote(raw_field(line, i, last=i == n - 1)), F.lit("")) for i in range(n)]
+    return F.transform(written, value)

@@ -6,7 +6,7 @@ distributed aggregations, so no run history is collected to the driver.
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from yardstick.functions.clock import hour_of_day
 from yardstick.functions.status import FAILED, SUCCEEDED, count_where, is_failed, is_succeeded
 from yardstick.operators.job_patterns import distinct_runs
+from yardstick.plans.workspace import new_output_dir
 
 
 def job_behaviour(runs: DataFrame, min_runs: int = 20) -> DataFrame:
@@ -101,7 +102,7 @@ def failure_risk_model(runs: DataFrame, cutoff: datetime = RISK_CUTOFF, reg: flo
     """Train a logistic model of failure on labelled runs before ``cutoff``; score those from it on.
 
     Keys seen only after the cutoff fall into an unseen-key bucket, so every scored run gets a
-    probability. The session needs a checkpoint folder (``spark.checkpoint.dir``).
+    probability. The fitted model and its training table go to the shared folder (``spark.checkpoint.dir``).
     """
     keys = ["job_key", "category_key", "hour_key", "weekday_key"]
     # As text first: a datetime literal would be an instant, and the split would follow the session's zone.
@@ -114,5 +115,9 @@ def failure_risk_model(runs: DataFrame, cutoff: datetime = RISK_CUTOFF, reg: flo
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in keys], outputCols=[f"{c}_v" for c in keys], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in keys], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg, maxIter=20, tol=1e-6))
-    model = Pipeline(stages=stages).fit(train)
+    # A fitted model keeps its training summary, and with it the session, which can't be sent to tasks once it
+    # has observed metrics. The stored model has no summary.
+    path = new_output_dir(runs.sparkSession, "failure_risk_model")
+    Pipeline(stages=stages).fit(train).write().save(path)
+    model = PipelineModel.load(path)
     return model.transform(score).select("run_id", vector_to_array("probability")[1].alias("p_fail"))

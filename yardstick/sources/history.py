@@ -1,15 +1,17 @@
 """Exported job-history files as raw lines: landing-area summary and parsing into typed runs.
 
 Line 1 of each file is its header (a leading byte-order mark is ignored); empty lines are
-skipped; a data line must have exactly ten fields. Values are parsed under a fixed schema with
-no inference: an empty field is null, and a value that does not parse is null while its row is
-kept. Parsing is row-local, so it runs in the scan's tasks with no shuffle.
+skipped; a data line must have exactly ten fields. The summary counts fields by the stricter of the
+two readings of quotes in ``functions/csvfields.py``, parsing by the one that exporters follow.
+Values are parsed under a fixed schema with no inference: an empty field is null, and a value that
+does not parse is null while its row is kept. Parsing is row-local, so it runs in the scan's tasks
+with no shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yardstick.functions.csvfields import field_values, has_fields
+from yardstick.functions.csvfields import csv_fields, has_fields
 from yardstick.schemas import HISTORY_COLUMNS, HISTORY_HEADER
 
 BOM = "\ufeff"
@@ -59,9 +61,15 @@ def _parsed(value: Column, pattern: str, convert) -> Column:
     return F.when(text.rlike(pattern), convert(text))
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """The lines below the header that aren't blank, with their ``fields`` and ``kind``: data or malformed."""
+    fields = lines.where((F.col("line_no") != 1) & (F.col("line") != "")).withColumn("fields", csv_fields(F.col("line")))
+    return fields.withColumn("kind", F.when(F.size("fields") == len(HISTORY_COLUMNS), "data").otherwise("malformed"))
+
+
 def _typed_values() -> dict[str, Column]:
-    """The ten typed fields of a data line, by column name."""
-    values = dict(zip(HISTORY_COLUMNS, field_values(F.col("line"), len(HISTORY_COLUMNS))))
+    """The ten typed values of a data line's fields, by column name."""
+    values = {name: F.nullif(F.get("fields", F.lit(i)), F.lit("")) for i, name in enumerate(HISTORY_COLUMNS)}
 
     def number(v):
         sign, digits = (F.regexp_extract(F.trim(v), r"^([+-]?)(\d*)", group) for group in (1, 2))
@@ -84,7 +92,7 @@ def _typed_values() -> dict[str, Column]:
 
 def parse_history(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed runs with file_name and line_no, quarantined lines with file_name, line_no and text)."""
-    kinds = classify_lines(lines)
+    kinds = split_lines(lines)
     typed = kinds.filter(F.col("kind") == "data").select(
         "file_name", "line_no", *[c.alias(name) for name, c in _typed_values().items()]
     )
@@ -95,7 +103,7 @@ def parse_history(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Data and malformed lines in one frame, with ``kind``: typed fields for data lines, the raw
     ``text`` for malformed ones. Writing it partitioned by ``kind`` stores both outputs in one pass."""
-    kinds = classify_lines(lines).filter(F.col("kind").isin("data", "malformed"))
+    kinds = split_lines(lines)
     is_data = F.col("kind") == "data"
     typed = [F.when(is_data, c).alias(name) for name, c in _typed_values().items()]
     return kinds.select("file_name", "line_no", *typed, F.when(~is_data, F.col("line")).alias("text"), "kind")
@@ -120,11 +128,14 @@ FROM k GROUP BY file_name
 """
 
 
+_QUOTED = '"((?:[^"]|"")*)"?'
+_FIELDS_SQL = f"regexp_extract_all(concat(',', line), ',((?:{_QUOTED})?[^,]*)', 1)"
+
+
 def _field_sql(i: int) -> str:
-    pattern = f"^(?:{_F},){{{i}}}({_F_LAST if i == 9 else _F})"
-    raw = f"regexp_extract(line, '{pattern}', 1)"
-    value = f"replace(regexp_replace({raw}, '\"((?:[^\"]|\"\")*)(?:\"|$)', '\\1', 'g'), '\"\"', '\"')"
-    return f"nullif({value}, '')"
+    field = f"fields[{i + 1}]"
+    quoted = f"replace(regexp_extract({field}, '^{_QUOTED}', 1), '\"\"', '\"') || regexp_replace({field}, '^{_QUOTED}', '')"
+    return f"nullif(CASE WHEN starts_with({field}, '\"') THEN {quoted} ELSE {field} END, '')"
 
 
 def _typed_sql() -> str:
@@ -144,7 +155,7 @@ SELECT file_name, line_no,
   {v['job_name']} AS job_name, {v['category']} AS category, {v['status']} AS status,
   {number(v['duration_seconds'])} AS duration_seconds, {number(v['retries'])} AS retries,
   {v['message']} AS message
-FROM (SELECT *, {_KIND_SQL} AS kind FROM history_lines) WHERE kind = 'data'
+FROM (SELECT *, {_FIELDS_SQL} AS fields FROM history_lines WHERE line_no <> 1 AND line <> '') WHERE len(fields) = 10
 """
 
 
