@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstick.llm import (
-    lines, minhash, mixing, nearest_vectors, packing, personal_data, quality, similar_vectors, token_files,
+    licenses, lines, minhash, mixing, nearest_vectors, packing, personal_data, quality, similar_vectors, token_files,
 )
 from yardstick.llm.settled import settle
 from yardstick.plans.workspace import new_output_dir
@@ -89,3 +89,19 @@ def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").select(
         "vec_id", nearest_vectors.scaled_vector(F.col("embedding")).alias("vector"))
     return nearest_vectors.top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names one of four common licences, and every licence that its notices point to."""
+    found = licenses.find_licenses(read_table(spark, folder, "documents"))
+    named = F.filter("places", lambda place: place["template"] < len(licenses.NAMES))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda place: place["label"]))), ",")
+
+    return found.withColumn("named", named).select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        F.array_min(F.transform("named", lambda place: place["start"])).cast("long").alias("first_word"),
+        F.array_max(F.transform("named", lambda place: place["start"])).cast("long").alias("last_word"),
+        labels(F.col("named")).alias("base_labels"), labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda place: place["share"])), F.lit(0.0)).alias("score"))
