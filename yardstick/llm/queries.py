@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstick.llm import (
-    licenses, lines, minhash, mixing, nearest_vectors, packing, personal_data, quality, similar_vectors, token_files,
+    licenses, lines, minhash, mixing, nearest_vectors, packing, personal_data, quality, ranked_search,
+    similar_vectors, token_files,
 )
 from yardstick.llm.settled import settle
 from yardstick.plans.workspace import new_output_dir
@@ -105,3 +106,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max(F.transform("named", lambda place: place["start"])).cast("long").alias("last_word"),
         labels(F.col("named")).alias("base_labels"), labels(F.col("places")).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda place: place["share"])), F.lit(0.0)).alias("score"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return ranked_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
