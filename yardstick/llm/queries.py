@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstick.llm import (
-    licenses, lines, minhash, mixing, nearest_vectors, packing, personal_data, quality, ranked_search,
-    similar_vectors, token_files,
+    hard_negatives, licenses, lines, minhash, mixing, nearest_vectors, packing, personal_data, quality,
+    ranked_search, similar_vectors, token_files,
 )
 from yardstick.llm.settled import settle
 from yardstick.plans.workspace import new_output_dir
@@ -111,3 +111,11 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that share the most telling words with each benchmark item."""
     return ranked_search.ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. Every seventh vector gets the next label first, so that labels are not all alike."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", label.alias("label"), nearest_vectors.scaled_vector(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.hard_negatives(vectors, anchors=F.col("vec_id") % 100 == 0)
