@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = [
-    "job_runs", "job_catalog", "job_schedule", "history_lines", "lots",
+    "job_runs", "run_plan", "lot_lines", "job_catalog", "job_schedule", "history_lines", "lots",
     "auction_results", "vehicle_catalog", "condition_factors",
 ]
 

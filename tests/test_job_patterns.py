@@ -1,6 +1,7 @@
 import pytest
 
 from oracle import assert_same, duck
+from yardstick.operators import agents, failures
 from yardstick.operators import job_patterns as jp
 from yardstick.operators import job_quality as jq
 from yardstick.operators import run_prep as rp
@@ -24,6 +25,10 @@ CASES = [
     ("label_run_outcome", rp.LABEL_RUN_OUTCOME_SQL, False),
     ("weekly_duration_trend", jp.WEEKLY_DURATION_TREND_SQL, False),
     ("redelivery_by_day", jq.REDELIVERY_BY_DAY_SQL, False),
+    ("job_dependency_delays", agents.JOB_DEPENDENCY_DELAYS_SQL, False),
+    ("agent_busy_hours", agents.AGENT_BUSY_HOURS_SQL, False),
+    ("failure_anomalies", failures.FAILURE_ANOMALIES_SQL, False),
+    ("job_recovery_times", failures.JOB_RECOVERY_TIMES_SQL, False),
 ]
 
 

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yardstick.operators import agents, failures
 from yardstick.operators import job_patterns as jp
 from yardstick.operators import job_quality as jq
 from yardstick.operators import job_reports as jr
@@ -199,3 +200,29 @@ def weekly_duration_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivery_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jq.redelivery_by_day(_runs(spark, tables_dir))
+
+
+def job_dependency_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return agents.job_dependency_delays(_runs(spark, tables_dir), read_table(spark, tables_dir, "run_plan"))
+
+
+def agent_busy_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return agents.agent_busy_hours(_runs(spark, tables_dir), read_table(spark, tables_dir, "run_plan"))
+
+
+def failure_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.failure_anomalies(_runs(spark, tables_dir))
+
+
+def job_recovery_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return failures.job_recovery_times(_runs(spark, tables_dir))
+
+
+# The last two weeks of the history and the day after it.
+FORECAST_FIRST = date(2026, 12, 18)
+FORECAST_LAST = date(2027, 1, 1)
+
+
+def job_failure_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each job's expected failures for every day of the forecast period, from the days before it."""
+    return failures.job_failure_forecast(_runs(spark, tables_dir), FORECAST_FIRST, FORECAST_LAST)

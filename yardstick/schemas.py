@@ -74,6 +74,14 @@ TYPED_HISTORY = StructType(
     ]
 )
 
+RUN_PLAN = StructType(
+    [
+        StructField("run_id", LongType()),
+        StructField("agent", StringType()),
+        StructField("scheduled_at", TimestampNTZType()),
+    ]
+)
+
 JOB_CATALOG = StructType(
     [
         StructField("job_id", LongType()),
@@ -122,6 +130,9 @@ AUCTION_RESULTS = StructType(
     + [StructField(name, MONEY) for name in AUCTION_COLUMNS[3:]]
 )
 
+# Lines of exported priced-lot files come as those of job histories do.
+LOT_LINES = HISTORY_LINES
+
 PRICED_LOTS = StructType(AUCTION_RESULTS.fields + [StructField("received_at", TimestampNTZType())])
 
 VEHICLE_CATALOG = StructType(

@@ -7,10 +7,12 @@ from yardstick import schemas
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "job_runs": schemas.JOB_RUNS,
+    "run_plan": schemas.RUN_PLAN,
     "job_catalog": schemas.JOB_CATALOG,
     "job_schedule": schemas.JOB_SCHEDULE,
     "history_lines": schemas.HISTORY_LINES,
     "lots": schemas.LOTS,
+    "lot_lines": schemas.LOT_LINES,
     "auction_results": schemas.AUCTION_RESULTS,
     "vehicle_catalog": schemas.VEHICLE_CATALOG,
     "condition_factors": schemas.CONDITION_FACTORS,
