@@ -34,6 +34,44 @@ LATEST_LOTS_SQL = """
 LOT_REVISION_UPSERT_SQL = f"SELECT * FROM {LATEST_LOTS_SQL}"
 
 
+def _listed_name(lots: DataFrame, listed: DataFrame, column: str) -> DataFrame:
+    """Add ``_<column>``: the listed name that the text in ``column`` stands for, null if there is none or more than one.
+
+    An equal name comes first. Otherwise one must be equal once both are in small letters and free of outer spaces.
+    """
+    plain = lambda name: F.lower(F.trim(name))
+    names = listed.groupBy(plain(F.col(column)).alias("_plain")).agg(F.collect_set(column).alias("_names"))
+    text = F.col(column)
+    name = F.when(F.array_contains("_names", text), text).when(F.size("_names") == 1, F.get("_names", F.lit(0)))
+    return (
+        lots.join(names, plain(text) == F.col("_plain"), "left").withColumn(f"_{column}", name).drop("_plain", "_names")
+    )
+
+
+def repaired_lots(lots: DataFrame, catalog: DataFrame, factors: DataFrame) -> DataFrame:
+    """Every lot row with ``valued``: whether its type and condition both stand for listed ones.
+
+    Those rows get the listed spelling; all others stay as they are. No other column changes.
+    """
+    matched = _listed_name(_listed_name(lots, catalog, "vehicle_type"), factors, "condition")
+    matched = matched.withColumn("valued", F.col("_vehicle_type").isNotNull() & F.col("_condition").isNotNull())
+    names = {name: F.when(F.col("valued"), F.col(f"_{name}")).otherwise(F.col(name)) for name in ("vehicle_type", "condition")}
+    return matched.withColumns(names).select(*lots.columns, "valued")
+
+
+# One lookup per text, by its exact spelling or by the only listed name it may stand for.
+CLEAN_LOTS_SQL = """
+WITH v AS (SELECT t, coalesce((SELECT vehicle_type FROM vehicle_catalog WHERE vehicle_type = t),
+             (SELECT CASE WHEN count(*) = 1 THEN min(vehicle_type) END FROM vehicle_catalog WHERE lower(trim(vehicle_type)) = lower(trim(t)))) AS name
+           FROM (SELECT DISTINCT vehicle_type AS t FROM lots)),
+c AS (SELECT t, coalesce((SELECT condition FROM condition_factors WHERE condition = t),
+             (SELECT CASE WHEN count(*) = 1 THEN min(condition) END FROM condition_factors WHERE lower(trim(condition)) = lower(trim(t)))) AS name
+           FROM (SELECT DISTINCT condition AS t FROM lots))
+SELECT auction_id, v.name AS vehicle_type, c.name AS condition, bid_amount, transport_cost, recon_cost, received_at
+FROM lots JOIN v ON lots.vehicle_type = v.t JOIN c ON lots.condition = c.t WHERE v.name IS NOT NULL AND c.name IS NOT NULL
+"""
+
+
 def lot_revision_history(lots: DataFrame) -> DataFrame:
     """Per lot with at least two distinct arrival times: versions, first and last arrival and bid, bid change."""
     versions = lots.select("auction_id", "received_at", "bid_amount").dropDuplicates(["auction_id", "received_at"])

@@ -4,7 +4,7 @@ Everything is exact decimal arithmetic on the unrounded parts; only the final ni
 ROI values are rounded, half to even, to cents. The two lookups are joins to small dimensions.
 """
 
-from decimal import Decimal
+from decimal import ROUND_FLOOR, Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,6 +90,30 @@ def price_lots(lots: DataFrame, catalog: DataFrame, factors: DataFrame, tax_rate
     return priced.select(*ordered, *extra)
 
 
+def max_bid_for_roi(lots: DataFrame, catalog: DataFrame, factors: DataFrame, min_roi: Decimal = Decimal(15), tax_rate=TAX_RATE,
+                    fee_rate=FEE_RATE) -> DataFrame:
+    """The highest bid at which each lot's rounded ROI is still above ``min_roi``, and the room it leaves above the present bid.
+
+    The pricing formula is turned round in whole numbers. A rounded ROI is above ``min_roi`` from the middle between two
+    hundredths on; the middle itself rounds to the even one. The bid is null if none will do, or if a part is unknown.
+    """
+    places = 10**5
+    hundredths = int((min_roi * 100).to_integral_value(ROUND_FLOOR))
+    # ROI > T in hundredths: value * 20000 > cost * (20001 + 2T), or equal to it where T is odd and the middle is rounded up.
+    ratio, spare = 20001 + 2 * hundredths, 1 - hundredths % 2
+    bid_cost = (1 + Decimal(str(tax_rate)) + Decimal(str(fee_rate))) * places / 100
+    if ratio <= 0 or bid_cost % 1:
+        raise ValueError("the ROI must be above -100 and the rates must have at most three decimal places")
+    whole = lambda amount: (amount * F.lit(places)).cast(DecimalType(30, 0))
+    other_costs = whole(F.col("transport_cost") + F.col("recon_cost"))
+    room = (whole(F.col("market_value")) * F.lit(20000) - F.lit(spare)).cast(DecimalType(38, 0)) - other_costs * F.lit(ratio)
+    cents = F.call_function("div", room.cast(DecimalType(38, 0)), F.lit(int(bid_cost) * ratio).cast(DecimalType(20, 0)))
+    good = (room >= 0) & (cents * F.lit(int(bid_cost)) + other_costs > 0)
+    bid = F.when(good, (cents.cast(DecimalType(20, 0)) * F.lit(Decimal("0.01"))).try_cast(DecimalType(14, 2)))
+    return market_valuation(lots, catalog, factors).withColumn("max_bid", bid).select(
+        "auction_id", "bid_amount", "max_bid", (F.col("max_bid") - F.col("bid_amount")).cast(DecimalType(15, 2)).alias("headroom"))
+
+
 MARKET_VALUATION_SQL = """
 SELECT l.auction_id, l.received_at, l.vehicle_type, l.condition, CAST(v.base_value * f.factor AS DECIMAL(19,4)) AS market_value
 FROM lots l LEFT JOIN vehicle_catalog v ON l.vehicle_type = v.vehicle_type LEFT JOIN condition_factors f ON l.condition = f.condition

@@ -133,3 +133,9 @@ def lot_intake_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lot_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lot_ops.lot_price_drift(read_table(spark, tables_dir, "lots"))
+
+
+def max_bid_for_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The highest bid at which the latest version of each lot would still be a best deal."""
+    catalog, factors = _dims(spark, tables_dir)
+    return pricing.max_bid_for_roi(lot_ops.latest_versions(read_table(spark, tables_dir, "lots")), catalog, factors)

@@ -6,6 +6,7 @@ so the result is what a later reader will see. Writes replace only what the job
 it names itself, or the partitions present in its input.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from yardstick.operators.job_reports import JOB_COLUMNS
 from yardstick.plans.snapshots import newest_snapshot, path_exists, snapshot_path
 from yardstick.sources import csv as csv_io
 from yardstick.sources.history import parsed_lines
+from yardstick.sources.lot_files import parsed_lot_lines
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -99,14 +101,52 @@ def ingest_history(lines: DataFrame, table_path: str) -> IngestResult:
     Both go into one table partitioned by ``kind``: ``kind=data`` is the typed runs table and
     ``kind=malformed`` the quarantine (file name, line number and text).
     """
-    parsed = parsed_lines(lines)
+    runs, quarantined = _store_by_kind(parsed_lines(lines), table_path)
+    return IngestResult(runs.select(*schemas.TYPED_HISTORY.names), quarantined, quarantined.count())
+
+
+def _store_by_kind(parsed: DataFrame, table_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write parsed lines once, partitioned by ``kind``; return the data and the malformed lines as stored."""
     parsed.write.mode("overwrite").partitionBy("kind").parquet(table_path)
-    stored = lines.sparkSession.read.schema(parsed.schema).parquet(table_path)
-    runs = stored.filter(F.col("kind") == "data").select(*[f.name for f in schemas.TYPED_HISTORY.fields])
-    quarantined = stored.filter(F.col("kind") == "malformed").select("file_name", "line_no", "text")
+    stored = parsed.sparkSession.read.schema(parsed.schema).parquet(table_path)
+    return stored.where("kind = 'data'"), stored.where("kind = 'malformed'").select("file_name", "line_no", "text")
+
+
+def import_lot_files(lines: DataFrame, table_path: str) -> IngestResult:
+    """Parse priced-lot files into typed lots and quarantine what has no valid form, in one table partitioned by ``kind``."""
+    lots, quarantined = _store_by_kind(parsed_lot_lines(lines), table_path)
+    return IngestResult(lots.select(*schemas.TYPED_LOTS.names), quarantined, quarantined.count())
+
+
+def import_history_files(lines: DataFrame, root: str) -> IngestResult:
+    """Add the runs of exported history files to the run history below ``root``, each run once; return the history.
+
+    Exports carry no run id, so runs that are equal in all ten values, nulls included, are one run. The lines are parsed once, into a
+    folder of this import. Runs and quarantined lines that are stored already are left out, so an import that stopped half-way, or
+    a file that is exported again, adds only what is missing. Imports into one history must follow each other.
+    """
+    runs, quarantined = _store_by_kind(parsed_lines(lines), f"{root}/imports/{uuid.uuid4().hex[:12]}")
+    runs = _add_missing(runs.select(*schemas.HISTORY_COLUMNS), f"{root}/runs")
+    quarantined = _add_missing(quarantined, f"{root}/quarantine")
     return IngestResult(runs, quarantined, quarantined.count())
 
 
+def _add_missing(rows: DataFrame, path: str) -> DataFrame:
+    """Append those of ``rows`` that the table at ``path`` does not hold, each once; return the table."""
+    spark = rows.sparkSession
+    present = spark.read.schema(rows.schema).parquet(path) if path_exists(spark, path) else rows.limit(0)
+    rows.subtract(present).write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_clean_lots(lots: DataFrame, catalog: DataFrame, factors: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store repaired lots and, unchanged, those that can't be valued, in one table partitioned by ``valued``; return both."""
+    repaired = lot_ops.repaired_lots(lots.select(*lot_ops.LOT_COLUMNS), catalog, factors)
+    repaired.write.mode("overwrite").partitionBy("valued").parquet(path)
+    stored = lots.sparkSession.read.schema(repaired.schema).parquet(path)
+    return stored.where("valued").drop("valued"), stored.where("not valued").drop("valued")
+
+
 def merge_runs(runs: DataFrame, history_path: str) -> DataFrame:
     """Insert those of ``runs`` whose run id the history table does not hold yet; return the table.
 

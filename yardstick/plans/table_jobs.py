@@ -54,6 +54,29 @@ def job_history_ingest(spark: SparkSession, tables_dir: str, target: str | None
     return result.runs
 
 
+def history_files_import(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    out = target or new_output_dir(spark, "history_files_import")
+    result = storage.import_history_files(read_table(spark, tables_dir, "history_lines"), out)
+    if result.quarantined_lines:
+        LOG.warning("run history %s: %d lines in quarantine", out, result.quarantined_lines)
+    return result.runs
+
+
+def priced_lots_import(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    out = target or new_output_dir(spark, "priced_lots_import")
+    result = storage.import_lot_files(read_table(spark, tables_dir, "lot_lines"), f"{out}/lots")
+    if result.quarantined_lines:
+        LOG.warning("priced lots %s: %d lines quarantined", out, result.quarantined_lines)
+    return result.runs
+
+
+def clean_lots(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Repair the spelling of types and conditions, and quarantine lots that can't be valued; returns the repaired lots."""
+    out = target or new_output_dir(spark, "clean_lots")
+    catalog, factors = (read_table(spark, tables_dir, name) for name in ("vehicle_catalog", "condition_factors"))
+    return storage.write_clean_lots(read_table(spark, tables_dir, "lots"), catalog, factors, f"{out}/lots")[0]
+
+
 def auction_pricing(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Price every raw lot row and write the priced lots table."""
     out = target or new_output_dir(spark, "auction_pricing")

@@ -130,6 +130,8 @@ AUCTION_RESULTS = StructType(
     + [StructField(name, MONEY) for name in AUCTION_COLUMNS[3:]]
 )
 
+TYPED_LOTS = StructType(HISTORY_LINES.fields[:2] + AUCTION_RESULTS.fields)
+
 # Lines of exported priced-lot files come as those of job histories do.
 LOT_LINES = HISTORY_LINES
 

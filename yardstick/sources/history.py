@@ -160,3 +160,4 @@ FROM (SELECT *, {_FIELDS_SQL} AS fields FROM history_lines WHERE line_no <> 1 AN
 
 
 JOB_HISTORY_INGEST_SQL = _typed_sql()
+HISTORY_FILES_IMPORT_SQL = f"SELECT DISTINCT {', '.join(HISTORY_COLUMNS)} FROM ({JOB_HISTORY_INGEST_SQL})"
