@@ -1,6 +1,5 @@
 """Text to token ids inside Spark tasks, with a public tokenizer file."""
 
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -8,57 +7,91 @@ from tokenizers import Tokenizer
 
 # Words whose ids a worker remembers at most; about 200 bytes each.
 REMEMBERED_WORDS = 800_000
-# A space after which a text can't be cut.
-GAP = re.compile(r" (\s|$)")
+# So many unseen words are encoded as one text.
+WORDS_IN_A_RUN = 100
 PROBE = "It's a test,\n with 3 kinds of\tgaps. (And marks!)\n\nEnd of ÉTÉ 12 34"
 
 
 class TextEncoder:
     """Encodes texts with one tokenizer, remembering the ids of words it has met.
 
-    A text is cut at its spaces and each further word keeps the space before it. Byte-level and
-    word-end BPE tokenizers never join text across such a cut, unless several spaces follow each
-    other; those texts, and all texts of a tokenizer that fails the probe, are encoded whole.
+    A tokenizer that drops white space and the case of letters encodes each word for itself. Otherwise a text is cut at its
+    spaces and each further word keeps the space before it: byte-level BPE tokenizers never join text across such a cut, unless
+    several spaces follow each other or end the text. Texts that can't be cut so, and all texts of a tokenizer that fails the
+    probe, are encoded whole. Words are kept in UTF-8.
+
+    Unseen words are encoded many at a time and cut apart again where the ids show that a word begins or ends.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-        self.first_words: dict[str, bytes] = {}
-        self.by_word = self._by_word([PROBE]) == self._whole([PROBE])
+        self.words: dict[bytes, bytes] = {}
+        self.first_words: dict[bytes, bytes] = {}
+        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
+        self.folds = self._whole(["Ab\n CD  e. "]) == self._whole(["ab cd e."])
+        self.marked = np.array([name.endswith("</w>") if self.folds else name.startswith("Ġ") for name in names])
+        self.by_word = self._joined([self._cut(PROBE)]) == self._whole([PROBE])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers, without special tokens."""
         if not self.by_word:
             return self._whole(texts)
-        spaced = {i for i, text in enumerate(texts) if GAP.search(text)}
-        plain = iter(self._by_word([text for i, text in enumerate(texts) if i not in spaced]))
-        whole = iter(self._whole([texts[i] for i in sorted(spaced)]))
-        return [next(whole) if i in spaced else next(plain) for i in range(len(texts))]
+        parts = [self._cut(text) for text in texts]
+        known = iter(self._joined([words for words in parts if words is not None]))
+        whole = iter(self._whole([text for text, words in zip(texts, parts) if words is None]))
+        return [next(whole if words is None else known) for words in parts]
+
+    def _cut(self, text: str) -> list[bytes] | None:
+        """The words of a text; the first one of a text whose spaces count is kept apart. None if it must stay whole."""
+        if self.folds:
+            # Only A-Z become small here, so that no letter turns into several.
+            small = text.encode().lower()
+            return None if any(token in small for token in self.special) else [b"", *small.split()]
+        return None if "  " in text or text.endswith(" ") else text.encode().split(b" ")
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _by_word(self, texts: list[str]) -> list[bytes]:
+    def _joined(self, parts: list[list[bytes]]) -> list[bytes]:
+        """The ids of texts that are cut into words."""
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         if len(self.first_words) > REMEMBERED_WORDS // 10:
             self.first_words.clear()
-        parts = [text.split(" ") for text in texts]
         firsts = [words[0] for words in parts]
-        unseen = set()
         for words in parts:
-            words[0] = ""
-            unseen.update(words)
-        self.words[""] = b""
-        new = [word for word in unseen if word not in self.words]
-        self.words.update(zip(new, self._whole([" " + word for word in new])))
-        new = [word for word in set(firsts) if word not in self.first_words]
-        self.first_words.update(zip(new, self._whole(new)))
+            words[0] = b""
+        self.words[b""] = b""
+        self.words.update(self._learned([word.decode() for word in set().union(*parts).difference(self.words)]))
+        new = list(set(firsts).difference(self.first_words))
+        self.first_words.update(zip(new, self._whole([word.decode() for word in new])))
         ids = self.words.__getitem__
         return [self.first_words[first] + b"".join(map(ids, words)) for first, words in zip(firsts, parts)]
 
+    def _marks(self, word: str) -> int:
+        """The least number of marked ids in a word, if there are hardly ever more; else 0."""
+        if not self.folds or word.isalpha():
+            return 1
+        return 2 * (word[-1] in ",.;:!?" and word[:-1].isalpha())
+
+    def _learned(self, words: list[str]) -> dict[bytes, bytes]:
+        """The ids of unseen words. A run of words with more marks than it must have is encoded word by word."""
+        before = "" if self.folds else " "
+        marks = {word: self._marks(word) for word in words}
+        alone, joined, found = [word for word in words if not marks[word]], [word for word in words if marks[word]], {}
+        runs = [joined[at:at + WORDS_IN_A_RUN] for at in range(0, len(joined), WORDS_IN_A_RUN)]
+        for run, ids in zip(runs, self._whole([before + " ".join(run) for run in runs])):
+            places = np.flatnonzero(self.marked[np.frombuffer(ids, "<u4")])
+            ends = np.cumsum([marks[word] for word in run])
+            if len(places) != ends[-1]:
+                alone += run
+                continue
+            cuts = [0, *(4 * places[ends - 1] + 4).tolist()] if self.folds else [*(4 * places).tolist(), len(ids)]
+            found.update((word.encode(), ids[start:stop]) for word, start, stop in zip(run, cuts, cuts[1:]))
+        return found | dict(zip(map(str.encode, alone), self._whole([before + word for word in alone])))
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
