@@ -25,16 +25,25 @@ def word_count(text: Column) -> Column:
 def apportion(rows: DataFrame, group: list[str], votes: str, seats: str, order: list[str]) -> DataFrame:
     """Deal out the ``seats`` of each group by highest quotients ``votes / (2n - 1)``; adds the column dealt.
 
-    A row's share of the seats, rounded down, less one is safe; the rest go by rank among the next five quotients of each
-    row. Rows with equal quotients come in the given order. Groups without votes or seats deal nothing.
+    The last quotient that gets a seat lies between two bounds that follow from the sums of a group. Seats above the upper one
+    are safe, none is dealt below the lower one, and the quotients in between, about three a row at most, are ranked. Rows with
+    equal quotients come in the given order. Groups without votes or seats deal nothing.
     """
     own = Window.partitionBy(*group)
-    sure = F.greatest(F.floor(F.coalesce(F.try_divide(F.col(votes) * F.col(seats), F.sum(votes).over(own)), F.lit(0))) - 1, F.lit(0))
+    voters = F.count_if(F.col(votes) > 0).over(own)
+
+    def seats_above(quotient_sum: Column) -> Column:
+        share = F.coalesce(F.try_divide(F.col(votes) * quotient_sum, F.sum(votes).over(own)), F.lit(0))
+        return F.floor((share.cast("double") + 1) / 2)
+
+    # One seat less and one more, as room for rounding.
+    sure = F.greatest(seats_above(F.greatest(2 * F.col(seats) - voters, F.lit(0))) - 1, F.lit(0))
+    most = seats_above(2 * F.col(seats) + voters) + 1
     ranked = Window.partitionBy(*group).orderBy(F.desc("quotient"), *order)
-    keys = [name for name in rows.columns if name != "sure"]
-    return (rows.withColumn("sure", sure).withColumn("open", F.col(seats) - F.sum("sure").over(own))
-            .withColumn("more", F.explode(F.sequence(F.lit(1), F.lit(5))))
-            .withColumn("quotient", F.col(votes) / (2 * (F.col("sure") + F.col("more")) - 1))
+    keys = rows.columns
+    return (rows.withColumns({"sure": sure, "most": most}).withColumn("open", F.col(seats) - F.sum("sure").over(own))
+            .withColumn("seat", F.explode(F.sequence(F.col("sure") + 1, "most")))
+            .withColumn("quotient", F.col(votes) / (2 * F.col("seat") - 1))
             .withColumn("rank", F.row_number().over(ranked))
             .groupBy(*keys, "sure")
             .agg(F.count_if((F.col("rank") <= F.col("open")) & (F.col("quotient") > 0)).alias("added"))
@@ -97,9 +106,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, cycle: tuple[
 
 
 def repeated_texts(mixed: DataFrame) -> DataFrame:
-    """The rows of a mix: each document as often as it is taken whole, then its first words if a part is taken too."""
-    leading = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), (F.col("taken") % F.col("size")).cast("string"), F.lit("}+"))
-    part = F.call_function("regexp_extract", F.col("text"), leading, F.lit(0))
-    return mixed.where("taken > 0").withColumn("text", F.explode(F.concat(
-        F.array_repeat("text", (F.col("taken") / F.col("size")).cast("int")),
-        F.when(F.col("taken") % F.col("size") > 0, F.array(part)).otherwise(F.array().cast("array<string>")))))
+    """The rows of a mix: each document as often as it is taken, always whole.
+
+    Where a mix takes a part of a document, the last one of a shard, at least half of it counts as all and less as nothing.
+    """
+    copies = F.array_repeat(F.lit(0), F.round(F.col("taken") / F.col("size")).cast("int"))
+    return mixed.where("taken > 0").select("*", F.explode(copies).alias("_copy")).drop("_copy")
