@@ -1,7 +1,7 @@
 import pytest
 
 from oracle import assert_same, duck
-from yardstick.operators import agents, failures
+from yardstick.operators import agents, failures, job_changes
 from yardstick.operators import job_patterns as jp
 from yardstick.operators import job_quality as jq
 from yardstick.operators import run_prep as rp
@@ -29,6 +29,9 @@ CASES = [
     ("agent_busy_hours", agents.AGENT_BUSY_HOURS_SQL, False),
     ("failure_anomalies", failures.FAILURE_ANOMALIES_SQL, False),
     ("job_recovery_times", failures.JOB_RECOVERY_TIMES_SQL, False),
+    ("failure_incidents", job_changes.FAILURE_INCIDENTS_SQL, False),
+    ("job_silences", job_changes.JOB_SILENCES_SQL, False),
+    ("job_duration_shifts", job_changes.JOB_DURATION_SHIFTS_SQL, False),
 ]
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardstick.operators import deals
 from yardstick.operators import lots as lot_ops
-from yardstick.operators import pricing
+from yardstick.operators import portfolio, pricing
 from yardstick.operators import sketches
 from yardstick.sources.tables import read_table
 
@@ -139,3 +139,8 @@ def max_bid_for_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The highest bid at which the latest version of each lot would still be a best deal."""
     catalog, factors = _dims(spark, tables_dir)
     return pricing.max_bid_for_roi(lot_ops.latest_versions(read_table(spark, tables_dir, "lots")), catalog, factors)
+
+
+def portfolio_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The portfolio of lots as known at the end of each day."""
+    return portfolio.portfolio_by_day(read_table(spark, tables_dir, "lots"), *_dims(spark, tables_dir))

@@ -1,10 +1,10 @@
 """Job-run queries as runnable jobs: each reads its tables from ``tables_dir`` and returns a DataFrame."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardstick.operators import agents, failures
+from yardstick.operators import agents, failures, job_changes
 from yardstick.operators import job_patterns as jp
 from yardstick.operators import job_quality as jq
 from yardstick.operators import job_reports as jr
@@ -226,3 +226,19 @@ FORECAST_LAST = date(2027, 1, 1)
 def job_failure_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each job's expected failures for every day of the forecast period, from the days before it."""
     return failures.job_failure_forecast(_runs(spark, tables_dir), FORECAST_FIRST, FORECAST_LAST)
+
+
+def failure_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return job_changes.failure_incidents(_runs(spark, tables_dir), read_table(spark, tables_dir, "run_plan"))
+
+
+# The end of the history.
+HISTORY_END = datetime(2027, 1, 1)
+
+
+def job_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return job_changes.job_silences(_runs(spark, tables_dir), HISTORY_END)
+
+
+def job_duration_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return job_changes.job_duration_shifts(_runs(spark, tables_dir))

@@ -6,11 +6,12 @@ folder (``spark.checkpoint.dir``), so concurrent runs never overwrite each other
 """
 
 import logging
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yardstick.operators import lots as lot_ops
-from yardstick.operators import pricing
+from yardstick.operators import portfolio, pricing
 from yardstick.plans import reports, storage
 from yardstick.plans.auction_queries import DEFAULT_SEGMENT
 from yardstick.plans.workspace import new_output_dir
@@ -107,3 +108,10 @@ def auction_profitability_report(spark: SparkSession, tables_dir: str, target: s
     out = target or new_output_dir(spark, "auction_profitability_report")
     lots = read_table(spark, tables_dir, "auction_results")
     return reports.auction_profitability_report(lots, out, DEFAULT_SEGMENT).written
+
+
+def purchase_plan(spark: SparkSession, tables_dir: str, target: str | None = None, share: Decimal = Decimal("0.25")) -> DataFrame:
+    """Which lots to buy for ``share`` of what all profitable lots cost together."""
+    out = target or new_output_dir(spark, "purchase_plan")
+    lots = read_table(spark, tables_dir, "auction_results").select("auction_id", "vehicle_type", "condition", "total_cost", "profit")
+    return portfolio.affordable(storage.write_table(portfolio.by_return(lots), f"{out}/lots_by_return"), share)
