@@ -161,10 +161,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """A text for each node: that of one of its documents."""
-    nodes = nodes.select("node", F.col("sample.text_hash").alias("text_hash"), F.col("sample.doc_id").alias("sample_id"))
-    return (docs.join(nodes, (docs.text_hash == nodes.text_hash) & docs.doc_id.eqNullSafe(nodes.sample_id))
-            .select("node", "text"))
+    """A text for each node: that of one of its documents. Rows that repeat both id and text give it once."""
+    nodes = nodes.select("node", F.xxhash64("sample.text_hash", "sample.doc_id").alias("of"),
+                         F.col("sample.text_hash").alias("sample_hash"), F.col("sample.doc_id").alias("sample_id"))
+    # Joined by one plain column, the rows are in place for the grouping too.
+    found = docs.withColumn("of", F.xxhash64("text_hash", "doc_id")).join(nodes, "of").where(
+        (F.col("text_hash") == F.col("sample_hash")) & F.col("doc_id").eqNullSafe(F.col("sample_id")))
+    return found.groupBy("of", "node").agg(F.any_value("text").alias("text")).select("node", "text")
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
