@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yardstick.llm.settled import settle, settled_for_now
@@ -321,6 +321,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "text_hash").agg(F.array_distinct(F.collect_list("line")).alias("lines")), "repeated-lines")
 
 
+def _left_over(text: str, places: str) -> Column:
+    """The text without the lines at ``places``, put together from the runs of lines between them."""
+    lines = F.split(text, "\n")
+    both = F.struct(lines.alias("lines"), F.concat(F.sort_array(places), F.array(F.size(lines))).alias("ends"))
+
+    def runs(own: Column) -> Column:
+        def run(end: Column, i: Column) -> Column:
+            start = F.when(i == 0, F.lit(0)).otherwise(F.get(own["ends"], i - 1) + 1)
+            return F.slice(own["lines"], start + 1, end - start)
+
+        return F.array_join(F.flatten(F.transform(own["ends"], run)), "\n")
+
+    # As an element of an array, the split text is made once and not again for each run.
+    return F.transform(F.array(both), runs)[0]
+
+
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) with the lines of ``repeated_lines`` taken out of the texts.
 
@@ -330,7 +346,6 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumn("text_hash", F.xxhash64("text"))
     found = repeated_lines(keyed.where("text is not null").select("doc_id", "text", "text_hash"))
     found = found.toDF("found_id", "found_hash", "found_lines")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("found_lines", i)), "\n")
     return (keyed.join(found, (F.col("text_hash") == F.col("found_hash")) & F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
-            .withColumn("text", F.when(F.col("found_lines").isNull(), F.col("text")).otherwise(left))
+            .withColumn("text", F.when(F.col("found_lines").isNull(), F.col("text")).otherwise(_left_over("text", "found_lines")))
             .select(*docs.columns, F.coalesce(F.size("found_lines"), F.lit(0)).alias("n_removed")))
