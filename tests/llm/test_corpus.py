@@ -124,6 +124,14 @@ def test_short_lines_are_repeated_too(spark):
     assert [row.text for row in found] == [texts[0], "\nno", texts[2], " \nAll rights", texts[4], "", texts[6]]
 
 
+def test_a_text_of_very_many_repeated_lines(spark):
+    """300,000 lines of which half repeat an earlier one; made up for this test."""
+    many = "\n".join(f"line{i // 2 if i % 4 < 2 else i} x" for i in range(300_000))
+    found = lines.without_repeated_lines(spark.createDataFrame([(1, many)], "doc_id long, text string")).first()
+    left = list(dict.fromkeys(many.split("\n")))
+    assert found.text.split("\n") == left and found.n_removed == 300_000 - len(left)
+
+
 def test_near_duplicates_share_the_smallest_id(docs):
     found = {row.doc_id: row.component_id for row in minhash.near_duplicates(docs).where("doc_id is not null").collect()}
     assert found == {i: 0 if i in (0, 1, 2) else 8 if i == 8 else i for i in range(12)}
@@ -132,6 +140,26 @@ def test_near_duplicates_share_the_smallest_id(docs):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 3, 4, 5, 6, 7, 8, 9, 10, 11]
 
 
+def test_near_duplicates_equal_comparing_all_pairs(spark):
+    """Made-up texts that share between half and all of their words, some of them in repeated rows."""
+    rng = random.Random(7)
+    texts = []
+    for base in range(12):
+        words = _words(base + 50, 90).split()
+        for _ in range(6):
+            cut = rng.randint(0, 40)
+            texts.append(" ".join([*words[cut:], *_words(rng.random(), rng.randint(0, 12)).split()]))
+    rows = list(enumerate(texts))
+    found = {row.doc_id: row for row in minhash.near_duplicates(spark.createDataFrame(rows + rows[:5] * 3, "doc_id long, text string")).collect()}
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in (text.split() for text in texts)]
+    first = list(range(len(sets)))
+    for _ in sets:
+        for i, own in enumerate(sets):
+            first[i] = min(first[j] for j, other in enumerate(sets) if 100 * len(own & other) >= 75 * len(own | other))
+    assert [found[i].component_id for i in range(len(sets))] == first and 12 < len(set(first)) < len(sets)
+    assert [found[i].n_shingles for i in range(len(sets))] == [len(own) for own in sets]
+
+
 def test_signatures_estimate_similarity():
     values = np.random.default_rng(2).integers(0, 2**63, 1500).astype(np.uint64)
     a, b = minhash.super_minhash(values[:1000]), minhash.super_minhash(values[500:])
@@ -189,6 +217,26 @@ def test_a_large_group_of_near_copies_is_linked(spark):
     assert links > 500_000 and 0.9 * links <= found <= links
 
 
+def test_vectors_of_another_length_link_too(spark):
+    rng = np.random.default_rng(8)
+    made = [[1.0, 0.0, 0.0], [1.0, 0.01, 0.0], *rng.normal(size=(40, 5)).tolist(), *(2 * rng.normal(size=(1, 9))).tolist() * 2]
+    rows = [(i, v, 0) for i, v in enumerate(made)]
+    found = similar_vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {row.vec_id: row.component_id for row in found if row.n_links} == {0: 0, 1: 0, 42: 42, 43: 42}
+
+
+def test_lists_stay_short_as_vectors_grow():
+    """With pivots as the square root of their number, vectors meet about as many others however many there are."""
+    rng = np.random.default_rng(9)
+    met = []
+    for n in (2_000, 32_000):
+        vectors = similar_vectors.unit(rng.normal(size=(n, 32)))
+        pivots = similar_vectors.spread_pivots(vectors, int((2 * 12 * n / similar_vectors.LIST_LENGTH)**0.5))
+        lists = Counter(key for vector in vectors for key in similar_vectors.list_keys(vector, pivots).tolist())
+        met.append(sum(size**2 for size in lists.values()) / n)
+    assert met[1] < 3 * met[0]
+
+
 def test_search_equals_scoring_everything(spark):
     vectors = np.random.default_rng(4).integers(-20, 20, (600, 8))
     stored = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(None, [1] * 8), (700, None)], "vec_id long, vector array<long>")
