@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardstick.operators import lots as lot_ops
 from yardstick.operators import portfolio, pricing
-from yardstick.plans import reports, storage
+from yardstick.plans import reports, storage, totals
 from yardstick.plans.auction_queries import DEFAULT_SEGMENT
 from yardstick.plans.workspace import new_output_dir
 from yardstick.sources.history import history_file_summary as summarize_files
@@ -115,3 +115,9 @@ def purchase_plan(spark: SparkSession, tables_dir: str, target: str | None = Non
     out = target or new_output_dir(spark, "purchase_plan")
     lots = read_table(spark, tables_dir, "auction_results").select("auction_id", "vehicle_type", "condition", "total_cost", "profit")
     return portfolio.affordable(storage.write_table(portfolio.by_return(lots), f"{out}/lots_by_return"), share)
+
+
+def report_totals_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Apply each day's deliveries to the totals behind the reports; name the same ``target`` to go on from its latest day."""
+    out = target or new_output_dir(spark, "report_totals")
+    return totals.refresh_totals(read_table(spark, tables_dir, "job_runs"), f"{out}/totals")
