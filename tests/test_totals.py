@@ -44,3 +44,13 @@ def test_late_and_repeated_records_and_nulls(spark, tmp_path):
     found = totals.refresh_totals(spark.createDataFrame(rows, JOB_RUNS), f"{tmp_path}/totals").collect()
     assert sorted((tuple(row[1:]) for row in found), key=str) == [("a", 5, 2, 1, 1, 1, -5), (None, 5, 1, 0, 0, 1, 7)]
     assert totals.refresh_totals(spark.createDataFrame([], JOB_RUNS), f"{tmp_path}/none").count() == 0
+
+
+def test_known_runs_are_not_gathered_in_the_driver(spark, tmp_path, capsys):
+    run = (1, date(2026, 10, 1), None, datetime(2026, 10, 1, 5), 1, None, "a", "Failed", 3, 0, None, datetime(2026, 10, 1))
+    runs = spark.createDataFrame([run], JOB_RUNS)
+    totals.refresh_totals(runs, f"{tmp_path}/totals")
+    totals._brought_first(runs, date(2026, 10, 2), f"{tmp_path}/totals").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert os.listdir(tmp_path) == ["totals"]

@@ -13,6 +13,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    hadoop_path, fs = _file_system(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def snapshot_path(root: str, number: int) -> str:
     return f"{root}/snapshot={number:012d}"
 
