@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from oracle import assert_same, duck, rows_of
 from yardstick import schemas
+from yardstick.functions.settings import FEW_PARTITIONS, session_settings
 from yardstick.operators import job_quality as jq
 from yardstick.operators import lots as lo
 from yardstick.operators import pricing as p
@@ -119,3 +120,14 @@ def test_lot_upsert_matches_latest_versions_in_any_order(spark, tables_dir):
     a, b = lots.randomSplit([0.5, 0.5], seed=7)
     reordered = lo.merge_latest(lo.merge_latest(lo.merge_latest(spark.createDataFrame([], lots.schema), b), a), b)
     assert_same(reordered, duck(tables_dir), lo.LOT_REVISION_UPSERT_SQL)
+
+
+def test_rows_of_few_kinds_are_written_unsorted(spark):
+    out, setting = new_output_dir(spark, "test-kinds"), "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "id % 2 = 0 AS even")
+    stored = storage._write_kinds(rows, "even", out)
+    assert [r.id for r in stored.where("even").collect()] == list(range(0, 1000, 2)) and stored.count() == 1000
+    assert len(stored.inputFiles()) == 2 and spark.conf.get(setting) == before
+    with session_settings(spark, FEW_PARTITIONS):
+        assert spark.conf.get(setting) == "8"

@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from yardstick import schemas
 from yardstick.functions.clock import calendar_day
+from yardstick.functions.settings import FEW_PARTITIONS, session_settings
 from yardstick.functions.status import count_where, is_failed
 from yardstick.operators import job_quality, lots as lot_ops
 from yardstick.operators.job_reports import JOB_COLUMNS
@@ -35,6 +36,13 @@ def write_dedup_runs(runs: DataFrame, path: str) -> DataFrame:
     return write_table(job_quality.dedup_job_runs(runs), path)
 
 
+def _write_kinds(rows: DataFrame, kind: str, path: str) -> DataFrame:
+    """Replace ``path`` with ``rows``, partitioned by the few values of ``kind``, and return the table read back."""
+    with session_settings(rows.sparkSession, FEW_PARTITIONS):
+        rows.write.mode("overwrite").partitionBy(kind).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @dataclass
 class QuarantineResult:
     clean: DataFrame
@@ -49,8 +57,7 @@ def write_quarantine(runs: DataFrame, table_path: str) -> QuarantineResult:
     Together they hold every input row exactly once.
     """
     tagged = job_quality.quality_reasons(runs.select(*JOB_COLUMNS)).withColumn("quarantined", F.size("reasons") > 0)
-    tagged.write.mode("overwrite").partitionBy("quarantined").parquet(table_path)
-    stored = runs.sparkSession.read.schema(tagged.schema).parquet(table_path)
+    stored = _write_kinds(tagged, "quarantined", table_path)
     flag = F.col("quarantined")
     clean = stored.filter(~flag).select(*JOB_COLUMNS)
     quarantined = stored.filter(flag).select("run_id", "ingested_at", "reasons")
@@ -107,8 +114,7 @@ def ingest_history(lines: DataFrame, table_path: str) -> IngestResult:
 
 def _store_by_kind(parsed: DataFrame, table_path: str) -> tuple[DataFrame, DataFrame]:
     """Write parsed lines once, partitioned by ``kind``; return the data and the malformed lines as stored."""
-    parsed.write.mode("overwrite").partitionBy("kind").parquet(table_path)
-    stored = parsed.sparkSession.read.schema(parsed.schema).parquet(table_path)
+    stored = _write_kinds(parsed, "kind", table_path)
     return stored.where("kind = 'data'"), stored.where("kind = 'malformed'").select("file_name", "line_no", "text")
 
 
@@ -142,8 +148,7 @@ def _add_missing(rows: DataFrame, path: str) -> DataFrame:
 def write_clean_lots(lots: DataFrame, catalog: DataFrame, factors: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Store repaired lots and, unchanged, those that can't be valued, in one table partitioned by ``valued``; return both."""
     repaired = lot_ops.repaired_lots(lots.select(*lot_ops.LOT_COLUMNS), catalog, factors)
-    repaired.write.mode("overwrite").partitionBy("valued").parquet(path)
-    stored = lots.sparkSession.read.schema(repaired.schema).parquet(path)
+    stored = _write_kinds(repaired, "valued", path)
     return stored.where("valued").drop("valued"), stored.where("not valued").drop("valued")
 
 

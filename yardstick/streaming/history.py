@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yardstick import schemas
+from yardstick.functions.settings import FEW_PARTITIONS, session_settings
 from yardstick.sources.history import parsed_lines
 from yardstick.streaming.sinks import EPOCH, run_available
 
@@ -14,14 +15,15 @@ def history_writer(table_path: str):
     quarantine), so a replayed batch replaces exactly its own rows."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        (
-            parsed_lines(batch)
-            .withColumn(EPOCH, F.lit(epoch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(EPOCH, "kind")
-            .parquet(table_path)
-        )
+        with session_settings(batch.sparkSession, FEW_PARTITIONS):
+            (
+                parsed_lines(batch)
+                .withColumn(EPOCH, F.lit(epoch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(EPOCH, "kind")
+                .parquet(table_path)
+            )
 
     return write
 
