@@ -131,3 +131,10 @@ def test_rows_of_few_kinds_are_written_unsorted(spark):
     assert len(stored.inputFiles()) == 2 and spark.conf.get(setting) == before
     with session_settings(spark, FEW_PARTITIONS):
         assert spark.conf.get(setting) == "8"
+
+
+def test_csv_files_end_after_a_number_of_rows(spark):
+    out = new_output_dir(spark, "test-csv-files")
+    write_csv(spark.range(250_000).coalesce(1), out)
+    back = read_csv(spark, out, spark.range(1).schema)
+    assert back.count() == 250_000 and len(back.inputFiles()) == 3

@@ -24,13 +24,16 @@ ROUND_TRIP_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# A file with multi-line texts is read by one task, so files end after this many rows.
+ROWS_PER_FILE = 100_000
+
 # What the reader puts for a quoted empty text, which it would otherwise give back as two quotes.
 EMPTY = "\0"
 
 
 def write_csv(df: DataFrame, path: str, options: dict | None = None) -> None:
-    """Replace ``path`` with a headered CSV folder of ``df`` (one part file per partition, no index)."""
-    opts = dict(ROUND_TRIP_OPTIONS)
+    """Replace ``path`` with a headered CSV folder of ``df`` (part files of up to ``ROWS_PER_FILE`` rows, no index)."""
+    opts = ROUND_TRIP_OPTIONS | {"maxRecordsPerFile": ROWS_PER_FILE}
     opts.update(options or {})
     df.write.mode("overwrite").options(**opts).csv(path)
 
