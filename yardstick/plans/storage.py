@@ -163,7 +163,7 @@ def merge_runs(runs: DataFrame, history_path: str) -> DataFrame:
     stored = StructType([*runs.select(*JOB_COLUMNS).schema.fields, StructField("batch_day", DateType())])
     fresh = runs.select(*JOB_COLUMNS, calendar_day("ingested_at").alias("batch_day")).dropDuplicates(["run_id"])
     if path_exists(spark, history_path):
-        present = spark.read.schema(stored).parquet(history_path).select("run_id")
+        present = spark.read.schema(stored).parquet(history_path).select("run_id").hint("merge")
         fresh = fresh.join(present, "run_id", "left_anti")
     fresh.write.mode("append").partitionBy("batch_day").parquet(history_path)
     return spark.read.schema(stored).parquet(history_path).select(*JOB_COLUMNS)
