@@ -26,3 +26,11 @@ def test_cut_texts_have_the_ids_of_whole_texts(name):
         part = texts[at:at + 256]
         want = [np.array(own.ids, "<u4").tobytes() for own in plain.encode_batch(part, add_special_tokens=False)]
         assert encoder.encode(part) == want
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_remembered_once_whatever_marks_end_it(name):
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    before = set(encoder.words)
+    encoder.encode(["so quixol, quixol. quixol!? quixol"])
+    assert len(set(encoder.words) - before - {b"so"}) == 1
