@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 import numpy as np
 
-from yardstick.llm.encoding import TextEncoder
+from yardstick.llm.encoding import TextEncoder, encoder as task_encoder
 
 PARTS = ["a", "bc", "The", "É", " ", " ", " ", "\n", "\t", ".", ",", "!", "'s", "'", "’", "12", "-", "_", "(", "é", "é", "İ", "ß", "中", "😀", "K",
          "<|endoftext|>", "<|ENDOFTEXT|>", "...", "\r\n", "\xa0", "\x1d", "\x85", "ſ", "²", "Σς", "İ", "don't"]
@@ -34,3 +34,11 @@ def test_a_word_is_remembered_once_whatever_marks_end_it(name):
     before = set(encoder.words)
     encoder.encode(["so quixol, quixol. quixol!? quixol"])
     assert len(set(encoder.words) - before - {b"so"}) == 1
+
+
+def test_words_are_forgotten_with_the_task_and_the_tokenizer_stays():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    first = task_encoder(path)
+    first.encode(["so quixol"])
+    second = task_encoder(path)
+    assert b"quixol" in first.words and b"quixol" not in second.words and second.tokenizer is first.tokenizer
