@@ -3,10 +3,12 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -249,6 +251,35 @@ def test_search_equals_scoring_everything(spark):
         assert found[query] == [(i, scores[i]) for i in best]
 
 
+def test_search_costs_little_more_than_the_inner_products():
+    rng = np.random.default_rng(6)
+    vectors = rng.integers(-40, 40, (20_000, 64))
+    vectors[:3_000] = vectors[0]
+    stored = pa.table({"vec_id": np.arange(len(vectors)), "vector": pa.array(list(vectors), pa.list_(pa.int64()))})
+    queries = stored.take(np.arange(0, len(vectors), 20))
+    began = time.process_time()
+    plain = np.partition(vectors[::20].astype(float) @ vectors.T.astype(float), -21, axis=1)
+    between = time.process_time()
+    found = nearest_vectors.search_group(queries, stored, 20)
+    assert time.process_time() - between < 5 * (between - began)
+    assert found["query_id"].to_pylist() == np.repeat(queries["vec_id"], 20).tolist()
+    assert (found["score"].to_numpy().reshape(-1, 20).min(axis=1) >= plain[:, -21]).all()
+    assert found["vec_id"].to_pylist()[:20] == list(range(1, 21))
+
+
+@pytest.mark.parametrize("greatest", [3, 20_000, 2**28])
+def test_search_is_exact_for_numbers_of_any_size(greatest):
+    rng = np.random.default_rng(greatest)
+    vectors = rng.integers(-greatest, greatest, (900, 4))
+    stored = pa.table({"vec_id": rng.permutation(900), "vector": pa.array(list(vectors), pa.list_(pa.int64()))})
+    found = nearest_vectors.search_group(stored.slice(0, 200), stored, 7).to_pylist()
+    ids = stored["vec_id"].to_pylist()
+    for i in range(200):
+        scores = (vectors @ vectors[i]).tolist()
+        best = sorted((-score, other) for score, other in zip(scores, ids) if other != ids[i])[:7]
+        assert [(-row["score"], row["vec_id"]) for row in found[7 * i:7 * i + 7]] == best
+
+
 def test_personal_data_is_found_where_checks_hold(spark):
     text = ("😀 a@b.co_d@e.org 1.2.3.4 1.2.3.999 card 4111 1111 1111 1111, not 4111 1111 1111 1112; +1 (202) 555-0100 "
             "IBAN GB82WEST12345698765432 or GB83WEST12345698765432; my SSN 123-45-6789, part 123-45-6789")  # all made up

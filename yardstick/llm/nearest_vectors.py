@@ -1,11 +1,4 @@
-"""Exact search for the vectors of highest inner product, with most candidates ruled out by distances to pivots.
-
-The distances of all vectors to a set of pivots are computed once. By the triangle inequality, how far a query and a
-candidate differ in their distance to any pivot is a lower bound on their own distance, and so an upper bound on their
-score. Candidates are scored in the order of their bounds until the next bound can't enter the result any more.
-"""
-
-from collections.abc import Iterator
+"""Exact search for the vectors of highest inner product: every query meets every candidate in products of whole matrices."""
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +7,13 @@ from pyspark.sql import functions as F
 
 from yardstick.llm.settled import settle
 
-PIVOTS = 32
-QUERIES_PER_GROUP = 1_000
+QUERIES_PER_GROUP = 4_000
 CANDIDATES_PER_GROUP = 20_000
-FIRST_SCORED = 512
+#: So many queries of a group are scored at once, which bounds the matrix of scores.
+QUERIES_AT_ONCE = 128
+#: The best scores of lots of this many candidates give a score that the result needs at least.
+LOT = 16
+FOUND = ("query_id", "vec_id", "score")
 
 
 def scaled_vector(vector: Column, factor: int = 64) -> Column:
@@ -26,47 +22,48 @@ def scaled_vector(vector: Column, factor: int = 64) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(F.lit(factor) * x.cast("double"))))
 
 
-def _distances(vectors: np.ndarray, reach: float, pivots: np.ndarray) -> np.ndarray:
-    """Distances to the pivots after one more component has given every stored vector the length ``reach``."""
-    filled = np.sqrt(np.maximum(reach - (vectors**2).sum(axis=1), 0))
-    return np.sqrt(np.maximum(2 * reach - 2 * (vectors @ pivots[:, :-1].T + filled[:, None] * pivots[:, -1]), 0))
-
-
-def _top(queries: pa.Table, stored: pa.Table, pivots: np.ndarray, reach: float, k: int) -> Iterator[tuple]:
-    ids = stored["vec_id"].to_numpy()
-    exact = np.stack(stored["vector"].to_numpy())
-    order = np.argsort(ids, kind="stable")
-    ids, exact = ids[order], exact[order]
-    small = float(np.abs(exact).max(initial=0)) ** 2 * exact.shape[1] < 2**52
-    vectors = exact.astype(np.float64)
-    own = _distances(vectors, reach, pivots)
-    wanted = np.stack(queries["vector"].to_numpy())
-    squares = (wanted.astype(np.float64)**2).sum(axis=1)
-    # A query has 0 in the added component: its distance to a pivot follows from lengths and inner products.
-    theirs = np.sqrt(np.maximum(squares[:, None] + reach - 2 * (wanted.astype(np.float64) @ pivots[:, :-1].T), 0))
-    exact_scores = vectors if small and np.abs(wanted).max(initial=0)**2 * exact.shape[1] < 2**52 else exact
-    for query_id, query, square, distances in zip(queries["vec_id"].to_numpy(), wanted, squares, theirs):
-        apart = np.zeros(len(own))
-        for pivot in range(len(distances)):
-            np.maximum(apart, np.abs(own[:, pivot] - distances[pivot]), out=apart)
-        best = (square + reach - apart**2) / 2 + 1e-6 * (square + reach) + 1
-        best[ids == query_id] = -np.inf
-        query = query.astype(exact_scores.dtype)
-        chosen, scores, size, least = np.empty(0, np.int64), np.empty(0, np.int64), FIRST_SCORED, -np.inf
-        while True:
-            left = np.flatnonzero(best >= least)
-            left = left[best[left] > -np.inf]
-            if not len(left):
-                break
-            now = left if len(left) <= size else left[np.argpartition(-best[left], size)[:size]]
-            chosen = np.concatenate([chosen, now])
-            scores = np.concatenate([scores, (exact_scores[now] @ query).astype(np.int64)])
-            best[now] = -np.inf
-            keep = np.lexsort((ids[chosen], -scores))[:k]
-            chosen, scores, size = chosen[keep], scores[keep], 8 * size
-            if len(scores) == k:
-                least = scores[-1]
-        yield from ((query_id, int(i), int(s)) for i, s in zip(ids[chosen], scores))
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _exact_type(*sides: np.ndarray) -> type:
+    """The fastest type in which inner products of rows of both sides are exact."""
+    greatest = float(np.prod([np.abs(side.astype(np.float64)).max(initial=0) for side in sides])) * sides[0].shape[1]
+    return np.float32 if greatest < 2**24 else np.float64 if greatest < 2**53 else np.int64
+
+
+def _least_needed(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row a score that at least ``k`` of its scores reach, and few others."""
+    lots = scores.shape[1] // LOT
+    if lots < k:
+        return scores.min(axis=1)
+    best = scores[:, :lots * LOT].reshape(len(scores), LOT, lots).max(axis=1)
+    return np.partition(best, lots - k, axis=1)[:, lots - k]
+
+
+def search_group(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best of the vectors ``stored`` for each of ``queries``, as query_id, vec_id and score."""
+    stored = stored.sort_by("vec_id")
+    ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["vector"])
+    query_ids, wanted = queries["vec_id"].to_numpy(), _matrix(queries["vector"])
+    kind = _exact_type(vectors, wanted)
+    vectors, wanted = vectors.astype(kind).T, wanted.astype(kind)
+    left_out = np.iinfo(kind).min if kind is np.int64 else -np.inf
+    own = np.stack([np.searchsorted(ids, query_ids, side) for side in ("left", "right")], axis=1)
+    sizes, found, reached = [], [], []
+    for first in range(0, len(wanted), QUERIES_AT_ONCE):
+        now = slice(first, first + QUERIES_AT_ONCE)
+        scores = wanted[now] @ vectors
+        for row, (begin, end) in zip(scores, own[now]):
+            row[begin:end] = left_out
+        for row, least in zip(scores, _least_needed(scores, k)):
+            among = np.flatnonzero((row >= least) & (row > left_out))
+            best = among[np.argsort(-row[among], kind="stable")[:k]]
+            sizes.append(len(best))
+            found.append(ids[best])
+            reached.append(row[best].astype(np.int64))
+    columns = np.repeat(query_ids, sizes), np.concatenate(found), np.concatenate(reached)
+    return pa.table({name: pa.array(column, pa.int64()) for name, column in zip(FOUND, columns)})
 
 
 def top_inner_products(stored: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -79,13 +76,8 @@ def top_inner_products(stored: DataFrame, queries: DataFrame, k: int = 20) -> Da
     stored = settle(stored.select("vec_id", "vector").where("vec_id is not null and vector is not null and size(vector) > 0"), "search-vectors")
     queries = settle(queries.select("vec_id", "vector").where("vec_id is not null and vector is not null and size(vector) > 0"), "search-vectors")
     widths = stored.groupBy(F.size("vector").alias("width")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "width").first()
-    width = widths.width if widths else 0
+    width, n_stored = (widths.width, widths.n) if widths else (0, 0)
     stored, queries = stored.where(F.size("vector") == width), queries.where(F.size("vector") == width)
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    reach, n_stored = stored.agg(F.coalesce(F.max(square), F.lit(0.0)), F.count("*")).first()
-    samples = stored.orderBy(F.xxhash64("vec_id", "vector"), "vec_id").limit(PIVOTS).select("vector").collect()
-    pivots = np.array([row.vector for row in samples], dtype=np.float64).reshape(len(samples), width)
-    pivots = np.hstack([pivots, np.sqrt(np.maximum(reach - (pivots**2).sum(axis=1, keepdims=True), 0))])
     query_groups = max(1, -(-queries.count() // QUERIES_PER_GROUP))
     stored_groups = max(1, -(-n_stored // CANDIDATES_PER_GROUP))
 
@@ -94,8 +86,9 @@ def top_inner_products(stored: DataFrame, queries: DataFrame, k: int = 20) -> Da
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
 
     def searched(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = list(_top(left, right, pivots, reach, k)) if len(left) and len(right) else []
-        return pa.table({name: pa.array([row[i] for row in rows], pa.int64()) for i, name in enumerate(("query_id", "vec_id", "score"))})
+        if len(left) and len(right):
+            return search_group(left, right, k)
+        return pa.table({name: pa.array([], pa.int64()) for name in FOUND})
 
     found = (dealt(queries, "query_group", query_groups, "stored_group", stored_groups).groupBy("query_group", "stored_group")
              .cogroup(dealt(stored, "stored_group", stored_groups, "query_group", query_groups).groupBy("query_group", "stored_group"))
