@@ -47,6 +47,15 @@ def test_dedup_stream_emits_each_run_once_across_restarts(spark):
     assert sorted(r.run_id for r in out.collect()) == [1, 2]
 
 
+def test_seen_run_ids_are_kept_on_disk(spark):
+    base = new_output_dir(spark, "test-dedupstate")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    _runs(spark, [(1, 1, datetime(2026, 10, 1), "Failed")] * 2).write.parquet(f"{base}/landing")
+    assert run_stream.run_dedup(spark, f"{base}/landing", f"{base}/ck", f"{base}/out").count() == 1
+    assert "RocksDBStateStoreProvider" in "".join(r.value for r in spark.read.text(f"{base}/ck/offsets/0").collect())
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_upsert_batch_replay_changes_nothing(spark):
     root = new_output_dir(spark, "test-upsert")
     merge = lot_stream.upsert_writer(root)
