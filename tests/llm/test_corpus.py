@@ -134,6 +134,19 @@ def test_a_text_of_very_many_repeated_lines(spark):
     assert found.text.split("\n") == left and found.n_removed == 300_000 - len(left)
 
 
+def test_words_to_compare_travel_many_in_a_row(spark):
+    """120,000 words of 3,000 made-up sets, of which 500 are different: all of one word meet, in at most 500 rows."""
+    words = F.transform(F.sequence(F.lit(0), F.lit(39)), lambda i: (F.col("node") * 7 + i) % 500)
+    sets = spark.range(0, 3000, 1, 1).select(
+        F.col("id").alias("node"), F.lit(200).alias("size"), (-F.col("id")).alias("sketch_1"), F.lit(-1).cast("long").alias("sketch_2"),
+        F.lit(0).alias("at"), F.lit(False).alias("open")).withColumn("prefix", words)
+    rows = lines._packed(sets).collect()
+    found = [(row.part, *entry) for row in rows for entry in np.frombuffer(row.entries, np.int64).reshape(-1, 5).tolist()]
+    assert len(rows) <= 500 and len({(part, word) for part, word, *_ in found}) == 500
+    expected = [((node * 7 + at) % 500, node, -node, -1, 200 << 32 | at << 1) for node in range(3000) for at in range(40)]
+    assert sorted(entry[1:] for entry in found) == sorted(expected)
+
+
 def test_near_duplicates_share_the_smallest_id(docs):
     found = {row.doc_id: row.component_id for row in minhash.near_duplicates(docs).where("doc_id is not null").collect()}
     assert found == {i: 0 if i in (0, 1, 2) else 8 if i == 8 else i for i in range(12)}

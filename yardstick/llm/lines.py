@@ -28,6 +28,8 @@ LINES_AT_ONCE = 1 << 16
 FEW = 8
 TEXTS_AT_ONCE = 512
 ENTRIES_AT_ONCE = 300_000
+#: The least number of parts that the words of prefixes are dealt to.
+PARTS = 1 << 10
 #: Size and step of the table that tells which lines may be wanted for verification; it takes 8 MB.
 SLOTS = 1 << 26
 SLOT_STEP = 7919
@@ -167,27 +169,64 @@ def _meetings(word: np.ndarray, at: np.ndarray, size: np.ndarray, sketches: list
         larger = larger[partners[larger] >= back]
 
 
-def _candidates(entries: DataFrame) -> DataFrame:
-    """Pairs (x, y) of nodes that may be similar, y being earlier.
+def _packed(sets: DataFrame) -> DataFrame:
+    """The words of ``sets`` (node, size, sketch_1, sketch_2, at, prefix, open) as rows of many entries: part, entries.
+
+    All entries of a word are in the same part; ``at`` is the place of the first word of ``prefix``. An entry is five integers:
+    word, node, both sketches, and size, place and ``open`` in one. Spark moves few long rows much faster than a row per entry.
+    """
+    parts = max(PARTS, int((1 - SIMILARITY) * (sets.agg(F.sum("size")).first()[0] or 0)) // ENTRIES_AT_ONCE)
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch.column("prefix")).to_numpy()
+            node, size, sketch_1, sketch_2, at, every = (
+                np.repeat(batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64), lengths)
+                for name in ("node", "size", "sketch_1", "sketch_2", "at", "open"))
+            word = batch.column("prefix").flatten().to_numpy()
+            at += np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            part = (mix(word.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+            by = np.argsort(part)
+            part = part[by]
+            entries = np.stack([word, node, sketch_1, sketch_2, size << 32 | at << 1 | every], axis=1).take(by, axis=0)
+            starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
+            ends = (np.r_[starts, len(part)] * entries.strides[0]).astype(np.int32)
+            rows = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(entries)])
+            yield pa.RecordBatch.from_arrays([pa.array(part[starts]), rows], ["part", "entries"])
+
+    return sets.select("node", "size", "sketch_1", "sketch_2", "at", "prefix", "open").mapInArrow(packed, "part int, entries binary")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The entries of whole parts, a row each, at least ``ENTRIES_AT_ONCE`` together as long as there are so many."""
+    own, size, last = [], 0, None
+    for batch in batches:
+        for part, entries in zip(batch.column("part").to_pylist(), batch.column("entries").to_pylist()):
+            if part != last and size >= ENTRIES_AT_ONCE * 40:
+                yield np.frombuffer(b"".join(own), np.int64).reshape(-1, 5)
+                own, size = [], 0
+            own.append(entries)
+            size, last = size + len(entries), part
+    if own:
+        yield np.frombuffer(b"".join(own), np.int64).reshape(-1, 5)
+
+
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Pairs (x, y) of nodes that may be similar, y being earlier, from the words of ``sets`` as ``_packed`` takes them.
 
     Of an ``open`` entry all such pairs come back; of any other one, ``FEW`` of each list, and a pair without y if there are more.
     """
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = []
-        for more in _gathered(batches):
-            if not more and not rest:
-                return
-            table = pa.Table.from_batches(rest + (more or [])).combine_chunks()
-            word = table["word"].to_numpy()
-            whole = int(np.searchsorted(word, word[-1])) if more else len(word)
-            rest = table.slice(whole).to_batches()
-            word = word[:whole]
-            by = np.argsort(np.cumsum(np.r_[False, word[1:] != word[:-1]][:whole]) << 32 | table["size"].to_numpy()[:whole])
-            node, at, size, every = (table[name].to_numpy()[by] for name in ("node", "at", "size", "open"))
-            sketches = [table[name].to_numpy()[by].view(np.uint64) for name in ("sketch_1", "sketch_2")]
-            met, found = np.zeros(whole, np.int64), []
-            for a, b in _meetings(word, at.astype(np.int64), size.astype(np.int64), sketches):
+        for entries in _unpacked(batches):
+            word, node, *sketches, rest = (column.copy() for column in entries.T)
+            by = np.argsort(word)
+            word = word[by]
+            by = by[np.argsort(np.cumsum(np.r_[False, word[1:] != word[:-1]]) << 32 | rest[by] >> 32)]
+            node, rest, sketches = node[by], rest[by], [sketch[by].view(np.uint64) for sketch in sketches]
+            size, at, every = rest >> 32, (rest & 0xFFFFFFFF) >> 1, (rest & 1).astype(bool)
+            met, found = np.zeros(len(word), np.int64), []
+            for a, b in _meetings(word, at, size, sketches):
                 turned = node[a] < node[b]
                 for x, y in ((a[~turned], b[~turned]), (b[turned], a[turned])):
                     met[x] += 1
@@ -198,22 +237,8 @@ def _candidates(entries: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y)], ["x", "y"])
             yield pa.RecordBatch.from_arrays([pa.array(more), pa.nulls(len(more), pa.int64())], ["x", "y"])
 
-    # Spark sorts by a single number much faster than by two, so sizes are put in order above.
-    return entries.repartition("word").sortWithinPartitions("word").mapInArrow(compared, "x long, y long")
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch] | None]:
-    """The batches in lists of about ``ENTRIES_AT_ONCE`` rows, then None."""
-    own, rows = [], 0
-    for batch in batches:
-        own.append(batch)
-        rows += batch.num_rows
-        if rows >= ENTRIES_AT_ONCE:
-            yield own
-            own, rows = [], 0
-    if rows:
-        yield own
-    yield None
+    # Within a task words are put in order by numpy: Spark only brings the rows of a part together.
+    return _packed(sets).repartition("part").sortWithinPartitions("part").mapInArrow(compared, "x long, y long")
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -266,21 +291,26 @@ def _line_texts(places: DataFrame, docs: DataFrame) -> DataFrame:
             .join(places, ["text_hash", "line"]).select("node", "text"))
 
 
-def _checked(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (x, y) of line numbers with whether the lines are similar."""
+def _texts_of(pairs: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The text of every line (node) in ``pairs``."""
     places = settle(pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct().join(firsts, "node")
                     .select("node", "first.text_hash", "first.line"), "line-places")
-    with settled_for_now(_line_texts(places, docs), "line-texts") as texts:
-        verified = (pairs.join(texts.toDF("x", "text_x"), "x").join(texts.toDF("y", "text_y"), "y")
-                    .select("x", "y", "text_x", "text_y").mapInArrow(_verified, "x long, y long, similar boolean"))
-        return settle(verified, "checked-lines")
+    return _line_texts(places, docs)
+
+
+def _checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (x, y) of line numbers with whether the lines are similar."""
+    verified = (pairs.join(texts.toDF("x", "text_x"), "x").join(texts.toDF("y", "text_y"), "y")
+                .select("x", "y", "text_x", "text_y").mapInArrow(_verified, "x long, y long, similar boolean"))
+    return settle(verified, "checked-lines")
 
 
-def _all_candidates(rest: DataFrame, firsts: DataFrame, entries: DataFrame) -> DataFrame:
+def _all_candidates(rest: DataFrame, firsts: DataFrame) -> DataFrame:
     """All pairs (x, y) for the few lines x of ``rest``, from the whole lists of their words."""
     rest = rest.toDF("node")
     words = settle(firsts.join(rest, "node", "left_semi").select(F.explode("prefix").alias("word")).distinct(), "open-words")
-    with settled_for_now(entries.join(words, "word", "left_semi"), "word-lists") as lists:
+    entries = firsts.select(F.posexplode("prefix").alias("at", "word"), "node", "size", "sketch_1", "sketch_2")
+    with settled_for_now(entries.join(words, "word", "left_semi").withColumn("prefix", F.array("word")), "word-lists") as lists:
         again = (lists.join(rest.withColumn("is_open", F.lit(True)), "node", "left")
                  .withColumn("open", F.coalesce("is_open", F.lit(False))).drop("is_open"))
         return settle(_candidates(again).where("y is not null").join(rest.toDF("x"), "x", "left_semi").distinct(), "line-pairs")
@@ -296,24 +326,27 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     firsts = settle(
         lines.groupBy("print_1", "print_2", "size")
         .agg(F.min(F.struct("doc_id", "text_hash", "line")).alias("first"),
-             *(F.any_value(name).alias(name) for name in ("sketch_1", "sketch_2", "prefix")))
+             F.count("*").alias("copies"), *(F.any_value(name).alias(name) for name in ("sketch_1", "sketch_2", "prefix")))
         .repartitionByRange("first").sortWithinPartitions("first")
         .withColumn("node", F.monotonically_increasing_id()), "distinct-lines")
-    entries = firsts.select(F.posexplode("prefix").alias("at", "word"), "node", "size", "sketch_1", "sketch_2")
-    found = settle(_candidates(entries.withColumn("open", F.lit(False))).distinct(), "line-pairs")
+    found = settle(_candidates(firsts.withColumns({"at": F.lit(0), "open": F.lit(False)})).distinct(), "line-pairs")
     pairs = found.where("y is not null")
     places = firsts.select("node", "first")
-    # Most lines are like the first candidate, so only the others' further ones are looked at.
-    checked = _checked(settle(pairs.groupBy("x").agg(F.min("y").alias("y")), "line-pairs"), places, docs)
-    further = pairs.join(checked.where("not similar"), "x", "left_semi").join(checked, ["x", "y"], "left_anti")
-    checked = checked.union(_checked(settle(further, "line-pairs"), places, docs))
+    with settled_for_now(_texts_of(pairs, places, docs), "line-texts") as texts:
+        # Most lines are like the first candidate, so only the others' further ones are looked at.
+        checked = _checked(settle(pairs.groupBy("x").agg(F.min("y").alias("y")), "line-pairs"), texts)
+        further = pairs.join(checked.where("not similar"), "x", "left_semi").join(checked, ["x", "y"], "left_anti")
+        checked = checked.union(_checked(settle(further, "line-pairs"), texts))
     rest = settle(found.where("y is null").join(checked.where("similar"), "x", "left_anti").select("x"), "open-lines")
     if not rest.isEmpty():
-        checked = checked.union(_checked(_all_candidates(rest, firsts, entries).join(checked, ["x", "y"], "left_anti"), places, docs))
+        more = settle(_all_candidates(rest, firsts).join(checked, ["x", "y"], "left_anti"), "line-pairs")
+        with settled_for_now(_texts_of(more, places, docs), "line-texts") as texts:
+            checked = checked.union(_checked(more, texts))
     repeated = checked.where("similar").select("x").distinct()
 
     known = firsts.join(repeated.toDF("node").withColumn("again", F.lit(True)), "node", "left")
-    known = known.select("print_1", "print_2", "size", "first", F.coalesce("again", F.lit(False)).alias("again"))
+    known = (known.where("again or copies > 1")
+             .select("print_1", "print_2", "size", "first", F.coalesce("again", F.lit(False)).alias("again")))
     place = F.struct("doc_id", "text_hash", "line")
     return settle(
         lines.select("print_1", "print_2", "size", "doc_id", "text_hash", "line").join(known, ["print_1", "print_2", "size"])
